@@ -1,0 +1,5 @@
+"""Report snapshots: stored copies of a report, refreshed in full on request."""
+
+from playlake.sources.store import SnapshotStore, VersionedStore
+
+__all__ = ["SnapshotStore", "VersionedStore"]
