@@ -140,3 +140,124 @@ def listening_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def trailing_listening_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     return stats.trailing_listening_stats(_stats_db(spark, folder), as_timestamp(NOW), TRAILING_DAYS)
+
+
+# ---------------------------------------------------------------- integrity checks
+
+
+def _write_and_read(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Store a result under a fresh folder of the work root and read it back."""
+    from playlake.session import fresh_folder
+
+    path = fresh_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def check_not_null_job(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.operators import quality
+
+    return quality.check_not_null(_db(spark, folder))
+
+
+def check_bounds_job(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.operators import quality
+
+    return quality.check_bounds(_db(spark, folder))
+
+
+def check_values_job(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.operators import quality
+
+    return quality.check_values(_db(spark, folder, "tracks", "playlists", "playlist_tracks", "follows"))
+
+
+def check_primary_key_job(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.operators import quality
+
+    return quality.check_primary_key(_db(spark, folder))
+
+
+def check_unique_job(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.operators import quality
+
+    return quality.check_unique(_db(spark, folder, "roles", "genres", "users", "playlists", "playlist_tracks"))
+
+
+def check_foreign_keys_job(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.operators import quality
+
+    return quality.check_foreign_keys(_db(spark, folder))
+
+
+def check_future_plays_job(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.operators import quality
+
+    return quality.check_future_plays(_db(spark, folder, "play_events")["play_events"], as_timestamp(NOW))
+
+
+def validate_tables_job(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.operators import quality
+
+    violations = quality.validate_tables(_db(spark, folder), as_timestamp(NOW))
+    return _write_and_read(spark, violations, "violations")
+
+
+# ---------------------------------------------------------------- role verdicts
+
+
+def _changes(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.sources.tables import read_changes
+
+    return read_changes(spark, table_path(folder, "change_requests"))
+
+
+def _users(spark: SparkSession, folder: str) -> DataFrame:
+    return _db(spark, folder, "users")["users"]
+
+
+def resolve_roles_job(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.operators import policy
+
+    return policy.resolve_roles(_changes(spark, folder), _users(spark, folder)).select(
+        "change_id", "role_id", "role_defaulted"
+    )
+
+
+def _authorize(table: str):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        from playlake.operators import policy
+
+        return policy.authorize_table(_changes(spark, folder), _users(spark, folder), table)
+
+    job.__name__ = f"authorize_{table}_job"
+    job.__doc__ = f"Verdicts on the requested {table} changes of the change log."
+    return job
+
+
+authorize_albums_job = _authorize("albums")
+authorize_tracks_job = _authorize("tracks")
+authorize_users_job = _authorize("users")
+authorize_playlists_job = _authorize("playlists")
+authorize_genres_job = _authorize("genres")
+
+
+def authorize_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.operators import policy
+
+    labelled = policy.authorize_changes(_changes(spark, folder), _users(spark, folder))
+    return _write_and_read(spark, labelled, "labelled-changes")
+
+
+def change_verdict_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.operators import policy
+
+    return policy.change_verdict_summary(policy.authorize_changes(_changes(spark, folder), _users(spark, folder)))
+
+
+def sql_role_of_job(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.plans.sql import register_role_of
+
+    register_role_of(spark, _users(spark, folder))
+    _changes(spark, folder).createOrReplaceTempView("playlake_change_requests")
+    return spark.sql("SELECT change_id, role_of(actor_id) AS role_id FROM playlake_change_requests")
