@@ -48,6 +48,17 @@ def _value_failures(spec: TableSpec) -> list[tuple[str, Column]]:
     return [(chk.rule, F.coalesce(~chk.passes(), F.lit(False))) for chk in spec.checks]
 
 
+def row_failures(spec: TableSpec, columns: set[str] | None = None) -> list[tuple[str, Column]]:
+    """Required-value, size and value rules of a table, optionally only those on
+    the given columns."""
+    failures = _not_null_failures(spec) + _bound_failures(spec)
+    out = [(r, c) for r, c in failures if columns is None or r.split(":", 1)[1] in columns]
+    for chk in spec.checks:
+        if columns is None or set(chk.column_names) & columns:
+            out.append((chk.rule, F.coalesce(~chk.passes(), F.lit(False))))
+    return out
+
+
 def row_rule_violations(df: DataFrame, spec: TableSpec, failures: list[tuple[str, Column]]) -> DataFrame:
     """One scan: every row yields the rules it breaks; NULL conditions never fire."""
     if not failures:

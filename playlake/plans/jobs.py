@@ -261,3 +261,173 @@ def sql_role_of_job(spark: SparkSession, folder: str) -> DataFrame:
     register_role_of(spark, _users(spark, folder))
     _changes(spark, folder).createOrReplaceTempView("playlake_change_requests")
     return spark.sql("SELECT change_id, role_of(actor_id) AS role_id FROM playlake_change_requests")
+
+
+# ---------------------------------------------------------------- table changes
+
+DELETE_DURATION_BELOW = 60
+FROM_GENRE, TO_GENRE = 1, 2
+BLOCKED_TABLE = "genres"
+
+
+def _now():
+    return as_timestamp(NOW)
+
+
+def _last_play_id(plays: DataFrame):
+    """The play id counter when none is stored yet: the highest stored id."""
+    return plays.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
+
+
+def assign_play_ids_job(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.operators import changes
+    from playlake.sources.store import VersionedStore
+
+    plays = _db(spark, folder, "play_events")["play_events"]
+    last = _last_play_id(plays)
+    store = VersionedStore.fresh(spark, "play-ids")
+    counter = spark.range(1).select(F.lit("play_events").alias("counter"), changes.next_counter(plays, last).alias("value"))
+    store.publish({"play_events": changes.assign_ids(plays, last), "counters": counter})
+    return store.read("play_events")
+
+
+def stamp_play_inserts_job(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.operators import changes
+
+    return changes.stamp_inserts(_db(spark, folder, "play_events")["play_events"], _now())
+
+
+def assign_playlist_positions_job(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.operators import changes
+
+    db = _db(spark, folder, "playlist_tracks", "playlists")
+    return changes.assign_positions(db["playlist_tracks"], db["playlists"])
+
+
+def advance_playlist_counters_job(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.operators import changes
+
+    db = _db(spark, folder, "playlist_tracks", "playlists")
+    return changes.advance_counters(db["playlists"], db["playlist_tracks"], _now())
+
+
+def _publish_statement(spark: SparkSession, label: str, result) -> "VersionedStore":
+    """Write violations and set-aside rows first, then publish the new table
+    versions in one manifest, so a failure leaves the previous version current."""
+    from playlake.sources.store import VersionedStore
+
+    store = VersionedStore.fresh(spark, label)
+    result.violations.write.parquet(f"{store.root}/violations")
+    for name, rows in result.set_aside.items():
+        rows.write.parquet(f"{store.root}/set_aside/{name}")
+    store.publish(result.tables)
+    return store
+
+
+def append_playlist_entries_job(spark: SparkSession, folder: str, mode: str = "strict") -> DataFrame:
+    from playlake.operators import changes
+
+    db = _db(spark, folder, "playlist_tracks", "playlists", "tracks")
+    result = changes.append_playlist_entries(db, _now(), mode)
+    return _publish_statement(spark, "append-entries", result).read("playlist_tracks")
+
+
+def append_playlist_entries_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
+    return append_playlist_entries_job(spark, folder, mode="quarantine")
+
+
+def update_track_genre_job(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.operators import changes
+
+    db = _db(spark, folder, "tracks", "genres")
+    result = changes.update_rows(db, "tracks", F.col("genre_id") == F.lit(FROM_GENRE),
+                                 {"genre_id": F.lit(TO_GENRE)}, _now())
+    return _publish_statement(spark, "update-genre", result).read("tracks")
+
+
+def _soft_deleted(df: DataFrame) -> DataFrame:
+    """Rows flagged with deleted_at: the ones an operator purges for real."""
+    return df.where(F.col("deleted_at").isNotNull()).select("id")
+
+
+def _delete_report(spark: SparkSession, db: dict[str, DataFrame], plan, tables: list[str], label: str,
+                   with_detached: bool = True) -> DataFrame:
+    """Publish the kept tables together and report per table the rows removed
+    (copies counted) and detached, from the written versions."""
+    from playlake.sources.store import VersionedStore
+
+    store = VersionedStore.fresh(spark, label)
+    changed = {t: plan.kept[t] for t in tables if t in plan.kept}
+    store.publish(changed)
+    rows = []
+    for t in tables:
+        before = db[t].count()
+        after = store.read(t).count() if t in changed else before
+        detached = plan.detached[t].count() if t in plan.detached else 0
+        rows.append((t, before - after, detached))
+    schema = "table_name string, removed bigint, detached bigint"
+    out = spark.createDataFrame(rows, schema)
+    return out if with_detached else out.drop("detached")
+
+
+def _materializer(spark: SparkSession, label: str):
+    """Store each removed-key set in the shared work folder to cut lineage."""
+    from playlake.session import fresh_folder
+
+    root = fresh_folder(spark, label)
+    counter = {"n": 0}
+
+    def materialize(df: DataFrame) -> DataFrame:
+        counter["n"] += 1
+        path = f"{root}/keys-{counter['n']}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    return materialize
+
+
+CASCADE_TABLES = ["users", "albums", "tracks", "playlists", "playlist_tracks", "play_events", "likes", "follows"]
+
+
+def cascade_delete_users_job(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.operators import changes
+
+    db = _db(spark, folder, *CASCADE_TABLES)
+    keys = _soft_deleted(db["users"])
+    plan = changes.plan_cascade_delete(db, "users", keys, _now(), _materializer(spark, "cascade-keys"))
+    return _delete_report(spark, db, plan, CASCADE_TABLES, "cascade-users")
+
+
+def delete_albums_job(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.operators import changes
+    from playlake.sources.store import VersionedStore
+
+    db = _db(spark, folder, "albums", "tracks")
+    plan = changes.plan_cascade_delete(db, "albums", _soft_deleted(db["albums"]), _now())
+    store = VersionedStore.fresh(spark, "delete-albums")
+    store.publish({"albums": plan.kept["albums"], "tracks": plan.kept["tracks"]})
+    return store.read("tracks")
+
+
+def delete_tracks_where_job(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.operators import changes
+
+    tables = ["tracks", "playlist_tracks", "play_events", "likes"]
+    db = _db(spark, folder, *tables)
+    keys = changes.delete_where(db, "tracks", F.col("duration_seconds") < F.lit(DELETE_DURATION_BELOW))
+    plan = changes.plan_cascade_delete(db, "tracks", keys, _now(), _materializer(spark, "delete-track-keys"))
+    return _delete_report(spark, db, plan, tables, "delete-tracks", with_detached=False)
+
+
+def detach_tracks_job(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.operators import changes
+
+    db = _db(spark, folder, "albums", "tracks")
+    return changes.detach_tracks(db["tracks"], _soft_deleted(db["albums"]), _now())
+
+
+def blocked_deletes_job(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.operators import changes
+
+    db = _db(spark, folder, "roles", "genres", "users", "tracks")
+    return changes.blocked_deletes(db, BLOCKED_TABLE, db[BLOCKED_TABLE].select("id"))
