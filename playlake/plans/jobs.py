@@ -431,3 +431,59 @@ def blocked_deletes_job(spark: SparkSession, folder: str) -> DataFrame:
 
     db = _db(spark, folder, "roles", "genres", "users", "tracks")
     return changes.blocked_deletes(db, BLOCKED_TABLE, db[BLOCKED_TABLE].select("id"))
+
+
+# ---------------------------------------------------------------- storage and SQL
+
+
+def read_users_job(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.sources.tables import read_users
+
+    return read_users(spark, table_path(folder, "users"))
+
+
+def cluster_plays_job(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.session import fresh_folder
+    from playlake.sources.layout import cluster_plays
+
+    plays = _db(spark, folder, "play_events")["play_events"]
+    return cluster_plays(plays, fresh_folder(spark, "clustered-plays"))
+
+
+def cluster_tracks_job(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.session import fresh_folder
+    from playlake.sources.layout import cluster_tracks
+
+    tracks = _db(spark, folder, "tracks")["tracks"]
+    return cluster_tracks(tracks, fresh_folder(spark, "clustered-tracks"))
+
+
+def refresh_report_snapshots_job(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.sources.store import SnapshotStore
+
+    db = _db(spark, folder, "users", "roles", "tracks", "albums", "play_events")
+    store = SnapshotStore.fresh(spark, "report-snapshots")
+    stored = store.refresh_all({
+        "listener_summary": reports.listener_summary(db),
+        "artist_performance": reports.artist_performance(db),
+    })
+    parts = [df.select(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows")) for name, df in stored.items()]
+    return parts[0].unionByName(parts[1])
+
+
+def register_report_views_job(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.plans.sql import register_views, view_row_counts
+
+    db = _db(spark, folder, "tracks", "users", "genres", "roles", "albums", "play_events")
+    return view_row_counts(spark, register_views(spark, db))
+
+
+def sql_listening_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.plans.sql import register_listening_stats
+
+    db = _db(spark, folder, "play_events", "tracks")
+    register_listening_stats(spark, db["play_events"], db["tracks"])
+    return spark.sql(
+        f"SELECT * FROM listening_stats({STATS_USER}, TIMESTAMP_NTZ '{STATS_START} 00:00:00', "
+        f"TIMESTAMP_NTZ '{STATS_END} 00:00:00')"
+    )
