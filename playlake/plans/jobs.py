@@ -487,3 +487,39 @@ def sql_listening_stats_job(spark: SparkSession, folder: str) -> DataFrame:
         f"SELECT * FROM listening_stats({STATS_USER}, TIMESTAMP_NTZ '{STATS_START} 00:00:00', "
         f"TIMESTAMP_NTZ '{STATS_END} 00:00:00')"
     )
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _ingest(spark: SparkSession, folder: str):
+    from playlake.session import fresh_folder
+    from playlake.streaming.ingest import PlayIngest, run_play_ingest
+    from playlake.streaming.sources import play_stream
+
+    db = _db(spark, folder, "users", "tracks", "play_events")
+    root = fresh_folder(spark, "play-ingest")
+    last_id = db["play_events"].agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    ingest = PlayIngest(spark, root, db["users"], db["tracks"], _now(), int(last_id))
+    query = run_play_ingest(play_stream(spark, folder, "play_events.parquet"), ingest, f"{root}/checkpoint")
+    query.awaitTermination()
+    return ingest
+
+
+def stream_play_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder).accepted()
+
+
+def stream_play_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder).rejected()
+
+
+def stream_track_play_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    from playlake.session import fresh_folder
+    from playlake.streaming.sources import play_stream
+    from playlake.streaming.track_stats import read_track_play_stats, run_track_play_stats
+
+    root = fresh_folder(spark, "track-stats-stream")
+    query = run_track_play_stats(play_stream(spark, folder, "play_events.parquet"), root, f"{root}/checkpoint")
+    query.awaitTermination()
+    return read_track_play_stats(spark, root, _db(spark, folder, "tracks", "users", "genres"))
