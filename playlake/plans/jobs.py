@@ -523,3 +523,79 @@ def stream_track_play_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     query = run_track_play_stats(play_stream(spark, folder, "play_events.parquet"), root, f"{root}/checkpoint")
     query.awaitTermination()
     return read_track_play_stats(spark, root, _db(spark, folder, "tracks", "users", "genres"))
+
+
+# ---------------------------------------------------------------- generic statements
+
+
+def _count(df: DataFrame) -> DataFrame:
+    return df.select(F.count(F.lit(1)).cast("bigint"))
+
+
+def insert_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The pending playlist entries inserted through the generic insert statement in
+    quarantine mode: defaults, numbering, counters, stamps and every check. One row
+    per changed table with the batch size, the rows stored and set aside, and the
+    violations found."""
+    from playlake.operators import changes
+
+    db = _db(spark, folder, "playlist_tracks", "playlists", "tracks")
+    stored = db["playlist_tracks"].where(F.col("position").isNotNull())
+    batch = db["playlist_tracks"].where(F.col("position").isNull())
+    result = changes.insert_rows({**db, "playlist_tracks": stored}, "playlist_tracks", batch, _now(),
+                                 mode=changes.QUARANTINE)
+    store = _publish_statement(spark, "insert-rows", result)
+    violations = spark.read.parquet(f"{store.root}/violations")
+    aside = spark.read.parquet(f"{store.root}/set_aside/playlist_tracks")
+    return spark.range(1).select(
+        F.lit("playlist_tracks").alias("table_name"),
+        _count(batch).scalar().alias("batch_rows"),
+        _count(store.read("playlist_tracks")).scalar().alias("stored_rows"),
+        _count(aside).scalar().alias("set_aside_rows"),
+        _count(violations).scalar().alias("violations"),
+    )
+
+
+def update_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """UPDATE tracks SET explicit_flag = 0 WHERE the flag is missing or not 0/1, as
+    one strict statement with stamps and checks. Reports the rows changed, the
+    violations, and whether the new version was published."""
+    from playlake.operators import changes
+
+    db = _db(spark, folder, "tracks", "users", "albums", "genres", "playlist_tracks", "play_events", "likes")
+    where = F.col("explicit_flag").isNull() | ~F.col("explicit_flag").isin(0, 1)
+    result = changes.update_rows(db, "tracks", where, {"explicit_flag": F.lit(0)}, _now())
+    store = _publish_statement(spark, "update-rows", result)
+    violations = spark.read.parquet(f"{store.root}/violations")
+    published = store.read("tracks")
+    return spark.range(1).select(
+        F.lit("tracks").alias("table_name"),
+        _count(db["tracks"].where(F.coalesce(where, F.lit(False)))).scalar().alias("changed_rows"),
+        _count(violations).scalar().alias("violations"),
+        (_count(published.where(F.coalesce(where, F.lit(False)))).scalar() == 0).alias("published"),
+    )
+
+
+def publish_table_versions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Version 1 is the tables as given; version 2 is the purge of the users flagged
+    with deleted_at, published as one manifest across all eight tables. One row per
+    table and version with its row count, read through the manifest."""
+    from playlake.operators import changes
+    from playlake.sources.store import VersionedStore
+
+    db = _db(spark, folder, *CASCADE_TABLES)
+    store = VersionedStore.fresh(spark, "table-versions")
+    first = store.publish(db)
+    current = {t: store.read(t, first) for t in CASCADE_TABLES}
+    plan = changes.plan_cascade_delete(current, "users", _soft_deleted(current["users"]), _now(),
+                                       _materializer(spark, "version-keys"))
+    second = store.publish({t: plan.kept[t] for t in CASCADE_TABLES})
+    parts = [
+        store.read(t, v).select(F.lit(t).alias("table_name"), F.lit(v).cast("int").alias("version"),
+                                F.count(F.lit(1)).alias("rows"))
+        for v in (first, second) for t in CASCADE_TABLES
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
