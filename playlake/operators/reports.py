@@ -65,8 +65,11 @@ def _plays_per_user_track(db: dict[str, DataFrame]) -> DataFrame:
     return db["play_events"].groupBy("user_id", "track_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _plays_per_user_artist(db: dict[str, DataFrame]) -> DataFrame:
-    """Plays, seconds and artist name per (player, artist id) over plays of known tracks."""
+def _listening_by_name(db: dict[str, DataFrame]) -> DataFrame:
+    """One linear pipeline over a single scan of the history: per (player, artist id)
+    plays and seconds, then per (player, artist known, artist name) the plays, the
+    seconds and the number of distinct artist ids. Both the listener summary and the
+    favourite artist are rolled up from this, so the history is read once."""
     tracks = db["tracks"].select(
         F.col("id").alias("track_id"), F.col("user_id").alias("artist_id"), "duration_seconds"
     )
@@ -84,81 +87,94 @@ def _plays_per_user_artist(db: dict[str, DataFrame]) -> DataFrame:
             F.sum(F.col("n") * F.col("duration_seconds")).alias("seconds"),
         )
     )
-    return per_artist.join(artists, "artist_id", "left")
+    return (
+        per_artist.join(artists, "artist_id", "left")
+        .groupBy("user_id", F.coalesce(F.col("artist_known"), F.lit(False)).alias("artist_known"), "artist_name")
+        .agg(
+            F.sum("plays").alias("plays"),
+            F.sum("seconds").alias("seconds"),
+            F.count("artist_id").alias("artists"),
+        )
+    )
 
 
-def _favourite_from(per_artist: DataFrame) -> DataFrame:
-    """Most-played artist name per player. Namesakes pool; the greatest count wins,
-    a tie goes to the greatest name, and NULL wins only when it leads alone:
-    max(struct(count, name)) orders NULL below every name."""
-    return (
-        per_artist.where(F.col("artist_known"))
-        .groupBy("user_id", "artist_name")
-        .agg(F.sum("plays").alias("plays"))
-        .groupBy("user_id")
-        .agg(F.max(F.struct("plays", "artist_name")).alias("top"))
-        .select(F.col("user_id").alias("listener_id"), F.col("top.artist_name").alias("fav_artist"))
+def _per_player(by_name: DataFrame) -> DataFrame:
+    """Roll up per player. The favourite is the greatest (plays, name) among known
+    artists: namesakes have pooled already, a tie goes to the greatest name, and
+    max(struct) orders a NULL name below every name, so NULL wins only alone."""
+    return by_name.groupBy("user_id").agg(
+        F.sum("artists").alias("artists_played"),
+        F.sum("seconds").alias("total_seconds"),
+        F.max(F.when(F.col("artist_known"), F.struct("plays", "artist_name"))).alias("top"),
     )
 
 
 def favourite_artist(db: dict[str, DataFrame]) -> DataFrame:
     """The favourite artist name of every player with a play of a known track by a
     known artist, whatever the player's role and even if the player is unknown."""
-    return _favourite_from(_plays_per_user_artist(db))
+    return (
+        _per_player(_listening_by_name(db))
+        .where(F.col("top").isNotNull())
+        .select(F.col("user_id").alias("listener_id"), F.col("top.artist_name").alias("fav_artist"))
+    )
 
 
 def listener_summary(db: dict[str, DataFrame]) -> DataFrame:
     """Per listener: distinct artists played, total seconds (NULL when nothing is
     summed) and favourite artist. Listeners with no play get 0, NULL, NULL."""
-    per_artist = _plays_per_user_artist(db)
-    totals = per_artist.groupBy("user_id").agg(
-        F.count("artist_id").alias("artists_played"), F.sum("seconds").alias("total_seconds")
-    )
-    fav = _favourite_from(per_artist).withColumnRenamed("listener_id", "user_id")
+    players = _per_player(_listening_by_name(db))
     listeners = users_with_role(db, LISTENER_ROLE_NAME).select(
         F.col("id").alias("user_id"), F.col("display_name").alias("listener_name")
     )
     return (
-        listeners.join(totals, "user_id", "left")
-        .join(fav, "user_id", "left")
+        listeners.join(players, "user_id", "left")
         .select(
             F.col("user_id").alias("listener_id"),
             "listener_name",
             F.coalesce(F.col("artists_played"), F.lit(0)).cast("bigint").alias("artists_played"),
             F.col("total_seconds").cast("bigint").alias("total_seconds"),
-            "fav_artist",
+            F.col("top.artist_name").alias("fav_artist"),
         )
     )
 
 
 def artist_performance(db: dict[str, DataFrame]) -> DataFrame:
     """Per artist: tracks, albums, distinct play ids, distinct listeners and the last
-    play time. Each measure is its own aggregate joined on the artist id, which
-    avoids the album x play fan-out and the Expand of several distinct counts."""
+    play time. Tracks, albums and plays are separate aggregates joined on the artist
+    id, which avoids the album x play fan-out; the two distinct counts over plays
+    share one scan of the history."""
     tracks = db["tracks"].select(F.col("id").alias("track_id"), F.col("user_id").alias("artist_id"))
-    plays = db["play_events"]
 
     n_tracks = tracks.groupBy("artist_id").agg(F.count_distinct("track_id").alias("total_tracks"))
     n_albums = (
         db["albums"].groupBy(F.col("user_id").alias("artist_id"))
         .agg(F.count_distinct("id").alias("total_albums"))
     )
-    # Distinct play ids per artist: dedupe (track, id) first, so repeated rows
-    # collapse map-side, then per (artist, id).
-    play_ids = (
-        plays.where(F.col("id").isNotNull())
-        .select("track_id", "id").distinct()
-        .join(tracks, "track_id")
-        .select("artist_id", "id").distinct()
-        .groupBy("artist_id").agg(F.count(F.lit(1)).alias("total_plays"))
+    # One scan of the history feeds both distinct counts: every play yields a
+    # (track, "id", play id) and a (track, "user", player) key. Keys are deduplicated
+    # per track before the catalogue join, then per artist, so repeated rows and
+    # repeat listens collapse map-side and the join sees each key once.
+    keyed = db["play_events"].select(
+        "track_id",
+        "played_at",
+        F.explode(F.array(
+            F.struct(F.lit(0).alias("kind"), F.col("id").alias("value")),
+            F.struct(F.lit(1).alias("kind"), F.col("user_id").alias("value")),
+        )).alias("k"),
+    ).select("track_id", "played_at", F.col("k.kind").alias("kind"), F.col("k.value").alias("value"))
+    per_track = (
+        keyed.where((F.col("kind") == 1) | F.col("value").isNotNull())
+        .groupBy("track_id", "kind", "value").agg(F.max("played_at").alias("last"))
     )
-    # Listeners and last play: one row per (track, player) carries the latest time.
-    listeners = (
-        plays.groupBy("track_id", "user_id").agg(F.max("played_at").alias("last"))
-        .join(tracks, "track_id")
-        .groupBy("artist_id", "user_id").agg(F.max("last").alias("last"))
+    plays = (
+        per_track.join(tracks, "track_id")
+        .groupBy("artist_id", "kind", "value").agg(F.max("last").alias("last"))
         .groupBy("artist_id")
-        .agg(F.count("user_id").alias("distinct_listeners"), F.max("last").alias("last_played_at"))
+        .agg(
+            F.count(F.when(F.col("kind") == 0, F.lit(1))).alias("total_plays"),
+            F.count(F.when(F.col("kind") == 1, F.col("value"))).alias("distinct_listeners"),
+            F.max("last").alias("last_played_at"),
+        )
     )
     artists = users_with_role(db, ARTIST_ROLE_NAME).select(
         F.col("id").alias("artist_id"), F.col("display_name").alias("artist_name")
@@ -170,8 +186,7 @@ def artist_performance(db: dict[str, DataFrame]) -> DataFrame:
     return (
         artists.join(n_tracks, "artist_id", "left")
         .join(n_albums, "artist_id", "left")
-        .join(play_ids, "artist_id", "left")
-        .join(listeners, "artist_id", "left")
+        .join(plays, "artist_id", "left")
         .select(
             "artist_id",
             "artist_name",
