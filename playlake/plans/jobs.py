@@ -353,20 +353,34 @@ def _soft_deleted(df: DataFrame) -> DataFrame:
 def _delete_report(spark: SparkSession, db: dict[str, DataFrame], plan, tables: list[str], label: str,
                    with_detached: bool = True) -> DataFrame:
     """Publish the kept tables together and report per table the rows removed
-    (copies counted) and detached, from the written versions."""
+    (copies counted) and detached, counted from the written versions. The counts
+    are one lazy plan, so they run as a single job when the report is read."""
     from playlake.sources.store import VersionedStore
 
     store = VersionedStore.fresh(spark, label)
     changed = {t: plan.kept[t] for t in tables if t in plan.kept}
     store.publish(changed)
-    rows = []
+    parts = []
     for t in tables:
-        before = db[t].count()
-        after = store.read(t).count() if t in changed else before
-        detached = plan.detached[t].count() if t in plan.detached else 0
-        rows.append((t, before - after, detached))
-    schema = "table_name string, removed bigint, detached bigint"
-    out = spark.createDataFrame(rows, schema)
+        before = db[t].select(F.lit(t).alias("table_name"), F.lit(1).alias("_before"), F.lit(0).alias("_after"),
+                              F.lit(0).alias("_detached"))
+        parts.append(before)
+        if t in changed:
+            parts.append(store.read(t).select(F.lit(t).alias("table_name"), F.lit(0).alias("_before"),
+                                              F.lit(1).alias("_after"), F.lit(0).alias("_detached")))
+        else:
+            parts.append(db[t].select(F.lit(t).alias("table_name"), F.lit(0).alias("_before"),
+                                      F.lit(1).alias("_after"), F.lit(0).alias("_detached")))
+        if t in plan.detached:
+            parts.append(plan.detached[t].select(F.lit(t).alias("table_name"), F.lit(0).alias("_before"),
+                                                 F.lit(0).alias("_after"), F.lit(1).alias("_detached")))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    out = rows.groupBy("table_name").agg(
+        (F.sum("_before") - F.sum("_after")).cast("bigint").alias("removed"),
+        F.sum("_detached").cast("bigint").alias("detached"),
+    )
     return out if with_detached else out.drop("detached")
 
 

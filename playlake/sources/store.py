@@ -13,7 +13,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playlake.session import fresh_folder
@@ -28,33 +27,38 @@ class VersionedStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._versions: dict[int, dict[str, str]] | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "VersionedStore":
-        return cls(spark, fresh_folder(spark, label))
+        store = cls(spark, fresh_folder(spark, label))
+        store._versions = {}
+        return store
 
     # -- reading
-    def _manifests(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/manifest")
-        except Exception:
-            return None
+    def _load(self) -> dict[int, dict[str, str]]:
+        """Every committed manifest, read once: a handful of rows per version. The
+        single writer keeps this in step as it publishes."""
+        if self._versions is None:
+            versions: dict[int, dict[str, str]] = {}
+            try:
+                rows = self.spark.read.parquet(f"{self.root}/manifest").select("version", "table_name", "path").collect()
+            except Exception:
+                rows = []
+            for r in rows:
+                versions.setdefault(int(r["version"]), {})[r["table_name"]] = r["path"]
+            self._versions = versions
+        return self._versions
 
     def current_version(self) -> int | None:
-        m = self._manifests()
-        if m is None:
-            return None
-        row = m.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        versions = self._load()
+        return max(versions) if versions else None
 
     def paths(self, version: int | None = None) -> dict[str, str]:
-        """table -> folder of the given (default: current) version; a handful of rows."""
-        m = self._manifests()
-        if m is None:
-            return {}
+        """table -> folder of the given (default: current) version."""
+        versions = self._load()
         version = self.current_version() if version is None else version
-        rows = m.where(F.col("version") == version).select("table_name", "path").collect()
-        return {r["table_name"]: r["path"] for r in rows}
+        return dict(versions.get(version, {}))
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
         path = self.paths(version).get(table)
@@ -77,6 +81,7 @@ class VersionedStore:
         version = 1 if current is None else current + 1
         manifest = self.spark.createDataFrame(sorted(mapping.items()), _MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/manifest/version={version}")
+        self._load()[version] = mapping
         return version
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,19 +134,39 @@ class PlayIngest:
         return accepted, rejected, counter
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """foreachBatch body: judge, write both outputs, then commit the counter."""
+        """foreachBatch body: judge, write both outputs, then commit the counter.
+
+        Earlier batches are read only within this batch's seq and id bounds. The
+        outputs are written sorted by seq, so those filters skip whole files and row
+        groups by their Parquet statistics instead of scanning the whole history."""
         committed = self.committed()
         if batch_id in committed:
             return  # replay of a committed micro-batch: it adds nothing
         earlier = sorted(b for b in committed if b < batch_id)
         last_id = committed[earlier[-1]] if earlier else self.last_id
-        prior_acc = self._committed_rows(self.accepted_path, earlier)
-        prior_rej = self._committed_rows(self.rejected_path, earlier)
-        accepted, rejected, counter = self.judge(batch, last_id, prior_acc, prior_rej)
-        accepted.write.mode("overwrite").parquet(f"{self.accepted_path}/batch={batch_id}")
-        rejected.write.mode("overwrite").parquet(f"{self.rejected_path}/batch={batch_id}")
-        mark = self.spark.range(1).select(counter.alias("value"))
-        mark.write.mode("overwrite").parquet(f"{self.counters_path}/batch={batch_id}")
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            bounds = batch.agg(F.min("seq"), F.max("seq"), F.min("id"), F.max("id")).first()
+            if bounds is None or bounds[0] is None:
+                prior_acc = prior_rej = None
+            else:
+                in_seqs = F.col("seq").between(bounds[0], bounds[1])
+                in_ids = F.col("id").between(bounds[2], bounds[3]) if bounds[2] is not None else F.lit(False)
+                prior_acc = self._committed_rows(self.accepted_path, earlier)
+                prior_rej = self._committed_rows(self.rejected_path, earlier)
+                if prior_acc is not None:
+                    prior_acc = prior_acc.where(in_seqs | in_ids)
+                if prior_rej is not None:
+                    prior_rej = prior_rej.where(in_seqs)
+            accepted, rejected, counter = self.judge(batch, last_id, prior_acc, prior_rej)
+            accepted.sortWithinPartitions("seq").write.mode("overwrite").parquet(
+                f"{self.accepted_path}/batch={batch_id}")
+            rejected.sortWithinPartitions("seq").write.mode("overwrite").parquet(
+                f"{self.rejected_path}/batch={batch_id}")
+            mark = self.spark.range(1).select(counter.alias("value"))
+            mark.write.mode("overwrite").parquet(f"{self.counters_path}/batch={batch_id}")
+        finally:
+            batch.unpersist()
 
 
 def run_play_ingest(stream: DataFrame, ingest: PlayIngest, checkpoint: str, available_now: bool = True):
