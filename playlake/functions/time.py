@@ -14,10 +14,13 @@ def as_timestamp(value: dt.datetime | dt.date | str | Column | None) -> Column:
         return value.cast("timestamp_ntz")
     if value is None:
         return F.lit(None).cast("timestamp_ntz")
+    # Parsed from text, so neither the Python process's nor the session's time zone
+    # can shift the wall-clock value.
     if isinstance(value, dt.datetime):
-        return F.lit(value.replace(tzinfo=None)).cast("timestamp_ntz")
+        text = value.replace(tzinfo=None).strftime("%Y-%m-%d %H:%M:%S.%f")
+        return F.to_timestamp_ntz(F.lit(text), F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))
     if isinstance(value, dt.date):
-        return F.lit(dt.datetime(value.year, value.month, value.day)).cast("timestamp_ntz")
+        return F.to_timestamp_ntz(F.lit(value.isoformat()), F.lit("yyyy-MM-dd"))
     text = str(value).strip()
     fmt = "yyyy-MM-dd" if len(text) == 10 else "yyyy-MM-dd HH:mm:ss"
     return F.to_timestamp_ntz(F.lit(text), F.lit(fmt))

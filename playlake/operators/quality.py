@@ -175,9 +175,16 @@ def check_unique(db: dict[str, DataFrame], tables: Iterable[str] | None = None,
 
 def foreign_key_violations(child: DataFrame, spec: TableSpec, column: str, parent: DataFrame,
                            parent_column: str = "id") -> DataFrame:
-    """Non-NULL references with no parent row: an anti-join against the parent keys."""
+    """Non-NULL references with no parent row.
+
+    The anti-join runs on the child's distinct reference values (combined map-side),
+    not on its rows; the rows holding an orphan value are then found with a semi-join
+    that adaptive execution broadcasts when the orphan values are few. So a large
+    child table is never shuffled in full to check its references."""
     keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
-    orphans = child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
+    values = child.select(column).where(F.col(column).isNotNull()).distinct()
+    orphan_values = values.join(keys, column, "left_anti")
+    orphans = child.join(orphan_values, column, "left_semi")
     return orphans.select(F.lit(spec.name).alias("table_name"), F.lit(f"fk:{column}").alias("rule"),
                           row_key(spec).alias("row_key"))
 
