@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from playlake.model import NOW, PARENT_FIRST, TABLES, TableSpec, edges_from, edges_into, row_key
 from playlake.operators import quality
 from playlake.operators.ordinals import ordinal_within
+from playlake.session import cut_lineage
 
 STRICT, QUARANTINE = "strict", "quarantine"
 
@@ -125,7 +126,7 @@ def append_playlist_entries(db: dict[str, DataFrame], now: Column, mode: str = S
     entries = db["playlist_tracks"]
     stored = entries.where(F.col("position").isNotNull())
     pending = entries.where(F.col("position").isNull())
-    numbered = stamp_inserts(assign_positions(pending, db["playlists"]), now)
+    numbered = cut_lineage(stamp_inserts(assign_positions(pending, db["playlists"]), now))
     spec = TABLES["playlist_tracks"]
     violations = _batch_violations(numbered, spec, stored, db, rules=("primary_key", "unique", "fk", "values"))
     playlists = advance_counters(db["playlists"], pending, now)
@@ -219,8 +220,9 @@ def insert_rows(db: dict[str, DataFrame], table: str, batch: DataFrame, now: Col
         extra["playlists"] = advance_counters(db["playlists"], pending, now)
         work = assign_positions(work, db["playlists"])
     keep = [c for c in stored.columns]
-    work = work.select(*[F.col(c) if c in work.columns else F.lit(None).cast(stored.schema[c].dataType).alias(c)
-                         for c in keep])
+    work = cut_lineage(work.select(*[
+        F.col(c) if c in work.columns else F.lit(None).cast(stored.schema[c].dataType).alias(c) for c in keep
+    ]))
     parts.append(_batch_violations(work, spec, stored, db, now=now if table == "play_events" else None))
     violations = parts[0]
     for p in parts[1:]:

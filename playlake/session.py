@@ -74,3 +74,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     folder = f"{work_root(spark)}/playlake/checkpoints"
     spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def cut_lineage(df, label: str = "stage"):
+    """Write a DataFrame once as Parquet under the shared work folder and continue
+    from the stored copy: later actions read it (with column pruning and filter
+    pushdown) instead of recomputing its plan, and a lost executor costs a re-read,
+    not a recomputation. The folder is new for every call."""
+    spark = df.sparkSession
+    path = fresh_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -27,13 +27,15 @@ def cluster_plays(plays: DataFrame, path: str, partitions: int | None = None,
                   max_records_per_file: int = 5_000_000) -> DataFrame:
     """Write the history by play_date, sorted by (user_id, played_at) in each file,
     and return the copy read back. Range partitioning on the full sort key spreads
-    a busy day, or a busy user, over several tasks instead of one."""
+    a busy day, or a busy user, over several tasks instead of one; a row id as the
+    last range key also splits a heavy group of identical rows."""
     spark = plays.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = with_play_date(plays)
+    keyed = with_play_date(plays).withColumn("_row", F.monotonically_increasing_id())
     (
-        keyed.repartitionByRange(n, "play_date", "user_id", "played_at")
+        keyed.repartitionByRange(n, "play_date", "user_id", "played_at", "_row")
         .sortWithinPartitions("play_date", "user_id", "played_at")
+        .drop("_row")
         .write.option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("play_date")
         .parquet(path)
@@ -46,10 +48,13 @@ def read_clustered_plays(spark: SparkSession, path: str) -> DataFrame:
 
 
 def cluster_tracks(tracks: DataFrame, path: str) -> DataFrame:
-    """Write the catalogue by (genre_id, explicit_flag); NULLs get their own folder."""
+    """Write the catalogue by (genre_id, explicit_flag); NULLs get their own folder.
+    Range partitioning on (genre_id, explicit_flag, id) keeps each task to a few
+    folders while a large genre still spreads over many tasks."""
     spark = tracks.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        tracks.repartition("genre_id", "explicit_flag")
+        tracks.repartitionByRange(n, "genre_id", "explicit_flag", "id")
         .write.partitionBy("genre_id", "explicit_flag")
         .parquet(path)
     )

@@ -10,7 +10,7 @@ from its checkpoint therefore neither loses nor repeats rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +30,7 @@ class PlayIngest:
     tracks: DataFrame
     now: Column
     last_id: int
+    _held: list = field(default_factory=list, repr=False)
 
     @property
     def accepted_path(self) -> str:
@@ -99,7 +100,9 @@ class PlayIngest:
             .when(F.col("_track_ok").isNull(), F.lit("fk:track_id"))
             .when(F.col("played_at") > self.now, F.lit("future_play"))
         )
-        judged = checked.withColumn("_rule", rule).drop("_user_ok", "_track_ok")
+        # Judged once and kept for the micro-batch: every output below reads it.
+        judged = checked.withColumn("_rule", rule).drop("_user_ok", "_track_ok").persist(StorageLevel.MEMORY_AND_DISK)
+        self._held.append(judged)
         passing = judged.where(F.col("_rule").isNull()).drop("_rule")
 
         missing = passing.where(F.col("id").isNull())
@@ -166,6 +169,9 @@ class PlayIngest:
             mark = self.spark.range(1).select(counter.alias("value"))
             mark.write.mode("overwrite").parquet(f"{self.counters_path}/batch={batch_id}")
         finally:
+            for held in self._held:
+                held.unpersist()
+            self._held.clear()
             batch.unpersist()
 
 

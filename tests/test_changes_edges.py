@@ -199,12 +199,15 @@ def test_update_reports_orphans_and_keeps_created_at(spark):
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 60)), min_size=1, max_size=40),
-       st.sampled_from([1, 4, 16, 1 << 20]))
-def test_ordinals_match_a_brute_force_rank(spark, rows, width):
-    df = spark.createDataFrame(rows, "g int, s bigint")
-    got = sorted((r["g"], r["s"], r["o"]) for r in ordinal_within(df, "s", ["g"], "o", width).collect())
+       st.sampled_from([1, 4, 16, 1 << 20]), st.sampled_from([1, 2, 1 << 16]), st.integers(1, 6))
+def test_ordinals_match_a_brute_force_rank(spark, rows, width, chunk, copies):
+    # Every row appears `copies` times: copies must get consecutive numbers, also
+    # when they are expanded in chunks.
+    data = [r for r in rows for _ in range(copies)]
+    df = spark.createDataFrame(data, "g int, s bigint")
+    got = sorted((r["g"], r["s"], r["o"]) for r in ordinal_within(df, "s", ["g"], "o", width, chunk).collect())
     want = []
-    for g in sorted({g for g, _ in rows}):
-        for i, s in enumerate(sorted(s for gg, s in rows if gg == g), start=1):
+    for g in sorted({g for g, _ in data}):
+        for i, s in enumerate(sorted(s for gg, s in data if gg == g), start=1):
             want.append((g, s, i))
     assert got == sorted(want)
