@@ -3,9 +3,9 @@
 Every report aggregates the play history before joining it to the catalogue, so
 the largest table is shuffled once, already partially aggregated map-side, and
 joins see one row per track or per (user, track) rather than one per play.
-Broadcasts are left to ``spark.sql.autoBroadcastJoinThreshold`` (a size check)
-and adaptive execution, except for roles and genres, whose size is fixed by the
-model.
+No join is forced to broadcast: ``spark.sql.autoBroadcastJoinThreshold`` checks
+each side's size at planning time and adaptive execution re-checks it at run
+time, so small lookups (roles, genres) are broadcast and growing ones are not.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from playlake.model import ARTIST_ROLE_NAME, LISTENER_ROLE_NAME
 def users_with_role(db: dict[str, DataFrame], role_name: str) -> DataFrame:
     """Users whose role_id names the given role (exact text)."""
     roles = db["roles"].where(F.col("name") == F.lit(role_name)).select(F.col("id").alias("role_id"))
-    return db["users"].join(F.broadcast(roles), "role_id", "left_semi")
+    return db["users"].join(roles, "role_id", "left_semi")
 
 
 def track_play_stats(db: dict[str, DataFrame]) -> DataFrame:
@@ -39,7 +39,7 @@ def track_play_stats(db: dict[str, DataFrame]) -> DataFrame:
     tracks = db["tracks"].select(
         F.col("id").alias("track_id"), F.col("title").alias("track_title"), "user_id", "genre_id"
     )
-    catalogue = tracks.join(artists, "user_id").join(F.broadcast(genres), "genre_id")
+    catalogue = tracks.join(artists, "user_id").join(genres, "genre_id")
     return catalogue.join(plays, "track_id", "left").select(
         "track_id",
         "track_title",

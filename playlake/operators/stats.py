@@ -49,7 +49,7 @@ def check_stats_requests(db: dict[str, DataFrame], requests: DataFrame, dense_id
     """
     users = db["users"].select(F.col("id").alias("user_id"), F.col("role_id"))
     roles = db["roles"].select(F.col("id").alias("role_id"), F.col("name").alias("role_name"))
-    subject = users.join(F.broadcast(roles), "role_id").select("user_id", "role_name")
+    subject = users.join(roles, "role_id").select("user_id", "role_name")
     r = requests.join(subject, "user_id", "left")
     user_count = db["users"].select(F.count(F.lit(1))).scalar()
 
@@ -179,7 +179,7 @@ def trailing_listening_stats(db: dict[str, DataFrame], now: Column, days: int =
     roles = db["roles"].where(F.col("name").isin(LISTENER_ROLE_NAME, ARTIST_ROLE_NAME)).select(
         F.col("id").alias("role_id")
     )
-    subjects = db["users"].join(F.broadcast(roles), "role_id", "left_semi").select(F.col("id").alias("user_id"))
+    subjects = db["users"].join(roles, "role_id", "left_semi").select(F.col("id").alias("user_id"))
     plays = db["play_events"].where(F.col("played_at").between(days_before(now, days), now))
     per_track = plays.groupBy("user_id", "track_id").agg(F.count(F.lit(1)).alias("n"))
     tracks = db["tracks"].select(F.col("id").alias("track_id"), "duration_seconds")

@@ -46,7 +46,7 @@ def read_track_play_stats(spark: SparkSession, root: str, db: dict[str, DataFram
     genres = db["genres"].select(F.col("id").alias("genre_id"), F.col("name").alias("genre_name"))
     tracks = db["tracks"].select(F.col("id").alias("track_id"), F.col("title").alias("track_title"),
                                  "user_id", "genre_id")
-    catalogue = tracks.join(artists, "user_id").join(F.broadcast(genres), "genre_id")
+    catalogue = tracks.join(artists, "user_id").join(genres, "genre_id")
     return catalogue.join(latest, "track_id", "left").select(
         "track_id", "track_title", "artist_name", "genre_name",
         F.coalesce(F.col("total_plays"), F.lit(0)).cast("bigint").alias("total_plays"),
