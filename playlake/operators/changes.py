@@ -195,8 +195,6 @@ def insert_rows(db: dict[str, DataFrame], table: str, batch: DataFrame, now: Col
     """INSERT of a batch (any of the table's columns, plus ``seq`` and optionally
     ``actor_id``) into a model table: defaults, role verdicts, ids, stamps,
     playlist numbering and counters, then every check against the stored table."""
-    from playlake.operators import policy
-
     spec = TABLES[table]
     stored = db[table]
     work = apply_defaults(batch, spec, now)

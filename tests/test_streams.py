@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from playlake.functions.time import as_timestamp
+from playlake.model import TABLES
 from playlake.operators import reports
 from playlake.operators.sql import reference_sql
 from playlake.plans import jobs
@@ -93,8 +94,7 @@ def test_restart_resumes_and_replay_adds_nothing(spark, folder, staged):
     total = ingest.accepted().count()
     assert total > first
     # A micro-batch delivered again after its commit adds nothing.
-    again = play_stream(spark, source, "part-0.parquet")
-    ingest.process(spark.read.schema(again.schema).parquet(paths[0]), 0)
+    ingest.process(spark.read.schema(TABLES["play_events"].schema()).parquet(paths[0]), 0)
     assert ingest.accepted().count() == total
     con = duck_for(folder)
     _, accepted = sql_rows(con, reference_sql("stream_play_ingest"))
