@@ -80,3 +80,23 @@ def test_genre_lookup_reads_one_folder_over_the_layout(spark, folder):
     assert "PartitionFilters: [isnotnull(genre_id" in text and "(explicit_flag" in text
     assert sorted(map(tuple, df.collect())) == sorted(map(tuple, reports.tracks_by_genre({"tracks": tracks}, 3, 1)
                                                           .collect()))
+
+
+def test_numbering_never_windows_a_whole_batch(spark, folder):
+    import re
+
+    from playlake.operators import changes
+
+    db = load_db(spark, folder, ["play_events", "playlist_tracks", "playlists"])
+    cases = ((changes.assign_ids(db["play_events"], 0), {"_bucket"}),
+             (changes.assign_positions(db["playlist_tracks"], db["playlists"]), {"playlist_id", "_bucket"}))
+    for df, keys in cases:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+        # Rows are ranked per bucket of arrival order (and per playlist), never in
+        # one partition holding the whole batch.
+        specs = re.findall(r"Window \[sum\(_m#\d+L\) .*?\], \[(.*?)\], \[", out.getvalue())
+        assert specs
+        for spec in specs:
+            assert {re.sub(r"#\d+L?", "", part.strip()) for part in spec.split(",")} == keys
