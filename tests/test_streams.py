@@ -115,3 +115,17 @@ def test_streamed_track_report_equals_the_batch_report(spark, folder, staged):
     run_track_play_stats(stream, root, f"{root}/checkpoint").awaitTermination()
     db = load_db(spark, folder, ["tracks", "users", "genres", "play_events"])
     assert rows_of(read_track_play_stats(spark, root, db)) == rows_of(reports.track_play_stats(db))
+
+
+def test_a_batch_that_failed_before_its_commit_mark_is_rewritten(spark, folder):
+    root = tempfile.mkdtemp(prefix="ingest-partial-")
+    ingest = _ingest(spark, folder, root)
+    plays = spark.read.schema(TABLES["play_events"].schema()).parquet(os.path.join(folder, "play_events.parquet"))
+    # Left-over output of an attempt that stopped before writing its counter.
+    plays.limit(5).write.parquet(f"{ingest.accepted_path}/batch=0")
+    assert ingest.committed() == {}
+    ingest.process(plays, 0)
+    assert list(ingest.committed()) == [0]
+    con = duck_for(folder)
+    _, accepted = sql_rows(con, reference_sql("stream_play_ingest"))
+    assert rows_of(ingest.accepted()) == accepted
