@@ -31,6 +31,7 @@ class StatementResult:
     violations: DataFrame
     set_aside: dict[str, DataFrame] = field(default_factory=dict)
     counters: dict[str, Column] = field(default_factory=dict)
+    failed: bool = False  # a strict statement with violations: nothing may be published
 
 
 # ---------------------------------------------------------------- defaults, ids, stamps
@@ -183,7 +184,7 @@ def _finish(db: dict[str, DataFrame], table: str, stored: DataFrame, batch: Data
     if violations.isEmpty():
         return StatementResult({table: stored.unionByName(batch), **extra_tables}, violations)
     unchanged = {name: db[name] for name in extra_tables}
-    return StatementResult({table: stored, **unchanged}, violations, {table: batch})
+    return StatementResult({table: stored, **unchanged}, violations, {table: batch}, failed=True)
 
 
 # ---------------------------------------------------------------- insert and update statements
@@ -226,7 +227,7 @@ def insert_rows(db: dict[str, DataFrame], table: str, batch: DataFrame, now: Col
     for p in parts[1:]:
         violations = violations.unionByName(p)
     result = _finish(db, table, stored, work, violations.distinct(), mode, extra)
-    result.counters = counters
+    result.counters = {} if result.failed else counters
     return result
 
 
@@ -325,7 +326,7 @@ def update_rows(db: dict[str, DataFrame], table: str, where: Column, values: dic
     if mode != STRICT:
         raise ValueError(f"mode must be {STRICT!r} or {QUARANTINE!r}")
     if not violations.isEmpty():
-        return StatementResult({table: old}, violations, {table: changed})
+        return StatementResult({table: old}, violations, {table: changed}, failed=True)
     return StatementResult({table: new}, violations)
 
 

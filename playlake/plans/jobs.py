@@ -311,17 +311,36 @@ def advance_playlist_counters_job(spark: SparkSession, folder: str) -> DataFrame
     return changes.advance_counters(db["playlists"], db["playlist_tracks"], _now())
 
 
-def _publish_statement(spark: SparkSession, label: str, result) -> "VersionedStore":
+def _publish_statement(spark: SparkSession, label: str, result) -> "StatementOutput":
     """Write violations and set-aside rows first, then publish the new table
-    versions in one manifest, so a failure leaves the previous version current."""
+    versions in one manifest, so a failure leaves the previous version current.
+    A failed strict statement publishes nothing."""
     from playlake.sources.store import VersionedStore
 
     store = VersionedStore.fresh(spark, label)
     result.violations.write.parquet(f"{store.root}/violations")
     for name, rows in result.set_aside.items():
         rows.write.parquet(f"{store.root}/set_aside/{name}")
-    store.publish(result.tables)
-    return store
+    if not result.failed:
+        store.publish(result.tables)
+    return StatementOutput(store, result)
+
+
+class StatementOutput:
+    """What a statement left behind: its store, violations and the tables readers see."""
+
+    def __init__(self, store, result):
+        self.store = store
+        self.result = result
+        self.root = store.root
+
+    @property
+    def published(self) -> bool:
+        return not self.result.failed
+
+    def read(self, table: str) -> DataFrame:
+        """The published version, or the unchanged input when nothing was published."""
+        return self.store.read(table) if self.published else self.result.tables[table]
 
 
 def append_playlist_entries_job(spark: SparkSession, folder: str, mode: str = "strict") -> DataFrame:
@@ -581,12 +600,11 @@ def update_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     result = changes.update_rows(db, "tracks", where, {"explicit_flag": F.lit(0)}, _now())
     store = _publish_statement(spark, "update-rows", result)
     violations = spark.read.parquet(f"{store.root}/violations")
-    published = store.read("tracks")
     return spark.range(1).select(
         F.lit("tracks").alias("table_name"),
         _count(db["tracks"].where(F.coalesce(where, F.lit(False)))).scalar().alias("changed_rows"),
         _count(violations).scalar().alias("violations"),
-        (_count(published.where(F.coalesce(where, F.lit(False)))).scalar() == 0).alias("published"),
+        F.lit(store.published).alias("published"),
     )
 
 

@@ -193,6 +193,7 @@ def test_update_reports_orphans_and_keeps_created_at(spark):
     row = ok.tables["tracks"].first()
     assert (row["genre_id"], row["created_at"], row["updated_at"]) == (1, dt.datetime(2024, 2, 1), NOW)
     bad = changes.update_rows(db, "tracks", F.col("id") == 10, {"genre_id": F.lit(9)}, as_timestamp(NOW))
+    assert bad.failed and not ok.failed
     assert bad.tables["tracks"].first()["genre_id"] == 2
     assert [r["rule"] for r in bad.violations.collect()] == ["fk:genre_id"]
 
