@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.text import labelled_line, plain_number
-from playlake.functions.time import days_before, iso_date
+from playlake.functions.time import as_timestamp, days_before, iso_date
 from playlake.model import ARTIST_ROLE_NAME, LISTENER_ROLE_NAME
 
 ERR_NULL_DATES = -20009
@@ -80,19 +80,47 @@ def _minutes(seconds: Column) -> Column:
     return F.round(seconds.cast("decimal(38,0)") / F.lit(60), 2)
 
 
+def history_span(ranges: DataFrame) -> tuple[Column, Column]:
+    """The earliest start and the latest end over all range rows, as literals.
+
+    One small aggregate over the ranges; the literals let the history be cut to
+    that span by a filter that reaches the Parquet scan, so row groups (and date
+    folders of the clustered layout) outside every range are never read. With no
+    usable range both bounds are NULL and the cut keeps nothing.
+    """
+    lo, hi = ranges.agg(F.min("start_at"), F.max("end_at")).first()
+    return as_timestamp(lo), as_timestamp(hi)
+
+
+def plays_in_ranges(plays: DataFrame, ranges: DataFrame, key: str) -> DataFrame:
+    """Every play paired with every range row (key, user_id, start_at, end_at) of
+    its user whose inclusive range holds its time; the play's columns plus ``key``.
+
+    The history is first cut to the span of all ranges, then equi-joined on the
+    user with the range as a residual condition. A user holding a large share of
+    the history makes a large join partition on the play side, which adaptive
+    execution splits while copying that user's few ranges to each piece.
+    """
+    lo, hi = history_span(ranges)
+    within = plays.where(F.col("played_at").between(lo, hi))
+    if "play_date" in plays.columns:
+        within = within.where(F.col("play_date").between(F.to_date(lo), F.to_date(hi)))
+    r = ranges.select(
+        key, F.col("user_id").alias("_ruid"), F.col("start_at").alias("_start"), F.col("end_at").alias("_end")
+    )
+    cond = (within["user_id"] == r["_ruid"]) & within["played_at"].between(r["_start"], r["_end"])
+    return within.join(r, cond).drop("_ruid", "_start", "_end")
+
+
 def totals_for_ranges(db: dict[str, DataFrame], ranges: DataFrame, key: str) -> DataFrame:
     """Totals per range row (key, user_id, start_at, end_at) over plays of known tracks.
 
-    Plays are matched by user_id with the inclusive range as a residual predicate;
-    counts per (range, track) are taken before the tracks join, so the catalogue is
-    joined once per distinct track of a range, not once per play.
+    Plays are matched by plays_in_ranges; counts per (range, track) are taken before
+    the tracks join, so the catalogue is joined once per distinct track of a range,
+    not once per play.
     """
-    plays = db["play_events"].select(
-        F.col("user_id").alias("_uid"), F.col("track_id"), F.col("played_at")
-    )
-    r = ranges.select(key, F.col("user_id").alias("_ruid"), "start_at", "end_at")
-    cond = (plays["_uid"] == r["_ruid"]) & plays["played_at"].between(r["start_at"], r["end_at"])
-    per_track = plays.join(r, cond).groupBy(key, "track_id").agg(F.count(F.lit(1)).alias("n"))
+    matched = plays_in_ranges(db["play_events"], ranges, key)
+    per_track = matched.groupBy(key, "track_id").agg(F.count(F.lit(1)).alias("n"))
     tracks = db["tracks"].select(F.col("id").alias("track_id"), "duration_seconds")
     return (
         per_track.join(tracks, "track_id")
@@ -105,6 +133,16 @@ def totals_for_ranges(db: dict[str, DataFrame], ranges: DataFrame, key: str) ->
     )
 
 
+def listening_history_batch(db: dict[str, DataFrame], requests: DataFrame) -> DataFrame:
+    """Every request answered with its user's plays in its inclusive range, as
+    stored: the batch form of the history lookup. Requests are not checked; one
+    with a missing user or bound matches nothing, and a request whose ranges
+    overlap another's shares those plays with it."""
+    plays = db["play_events"]
+    cols = [c for c in plays.columns if c != "play_date"]
+    return plays_in_ranges(plays, requests, "request_id").select("request_id", *cols)
+
+
 def _with_zero_measures(df: DataFrame, present: Column) -> list[Column]:
     secs = F.coalesce(F.col("total_seconds"), F.lit(0)).cast("bigint")
     return [

@@ -123,6 +123,10 @@ def listening_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return stats.listening_report_for(_stats_db(spark, folder), _requests(spark, folder))
 
 
+def listening_history_batch_job(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.listening_history_batch(_db(spark, folder, "play_events"), _requests(spark, folder))
+
+
 def single_request(spark: SparkSession, user_id, start, end) -> DataFrame:
     """A one-row request table for the single-user forms of the statistics."""
     return spark.range(1).select(

@@ -161,3 +161,48 @@ def test_trailing_range_keeps_time_of_day(spark):
     db = _db(spark, [user(1, 1), user(2, 2), user(3, 3)], [track(10, 2)], plays)
     rows = {r["user_id"]: r["total_plays"] for r in stats.trailing_listening_stats(db, as_timestamp(now)).collect()}
     assert rows == {1: 1, 2: 0}
+
+
+def _brute_history(requests, plays):
+    """Request-by-request scan of every play: the definition of the batch lookup."""
+    out = []
+    for rid, uid, start, end in requests:
+        for p in plays:
+            if uid is not None and start is not None and end is not None and p["user_id"] == uid \
+                    and start <= p["played_at"] <= end:
+                out.append((rid, p["id"], p["seq"]))
+    return sorted(out, key=lambda r: (r[0], r[1] is None, r[1] or 0, r[2]))
+
+
+def test_history_batch_matches_a_scan_per_request(spark):
+    from playlake.model import REQUESTS_SCHEMA
+
+    day = dt.timedelta(days=1)
+    plays = [play(i, 7, 1, AT + i * day) for i in range(1, 41)]  # one busy user
+    plays += [play(100 + i, 8, 1, AT + i * day) for i in range(1, 4)]
+    plays.append(play(200, 8, 1, AT + 2 * day))  # a copy of seq 102's time under another seq
+    plays.append(play(300, 7, 1, AT + 5 * day, play_id=None))  # a play without an id
+    requests = [
+        (1, 7, AT, AT + 10 * day),  # both ends inclusive
+        (2, 7, AT + 5 * day, AT + 5 * day),  # a single instant, overlapping request 1
+        (3, 8, AT, AT + 100 * day),
+        (4, 7, AT + 10 * day, AT),  # start after end: nothing
+        (5, None, AT, AT + 10 * day),  # no user: nothing
+        (6, 7, None, AT + 10 * day),  # no start: nothing
+        (7, 9, AT, AT + 10 * day),  # a user without plays: nothing
+    ]
+    db = {"play_events": table(spark, "play_events", plays)}
+    got = stats.listening_history_batch(db, spark.createDataFrame(requests, REQUESTS_SCHEMA))
+    rows = sorted(((r["request_id"], r["id"], r["seq"]) for r in got.collect()),
+                  key=lambda r: (r[0], r[1] is None, r[1] or 0, r[2]))
+    assert rows == _brute_history(requests, plays)
+    assert got.columns == ["request_id", "id", "user_id", "track_id", "played_at", "created_at", "updated_at", "seq"]
+
+
+def test_history_batch_without_usable_ranges_is_empty(spark):
+    from playlake.model import REQUESTS_SCHEMA
+
+    db = {"play_events": table(spark, "play_events", [play(1, 7, 1, AT)])}
+    requests = spark.createDataFrame([(1, 7, None, None)], REQUESTS_SCHEMA)
+    assert stats.listening_history_batch(db, requests).count() == 0
+    assert stats.listening_history_batch(db, requests.limit(0)).count() == 0
