@@ -156,21 +156,31 @@ def unique_violations(df: DataFrame, spec: TableSpec, existing: DataFrame | None
     return _union(parts, df.sparkSession)
 
 
-def check_primary_key(db: dict[str, DataFrame], tables: Iterable[str] | None = None,
-                      existing: dict[str, DataFrame] | None = None) -> DataFrame:
+def _primary_key_rows(db: dict[str, DataFrame], tables: Iterable[str] | None,
+                      existing: dict[str, DataFrame] | None) -> DataFrame:
     parts = [
         primary_key_violations(db[t], TABLES[t], (existing or {}).get(t)) for t in _tables(db, tables)
     ]
-    return _union(parts, _spark(db)).distinct()
+    return _union(parts, _spark(db))
 
 
-def check_unique(db: dict[str, DataFrame], tables: Iterable[str] | None = None,
-                 existing: dict[str, DataFrame] | None = None) -> DataFrame:
+def check_primary_key(db: dict[str, DataFrame], tables: Iterable[str] | None = None,
+                      existing: dict[str, DataFrame] | None = None) -> DataFrame:
+    return _primary_key_rows(db, tables, existing).distinct()
+
+
+def _unique_rows(db: dict[str, DataFrame], tables: Iterable[str] | None,
+                 existing: dict[str, DataFrame] | None) -> DataFrame:
     parts = [
         unique_violations(db[t], TABLES[t], (existing or {}).get(t))
         for t in _tables(db, tables) if TABLES[t].unique
     ]
-    return _union(parts, _spark(db)).distinct()
+    return _union(parts, _spark(db))
+
+
+def check_unique(db: dict[str, DataFrame], tables: Iterable[str] | None = None,
+                 existing: dict[str, DataFrame] | None = None) -> DataFrame:
+    return _unique_rows(db, tables, existing).distinct()
 
 
 def foreign_key_violations(child: DataFrame, spec: TableSpec, column: str, parent: DataFrame,
@@ -189,17 +199,62 @@ def foreign_key_violations(child: DataFrame, spec: TableSpec, column: str, paren
                           row_key(spec).alias("row_key"))
 
 
+def _references(fks: list) -> Column:
+    """Every reference of a row on the given edges, as an array exploded to rows of
+    (_column, _parent, _pcol, _value)."""
+    return F.explode(F.array(*[
+        F.struct(
+            F.lit(fk.column).alias("_column"),
+            F.lit(fk.parent).alias("_parent"),
+            F.lit(fk.parent_column).alias("_pcol"),
+            F.col(fk.column).cast("bigint").alias("_value"),
+        )
+        for fk in fks
+    ])).alias("_ref")
+
+
+def _foreign_key_rows(db: dict[str, DataFrame], tables: Iterable[str] | None,
+                      parents: dict[str, DataFrame] | None) -> DataFrame:
+    """Orphan references over all wanted edges, reading each table as few times as
+    possible: each parent's keys once, and each child twice whatever its number of
+    edges (play_events has two, tracks three). The first pass takes the child's
+    distinct (column, value) references, combined map-side, and anti-joins them
+    with the parent keys; the second finds the rows holding an orphan value with a
+    semi-join that adaptive execution broadcasts when the orphan values are few."""
+    parents = {**db, **(parents or {})}
+    wanted = set(_tables(db, tables))
+    edges = [fk for fk in FOREIGN_KEYS if fk.child in wanted and fk.parent in parents]
+    if not edges:
+        return _spark(db).createDataFrame([], VIOLATION_SCHEMA)
+    by_child: dict[str, list] = {}
+    for fk in edges:
+        by_child.setdefault(fk.child, []).append(fk)
+    key_sets = sorted({(fk.parent, fk.parent_column) for fk in edges})
+    keys = _union([
+        parents[p].select(F.lit(p).alias("_parent"), F.lit(c).alias("_pcol"), F.col(c).cast("bigint").alias("_value"))
+        for p, c in key_sets
+    ], _spark(db)).where(F.col("_value").isNotNull()).distinct()
+
+    parts = []
+    for child, fks in by_child.items():
+        spec = TABLES[child]
+        refs = db[child].select(_references(fks)).select("_ref.*")
+        values = refs.where(F.col("_value").isNotNull()).distinct()
+        orphans = values.join(keys, ["_parent", "_pcol", "_value"], "left_anti").select("_column", "_value")
+        rows = db[child].select(row_key(spec).alias("row_key"), _references(fks)).select(
+            "row_key", "_ref._column", "_ref._value"
+        )
+        hit = rows.join(orphans, ["_column", "_value"], "left_semi")
+        parts.append(hit.select(F.lit(child).alias("table_name"),
+                                F.concat(F.lit("fk:"), F.col("_column")).alias("rule"), "row_key"))
+    return _union(parts, _spark(db))
+
+
 def check_foreign_keys(db: dict[str, DataFrame], tables: Iterable[str] | None = None,
                        parents: dict[str, DataFrame] | None = None) -> DataFrame:
     """Over the fourteen model edges. ``parents`` may supply the parent tables when
     ``db`` holds only a batch."""
-    parents = {**db, **(parents or {})}
-    wanted = set(_tables(db, tables))
-    parts = [
-        foreign_key_violations(db[fk.child], TABLES[fk.child], fk.column, parents[fk.parent], fk.parent_column)
-        for fk in FOREIGN_KEYS if fk.child in wanted and fk.parent in parents
-    ]
-    return _union(parts, _spark(db)).distinct()
+    return _foreign_key_rows(db, tables, parents).distinct()
 
 
 def check_future_plays(plays: DataFrame, now: Column) -> DataFrame:
@@ -222,12 +277,14 @@ def future_play_violations(plays: DataFrame, now: Column) -> DataFrame:
 
 def validate_tables(db: dict[str, DataFrame], now: Column | None = None) -> DataFrame:
     """Every key, reference and value rule over the model tables, plus future plays
-    for a statement time: one row per distinct (table_name, rule, row_key)."""
+    for a statement time: one row per distinct (table_name, rule, row_key). The
+    parts are not deduplicated one by one: a single distinct over their union
+    is the only shuffle of the violations."""
     parts = [
         check_row_rules(db),
-        check_primary_key(db),
-        check_unique(db),
-        check_foreign_keys(db),
+        _primary_key_rows(db, None, None),
+        _unique_rows(db, None, None),
+        _foreign_key_rows(db, None, None),
     ]
     if now is not None and "play_events" in db:
         parts.append(future_play_violations(db["play_events"], now))

@@ -16,6 +16,8 @@ from pyspark.sql import SparkSession
 
 WORK_DIR_CONF = "spark.playlake.workDir"
 
+# Adaptive execution re-plans every shuffle at run time: it coalesces small
+# partitions, splits skewed join partitions, and re-checks broadcast sizes.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -24,12 +26,29 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# On a cluster, coalescing aims at the advisory size rather than at keeping every
+# core busy, so a shared cluster is not flooded with tiny tasks. The shuffle
+# partition count is then an upper bound: set it from the largest shuffle (about
+# its bytes / 256 MB) and let coalescing trim the rest. On one machine, keeping
+# every core busy is faster, so these are left out.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+}
+
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "playlake", extra: dict | None = None) -> SparkSession:
+    """A session with the recommended settings. ``shuffle_partitions`` defaults to
+    8 on a local master; on a cluster it is left to the deployment's settings."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if not master.startswith("local"):
+        conf.update(CLUSTER_CONF)
+    elif shuffle_partitions is None:
+        shuffle_partitions = 8
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
