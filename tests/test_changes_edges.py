@@ -12,7 +12,7 @@ from playlake.functions.time import as_timestamp
 from playlake.operators import changes, policy, quality
 from playlake.operators.ordinals import ordinal_within
 
-from .helpers import empty, genres, play, roles, table, track, user
+from .helpers import T0, empty, genres, play, roles, table, track, user
 
 NOW = dt.datetime(2025, 1, 1)
 AT = dt.datetime(2024, 6, 1, 12, 0)
@@ -212,3 +212,26 @@ def test_ordinals_match_a_brute_force_rank(spark, rows, width, chunk, copies):
         for i, s in enumerate(sorted(s for gg, s in data if gg == g), start=1):
             want.append((g, s, i))
     assert got == sorted(want)
+
+
+def test_reference_checks_on_a_table_with_three_edges(spark):
+    db = {
+        "roles": roles(spark),
+        "genres": genres(spark),
+        "users": table(spark, "users", [user(1, 2), user(2, 2)]),
+        "albums": table(spark, "albums", [{"id": 5, "user_id": 1, "title": "A", "release_date": T0}]),
+        "tracks": table(spark, "tracks", [
+            track(10, 1, album=5),  # clean
+            track(11, 9, album=5),  # unknown owner
+            track(12, 2, album=6, genre=7),  # unknown album and genre
+            track(13, 2, album=None),  # no album: a NULL reference is not checked
+            track(14, 9, album=6, genre=7),  # every reference broken
+            track(14, 9, album=6, genre=7),  # an exact copy of the row above
+        ]),
+    }
+    got = sorted(tuple(r) for r in quality.check_foreign_keys(db, ["tracks"]).collect())
+    assert got == sorted([
+        ("tracks", "fk:user_id", "11"),
+        ("tracks", "fk:album_id", "12"), ("tracks", "fk:genre_id", "12"),
+        ("tracks", "fk:user_id", "14"), ("tracks", "fk:album_id", "14"), ("tracks", "fk:genre_id", "14"),
+    ])

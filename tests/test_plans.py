@@ -100,3 +100,19 @@ def test_numbering_never_windows_a_whole_batch(spark, folder):
         assert specs
         for spec in specs:
             assert {re.sub(r"#\d+L?", "", part.strip()) for part in spec.split(",")} == keys
+
+
+def test_range_join_reads_only_the_span_of_the_requests(spark, folder):
+    from playlake.model import REQUESTS_SCHEMA
+    from playlake.operators import stats
+    from playlake.functions.time import to_python_datetime
+
+    plays = load_db(spark, folder, ["play_events"])["play_events"]
+    requests = spark.createDataFrame(
+        [(1, 11, to_python_datetime("2024-03-01"), to_python_datetime("2024-03-31")),
+         (2, 12, to_python_datetime("2024-05-01"), to_python_datetime("2024-05-02"))],
+        REQUESTS_SCHEMA,
+    )
+    text = plan_text(stats.listening_history_batch({"play_events": plays}, requests))
+    assert "GreaterThanOrEqual(played_at,2024-03-01T00:00)" in text
+    assert "LessThanOrEqual(played_at,2024-05-02T00:00)" in text
