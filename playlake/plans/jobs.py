@@ -368,6 +368,22 @@ def update_track_genre_job(spark: SparkSession, folder: str) -> DataFrame:
     return _publish_statement(spark, "update-genre", result).read("tracks")
 
 
+RENUMBER_OFFSET = 1_000_000
+
+
+def update_rows_orphans_job(spark: SparkSession, folder: str) -> DataFrame:
+    """UPDATE users SET id = id + 1000000 WHERE deleted_at IS NOT NULL, as one strict
+    statement: the child rows it would leave pointing at a user id that no longer
+    exists, over the seven edges into users. These rows block such an update; they
+    are what to move or remove first."""
+    from playlake.operators import changes
+
+    db = _db(spark, folder, "users", "albums", "tracks", "playlists", "play_events", "likes", "follows")
+    result = changes.update_rows(db, "users", F.col("deleted_at").isNotNull(),
+                                 {"id": F.col("id") + F.lit(RENUMBER_OFFSET)}, _now())
+    return result.violations.where(F.col("rule").startswith("orphan:"))
+
+
 def _soft_deleted(df: DataFrame) -> DataFrame:
     """Rows flagged with deleted_at: the ones an operator purges for real."""
     return df.where(F.col("deleted_at").isNotNull()).select("id")
