@@ -8,11 +8,13 @@ genre and explicit flag, so a genre lookup reads only its folder.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playlake.model import TABLES
+from playlake.session import cut_lineage
 
 PLAYS_WITH_DATE = T.StructType(
     list(TABLES["play_events"].schema().fields) + [T.StructField("play_date", T.DateType(), True)]
@@ -23,19 +25,39 @@ def with_play_date(plays: DataFrame) -> DataFrame:
     return plays.withColumn("play_date", F.to_date(F.col("played_at")))
 
 
+def _with_file_position(plays: DataFrame) -> DataFrame:
+    """The rows with a position that a retried task reproduces exactly: a hash of
+    the Parquet file they come from and their index in it. Input that does not
+    scan files directly (a join's output, say) is stored once first, so its row
+    positions are fixed before anything depends on them."""
+    def positioned(df: DataFrame) -> DataFrame:
+        return df.withColumns({
+            "_file": F.xxhash64(F.col("_metadata.file_path")),
+            "_row": F.col("_metadata.row_index"),
+        })
+
+    try:
+        out = positioned(plays)
+        out.schema  # resolves the file metadata, or raises when there is none
+        return out
+    except AnalysisException:
+        return positioned(cut_lineage(plays, "plays-input"))
+
+
 def cluster_plays(plays: DataFrame, path: str, partitions: int | None = None,
                   max_records_per_file: int = 5_000_000) -> DataFrame:
     """Write the history by play_date, sorted by (user_id, played_at) in each file,
     and return the copy read back. Range partitioning on the full sort key spreads
-    a busy day, or a busy user, over several tasks instead of one; a row id as the
-    last range key also splits a heavy group of identical rows."""
+    a busy day, or a busy user, over several tasks instead of one; the row's file
+    position as the last range key also splits a heavy group of identical rows,
+    and is the same when a lost task is recomputed."""
     spark = plays.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = with_play_date(plays).withColumn("_row", F.monotonically_increasing_id())
+    keyed = with_play_date(_with_file_position(plays))
     (
-        keyed.repartitionByRange(n, "play_date", "user_id", "played_at", "_row")
+        keyed.repartitionByRange(n, "play_date", "user_id", "played_at", "_file", "_row")
         .sortWithinPartitions("play_date", "user_id", "played_at")
-        .drop("_row")
+        .drop("_file", "_row")
         .write.option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("play_date")
         .parquet(path)

@@ -116,3 +116,17 @@ def test_range_join_reads_only_the_span_of_the_requests(spark, folder):
     text = plan_text(stats.listening_history_batch({"play_events": plays}, requests))
     assert "GreaterThanOrEqual(played_at,2024-03-01T00:00)" in text
     assert "LessThanOrEqual(played_at,2024-05-02T00:00)" in text
+
+
+def test_layout_keeps_every_copy_of_built_rows(spark):
+    import datetime as dt
+
+    from .helpers import play, table
+
+    at = dt.datetime(2024, 3, 1, 8, 0)
+    # Fifty copies of one play, plus two other plays; built rows have no file to position them by.
+    rows = [play(1, 11, 1, at)] * 50 + [play(2, 11, 2, at), play(3, 12, 1, at + dt.timedelta(days=1))]
+    plays = table(spark, "play_events", rows)
+    out = cluster_plays(plays, tempfile.mkdtemp(prefix="plays-layout-") + "/plays", partitions=4)
+    got = sorted(tuple(r) for r in out.drop("play_date").collect())
+    assert got == sorted(tuple(r) for r in plays.collect())
