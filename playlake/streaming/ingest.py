@@ -120,11 +120,19 @@ class PlayIngest:
             taken = taken.join(stored, "id", "left").withColumn(
                 "_dup", F.col("_dup") | F.coalesce(F.col("_stored"), F.lit(False))
             ).drop("_stored")
-        kept_explicit = taken.where(~F.col("_dup")).drop("_first", "_dup")
-        pk_rejects = taken.where(F.col("_dup")).select("seq", "id", F.lit("primary_key").alias("_rule"))
+        # The passing rows resolved once and kept for the micro-batch: the accepted
+        # rows and the primary-key rejects are both read from here, so numbering and
+        # claims run once although two outputs are written.
+        resolved = (
+            taken.select(*PLAY_COLUMNS, F.when(F.col("_dup"), F.lit("primary_key")).alias("_rule"))
+            .unionByName(assigned.select(*PLAY_COLUMNS, F.lit(None).cast("string").alias("_rule")))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        self._held.append(resolved)
+        pk_rejects = resolved.where(F.col("_rule").isNotNull()).select("seq", "id", "_rule")
 
         accepted = (
-            kept_explicit.select(*PLAY_COLUMNS).unionByName(assigned.select(*PLAY_COLUMNS))
+            resolved.where(F.col("_rule").isNull()).select(*PLAY_COLUMNS)
             .withColumns({"created_at": self.now.cast("timestamp_ntz"),
                           "updated_at": self.now.cast("timestamp_ntz")})
         )
