@@ -19,7 +19,7 @@ from playlake.plans import jobs
 from playlake.sources.tables import load_db
 from playlake.streaming.ingest import PlayIngest, run_play_ingest
 from playlake.streaming.sources import play_stream
-from playlake.streaming.track_stats import read_track_play_stats, run_track_play_stats
+from playlake.streaming.track_stats import compact_track_play_stats, read_track_play_stats, run_track_play_stats
 
 from .conftest import data_dir, duck_for, rows_of, sql_rows
 
@@ -129,3 +129,27 @@ def test_a_batch_that_failed_before_its_commit_mark_is_rewritten(spark, folder):
     con = duck_for(folder)
     _, accepted = sql_rows(con, reference_sql("stream_play_ingest"))
     assert rows_of(ingest.accepted()) == accepted
+
+
+def test_compacted_track_report_equals_the_batch_report(spark, folder, staged):
+    _, paths = staged
+    source = tempfile.mkdtemp(prefix="plays-compact-")
+    root = tempfile.mkdtemp(prefix="track-stats-compact-")
+    db = load_db(spark, folder, ["tracks", "users", "genres", "play_events"])
+    want = rows_of(reports.track_play_stats(db))
+    assert compact_track_play_stats(spark, root) is None  # nothing streamed yet
+    for i in (0, 1):
+        os.link(paths[i], os.path.join(source, f"part-{i}.parquet"))
+        time.sleep(1.1)
+    stream = play_stream(spark, source, "part-*.parquet", max_files_per_trigger=1)
+    run_track_play_stats(stream, root, f"{root}/checkpoint").awaitTermination()
+    first = compact_track_play_stats(spark, root)
+    assert first == 1
+    assert compact_track_play_stats(spark, root) == first  # nothing new: no second snapshot
+    os.link(paths[2], os.path.join(source, "part-2.parquet"))
+    stream = play_stream(spark, source, "part-*.parquet", max_files_per_trigger=1)
+    run_track_play_stats(stream, root, f"{root}/checkpoint").awaitTermination()
+    # The snapshot plus the one later batch give the report of all three batches.
+    assert rows_of(read_track_play_stats(spark, root, db)) == want
+    assert compact_track_play_stats(spark, root) == 2
+    assert rows_of(read_track_play_stats(spark, root, db)) == want
