@@ -51,20 +51,29 @@ class PlayIngest:
             return None
 
     def committed(self) -> dict[int, int]:
-        """batch id -> id counter after that batch, for every committed batch."""
+        """batch id -> id counter after that batch, for every committed batch; for
+        inspection, since it brings one row per batch to the driver."""
         counters = self._read(self.counters_path)
         if counters is None:
             return {}
         return {int(r["batch"]): int(r["value"]) for r in counters.select("batch", "value").collect()}
 
-    def _committed_rows(self, path: str, batches: list[int]) -> DataFrame | None:
+    def _committed_rows(self, path: str, before: int | None = None) -> DataFrame | None:
+        """Stored rows of committed batches, optionally only those before a batch.
+        A semi-join on the commit marks, rather than a list of batch ids, keeps
+        output of an unfinished batch out however many batches the stream has run."""
         df = self._read(path)
-        if df is None or not batches:
+        marks = self._read(self.counters_path)
+        if df is None or marks is None:
             return None
-        return df.where(F.col("batch").isin(batches)).drop("batch")
+        done = marks.select("batch")
+        if before is not None:
+            df = df.where(F.col("batch") < F.lit(before))
+            done = done.where(F.col("batch") < F.lit(before))
+        return df.join(done, "batch", "left_semi").drop("batch")
 
     def accepted(self) -> DataFrame:
-        rows = self._committed_rows(self.accepted_path, sorted(self.committed()))
+        rows = self._committed_rows(self.accepted_path)
         if rows is None:
             return self.spark.createDataFrame([], "id bigint, user_id bigint, track_id bigint, "
                                                   "played_at timestamp_ntz, created_at timestamp_ntz, "
@@ -72,7 +81,7 @@ class PlayIngest:
         return rows.select(*PLAY_COLUMNS)
 
     def rejected(self) -> DataFrame:
-        rows = self._committed_rows(self.rejected_path, sorted(self.committed()))
+        rows = self._committed_rows(self.rejected_path)
         if rows is None:
             return self.spark.createDataFrame([], "seq bigint, id bigint, rule string, error_code int")
         return rows.select("seq", "id", "rule", "error_code")
@@ -150,11 +159,13 @@ class PlayIngest:
         Earlier batches are read only within this batch's seq and id bounds. The
         outputs are written sorted by seq, so those filters skip whole files and row
         groups by their Parquet statistics instead of scanning the whole history."""
-        committed = self.committed()
-        if batch_id in committed:
+        marks = self._read(self.counters_path)
+        if marks is not None and not marks.where(F.col("batch") == F.lit(batch_id)).isEmpty():
             return  # replay of a committed micro-batch: it adds nothing
-        earlier = sorted(b for b in committed if b < batch_id)
-        last_id = committed[earlier[-1]] if earlier else self.last_id
+        previous = None if marks is None else (
+            marks.where(F.col("batch") < F.lit(batch_id)).orderBy(F.col("batch").desc()).select("value").first()
+        )
+        last_id = int(previous["value"]) if previous is not None else self.last_id
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             bounds = batch.agg(F.min("seq"), F.max("seq"), F.min("id"), F.max("id")).first()
@@ -163,8 +174,8 @@ class PlayIngest:
             else:
                 in_seqs = F.col("seq").between(bounds[0], bounds[1])
                 in_ids = F.col("id").between(bounds[2], bounds[3]) if bounds[2] is not None else F.lit(False)
-                prior_acc = self._committed_rows(self.accepted_path, earlier)
-                prior_rej = self._committed_rows(self.rejected_path, earlier)
+                prior_acc = self._committed_rows(self.accepted_path, batch_id) if previous is not None else None
+                prior_rej = self._committed_rows(self.rejected_path, batch_id) if previous is not None else None
                 if prior_acc is not None:
                     prior_acc = prior_acc.where(in_seqs | in_ids)
                 if prior_rej is not None:
