@@ -130,3 +130,19 @@ def test_layout_keeps_every_copy_of_built_rows(spark):
     out = cluster_plays(plays, tempfile.mkdtemp(prefix="plays-layout-") + "/plays", partitions=4)
     got = sorted(tuple(r) for r in out.drop("play_date").collect())
     assert got == sorted(tuple(r) for r in plays.collect())
+
+
+def test_range_join_prunes_dates_over_the_layout(spark, folder):
+    from playlake.functions.time import to_python_datetime
+    from playlake.model import REQUESTS_SCHEMA
+    from playlake.operators import stats
+
+    plays = load_db(spark, folder, ["play_events"])["play_events"]
+    clustered = cluster_plays(plays, tempfile.mkdtemp(prefix="plays-layout-") + "/plays")
+    requests = spark.createDataFrame(
+        [(1, 11, to_python_datetime("2024-03-01"), to_python_datetime("2024-03-31 12:00:00"))], REQUESTS_SCHEMA
+    )
+    df = stats.listening_history_batch({"play_events": clustered}, requests)
+    assert "PartitionFilters: [isnotnull(play_date" in plan_text(df)
+    direct = stats.listening_history_batch({"play_events": plays}, requests)
+    assert sorted(map(tuple, df.collect())) == sorted(map(tuple, direct.collect()))
