@@ -92,8 +92,8 @@ def compact_track_play_stats(spark: SparkSession, root: str) -> int | None:
         return None if last is None else last[0]
     path = f"{root}/snapshots/upto={upto}-{uuid.uuid4().hex[:12]}"
     latest_track_state(spark, root, upto).write.parquet(path)
-    mark = spark.range(1).select(F.lit(upto).cast("bigint").alias("upto"), F.lit(path).alias("path"))
-    mark.write.parquet(f"{root}/compactions/upto={upto}")
+    # The batch covered is carried by the mark's folder name, read back as a column.
+    spark.range(1).select(F.lit(path).alias("path")).write.parquet(f"{root}/compactions/upto={upto}")
     return upto
 
 
