@@ -146,3 +146,45 @@ def test_range_join_prunes_dates_over_the_layout(spark, folder):
     assert "PartitionFilters: [isnotnull(play_date" in plan_text(df)
     direct = stats.listening_history_batch({"play_events": plays}, requests)
     assert sorted(map(tuple, df.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_a_user_with_most_plays_is_split_across_join_tasks(spark):
+    import datetime as dt
+
+    from playlake.model import REQUESTS_SCHEMA
+    from playlake.operators import stats
+
+    from .helpers import play, table
+
+    # Force a shuffled join and tiny skew thresholds, so the one busy user's
+    # partition counts as skewed at this size.
+    forced = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k, None) for k in forced}
+    try:
+        for k, v in forced.items():
+            spark.conf.set(k, v)
+        at = dt.datetime(2024, 1, 1)
+        rows = [play(i, 7, 1 + i % 5, at + dt.timedelta(minutes=i)) for i in range(1, 3001)]
+        rows += [play(10000 + i, 8 + i % 20, 1, at + dt.timedelta(minutes=i)) for i in range(60)]
+        plays = table(spark, "play_events", rows).repartition(4)
+        ranges = [(1, 7, at, at + dt.timedelta(days=1)), (2, 9, at, at + dt.timedelta(days=3))]
+        df = stats.listening_history_batch({"play_events": plays},
+                                           spark.createDataFrame(ranges, REQUESTS_SCHEMA))
+        got = sorted((r["request_id"], r["seq"]) for r in df.collect())
+        want = sorted((rid, p["seq"]) for rid, uid, lo, hi in ranges for p in rows
+                      if p["user_id"] == uid and lo <= p["played_at"] <= hi)
+        assert got == want
+        assert "SortMergeJoin(skew=true)" in plan_text(df)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
