@@ -373,8 +373,11 @@ def plan_cascade_delete(db: dict[str, DataFrame], table: str, keys: DataFrame, n
     """Remove the keyed rows of ``table`` and, parent-first, every row that a
     cascading edge ties to a removed row; set-NULL edges detach instead. Rows
     reached by several paths are removed once. ``materialize`` (DataFrame ->
-    DataFrame) may store each removed-key set, cutting lineage between levels."""
-    materialize = materialize or (lambda df: df)
+    DataFrame) stores each removed-key set; by default under the session's work
+    folder. Stored key sets cut lineage between levels, and a child's anti-join
+    then reads two plain shuffles, which adaptive execution can split when one
+    key (a track in a tenth of all plays, say) makes a partition skewed."""
+    materialize = materialize or (lambda df: cut_lineage(df, "removed-keys"))
     removed: dict[str, DataFrame] = {
         table: materialize(keys.select(F.col("id")).where(F.col("id").isNotNull()).distinct())
     }

@@ -148,16 +148,10 @@ def test_range_join_prunes_dates_over_the_layout(spark, folder):
     assert sorted(map(tuple, df.collect())) == sorted(map(tuple, direct.collect()))
 
 
-def test_a_user_with_most_plays_is_split_across_join_tasks(spark):
-    import datetime as dt
-
-    from playlake.model import REQUESTS_SCHEMA
-    from playlake.operators import stats
-
-    from .helpers import play, table
-
-    # Force a shuffled join and tiny skew thresholds, so the one busy user's
-    # partition counts as skewed at this size.
+@contextlib.contextmanager
+def forced_skew_handling(spark):
+    """Force shuffled joins and tiny skew thresholds, so one busy key's partition
+    counts as skewed at test size; the settings are restored afterwards."""
     forced = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
@@ -170,6 +164,24 @@ def test_a_user_with_most_plays_is_split_across_join_tasks(spark):
     try:
         for k, v in forced.items():
             spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def test_a_user_with_most_plays_is_split_across_join_tasks(spark):
+    import datetime as dt
+
+    from playlake.model import REQUESTS_SCHEMA
+    from playlake.operators import stats
+
+    from .helpers import play, table
+
+    with forced_skew_handling(spark):
         at = dt.datetime(2024, 1, 1)
         rows = [play(i, 7, 1 + i % 5, at + dt.timedelta(minutes=i)) for i in range(1, 3001)]
         rows += [play(10000 + i, 8 + i % 20, 1, at + dt.timedelta(minutes=i)) for i in range(60)]
@@ -182,9 +194,26 @@ def test_a_user_with_most_plays_is_split_across_join_tasks(spark):
                       if p["user_id"] == uid and lo <= p["played_at"] <= hi)
         assert got == want
         assert "SortMergeJoin(skew=true)" in plan_text(df)
-    finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+
+
+def test_deleting_a_track_in_most_plays_splits_the_anti_join(spark):
+    import datetime as dt
+
+    from playlake.operators import changes
+
+    from .helpers import genres, play, roles, table, track, user
+
+    with forced_skew_handling(spark):
+        at = dt.datetime(2024, 1, 1)
+        rows = [play(i, 1 + i % 3, 1 if i <= 2500 else 2 + i % 7, at) for i in range(1, 3001)]
+        db = {
+            "roles": roles(spark),
+            "genres": genres(spark),
+            "users": table(spark, "users", [user(i, 1) for i in range(1, 4)]),
+            "tracks": table(spark, "tracks", [track(i, 1) for i in range(1, 10)]),
+            "play_events": table(spark, "play_events", rows).repartition(4),
+        }
+        keys = db["tracks"].where("id IN (1, 3)").select("id")
+        kept = changes.plan_cascade_delete(db, "tracks", keys, as_timestamp(at)).kept["play_events"]
+        assert sorted(r["seq"] for r in kept.collect()) == sorted(p["seq"] for p in rows if p["track_id"] not in (1, 3))
+        assert "SortMergeJoin(skew=true)" in plan_text(kept)
