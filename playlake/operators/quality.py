@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playlake.model import FOREIGN_KEYS, MODEL_TABLES, TABLES, TableSpec, required_columns, row_key
+from playlake.session import cut_lineage
 
 ERR_FUTURE_PLAY = -20010
 
@@ -183,30 +184,49 @@ def check_unique(db: dict[str, DataFrame], tables: Iterable[str] | None = None,
     return _unique_rows(db, tables, existing).distinct()
 
 
+def orphan_values(child: DataFrame, column: str, parent: DataFrame, parent_column: str = "id") -> DataFrame:
+    """The child's distinct non-NULL values of ``column`` that no parent row holds.
+    The anti-join runs on distinct values (combined map-side), not on rows."""
+    keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
+    values = child.select(column).where(F.col(column).isNotNull()).distinct()
+    return values.join(keys, column, "left_anti")
+
+
 def foreign_key_violations(child: DataFrame, spec: TableSpec, column: str, parent: DataFrame,
                            parent_column: str = "id") -> DataFrame:
     """Non-NULL references with no parent row.
 
-    The anti-join runs on the child's distinct reference values (combined map-side),
-    not on its rows; the rows holding an orphan value are then found with a semi-join
-    that adaptive execution broadcasts when the orphan values are few. So a large
-    child table is never shuffled in full to check its references."""
-    keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
-    values = child.select(column).where(F.col(column).isNotNull()).distinct()
-    orphan_values = values.join(keys, column, "left_anti")
-    orphans = child.join(orphan_values, column, "left_semi")
+    The rows holding an orphan value are found with a semi-join that adaptive
+    execution broadcasts when the orphan values are few. So a large child table is
+    never shuffled in full to check its references."""
+    orphans = child.join(orphan_values(child, column, parent, parent_column), column, "left_semi")
     return orphans.select(F.lit(spec.name).alias("table_name"), F.lit(f"fk:{column}").alias("rule"),
                           row_key(spec).alias("row_key"))
 
 
 def _foreign_key_rows(db: dict[str, DataFrame], tables: Iterable[str] | None,
                       parents: dict[str, DataFrame] | None) -> DataFrame:
+    """Orphan references over the wanted edges. The orphan values of all edges are
+    stored together first (one small write): each child's semi-join then reads two
+    plain shuffles, which adaptive execution can split when one orphan value is
+    very common, and the value sets are not recomputed per use."""
     parents = {**db, **(parents or {})}
     wanted = set(_tables(db, tables))
-    parts = [
-        foreign_key_violations(db[fk.child], TABLES[fk.child], fk.column, parents[fk.parent], fk.parent_column)
-        for fk in FOREIGN_KEYS if fk.child in wanted and fk.parent in parents
-    ]
+    edges = [fk for fk in FOREIGN_KEYS if fk.child in wanted and fk.parent in parents]
+    if not edges:
+        return _spark(db).createDataFrame([], VIOLATION_SCHEMA)
+    found = _union([
+        orphan_values(db[fk.child], fk.column, parents[fk.parent], fk.parent_column)
+        .select(F.lit(i).alias("_edge"), F.col(fk.column).cast("bigint").alias("_value"))
+        for i, fk in enumerate(edges)
+    ], _spark(db))
+    stored = cut_lineage(found, "orphan-values")
+    parts = []
+    for i, fk in enumerate(edges):
+        values = stored.where(F.col("_edge") == F.lit(i)).select(F.col("_value").alias(fk.column))
+        orphans = db[fk.child].join(values, fk.column, "left_semi")
+        parts.append(orphans.select(F.lit(fk.child).alias("table_name"), F.lit(f"fk:{fk.column}").alias("rule"),
+                                    row_key(TABLES[fk.child]).alias("row_key")))
     return _union(parts, _spark(db))
 
 
