@@ -9,8 +9,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from playlake.llm import byte_bpe, decontamination, simhash, substring_dedup
+from pyspark.sql.window import Window
+
+from playlake.llm import (
+    byte_bpe,
+    chat_format,
+    decontamination,
+    language_id,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    simhash,
+    substring_dedup,
+    toxicity,
+)
+from playlake.session import cut_lineage, fresh_folder
+
+LIKELY = 0.7
+SHARDS = 8
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +66,72 @@ def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document stands earlier in the corpus, and what is left."""
     found = substring_dedup.without_repeats(table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(_joined_words("text"), 256).alias("kept_sha256"))
+
+
+def _fold(folds: int) -> Column:
+    """A fixed fold of each document, from its id's text."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def toxicity_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic. Fold 1 of 3 is kept from training, so that the
+    scores can be judged on it."""
+    docs, held_out = table(spark, folder, "documents"), F.coalesce(_fold(3) == 1, F.lit(False))
+    labelled = table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    scores = toxicity.score(docs, toxicity.fit(docs, labelled))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= LIKELY).cast("int").alias("predicted"))
+
+
+def quality_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality. Fold 2 of 4 is kept from training."""
+    held_out = F.coalesce(_fold(4) == 2, F.lit(False))
+    stats = cut_lineage(quality_classifier.document_statistics(table(spark, folder, "documents")), "document-statistics")
+    labels = table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    labelled = cut_lineage(stats.join(labels, "doc_id"), "labelled-statistics")
+    scores = quality_classifier.score(stats, quality_classifier.fit(labelled))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= LIKELY).cast("int").alias("predicted"))
+
+
+def document_languages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document. Fold 2 of 4 is kept from training."""
+    docs, held_out = table(spark, folder, "documents"), F.coalesce(_fold(4) == 2, F.lit(False))
+    found = language_id.identify(docs, language_id.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What the quality rules count in each document, and whether it stays. Texts under
+    20 words or with over 30% of their words in repeated windows fail at once."""
+    found = quality_rules.judged(table(spark, folder, "documents"))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        failed.alias("base_failed"), (~failed & F.col("broken_rule").isNull()).alias("kept"))
+
+
+def document_shards_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight shards of nearly equal bytes, by a slot map stored for this run."""
+    docs = table(spark, folder, "documents")
+    slot_map = sharding.store_map(sharding.balanced_map(sharding.slot_bytes(docs), SHARDS), fresh_folder(spark, "slot-map"), 1)
+    checksum = F.crc32(F.coalesce("text", F.lit("")))
+    return sharding.sharded(docs, slot_map).select(
+        "doc_id", "size", checksum.alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def training_conversations(conversations: DataFrame) -> DataFrame:
+    """Render conversations, one row for each turn, and read them back from the text:
+    counts and digests of their turns and of what the loss mask covers.
+
+    Rows with equal turns are turns of their own, in the order of role and text."""
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    events = conversations.select("conv_id", F.row_number().over(order).alias("turn"), F.lit(1).alias("seq"),
+                                  F.lit("message").alias("kind"), "role", "text")
+    found = chat_format.rendered(chat_format.final_messages(events))
+    line = lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))
+    learned = chat_format.unescaped(F.array_join(F.transform(F.filter("segments", lambda s: s["learned"]), lambda s: s["text"]), ""))
+    read = found.select("conv_id", "formatted", chat_format.parsed(F.col("formatted")).alias("turns"), learned.alias("learned"))
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(F.transform("turns", line), ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))
