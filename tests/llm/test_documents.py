@@ -159,6 +159,7 @@ def test_pipeline_keeps_clean_documents(spark, marked, tmp_path):
         kept.append({r.doc_id: r.text for r in docs.collect()})
     assert kept[0].keys() == texts.keys() - {503, 504}
     assert kept[0].keys() - kept[1].keys() == {500}
-    assert passage in kept[2][501] and passage not in kept[2][502]
+    # Both documents repeat an earlier one; the passage stays where it stands first.
+    assert kept[2][501] == passage and 502 not in kept[2]
     assert kept[2].keys() - kept[3].keys() == {505}
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(kept[3])
