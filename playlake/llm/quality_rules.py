@@ -68,9 +68,10 @@ def measured(docs: DataFrame) -> DataFrame:
     return again.withColumn("n_repeat_words", words).drop("found", "again")
 
 
-def rule_order(counted: DataFrame, rules: dict[str, str], sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """The rules' names by falling rejections per second on a sample of ``measured``."""
-    sample = cut_lineage(counted.limit(sample_rows), "rule-sample")
+def rule_order(docs: DataFrame, rules: dict[str, str], sample_rows: int = SAMPLE_ROWS) -> list[str]:
+    """The rules' names by falling rejections per second on about ``sample_rows`` documents."""
+    chosen = docs.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=1)
+    sample = cut_lineage(measured(chosen), "rule-sample")
     worth = {}
     for name, condition in rules.items():
         began = time.perf_counter()
@@ -88,5 +89,5 @@ def cascade(rules: dict[str, str], order: list[str]) -> Column:
 def judged(docs: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """The rows of ``measured`` without their text, and ``broken_rule``: the first rule
     in the cascade that the document breaks, NULL for a document to keep."""
-    order = rule_order(measured(docs), rules)
+    order = rule_order(docs, rules)
     return measured(docs).withColumn("broken_rule", cascade(rules, order)).drop("text")

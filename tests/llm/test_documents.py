@@ -35,10 +35,11 @@ def test_rule_counts_match_brute_force(spark, odd_texts):
 
 
 def test_rule_order_changes_no_verdict(spark, odd_texts):
-    measured = quality_rules.measured(documents(spark, odd_texts + [(80, "STOP! " * 9), (81, "$$$ ### " * 30)]))
+    docs = documents(spark, odd_texts + [(80, "STOP! " * 9), (81, "$$$ ### " * 30)])
+    measured = quality_rules.measured(docs)
     names = list(quality_rules.RULES)
     verdicts = [sorted(measured.select("doc_id", quality_rules.cascade(quality_rules.RULES, order).isNull()).collect(), key=str)
-                for order in (names, names[::-1], quality_rules.rule_order(measured, quality_rules.RULES))]
+                for order in (names, names[::-1], quality_rules.rule_order(docs, quality_rules.RULES))]
     assert verdicts[0] == verdicts[1] == verdicts[2]
     assert not dict(verdicts[0])[80] and not dict(verdicts[0])[81] and dict(verdicts[0])[11]
 
