@@ -17,8 +17,7 @@ def as_timestamp(value: dt.datetime | dt.date | str | Column | None) -> Column:
     # Parsed from text, so neither the Python process's nor the session's time zone
     # can shift the wall-clock value.
     if isinstance(value, dt.datetime):
-        text = value.replace(tzinfo=None).strftime("%Y-%m-%d %H:%M:%S.%f")
-        return F.to_timestamp_ntz(F.lit(text), F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))
+        return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
     if isinstance(value, dt.date):
         return F.to_timestamp_ntz(F.lit(value.isoformat()), F.lit("yyyy-MM-dd"))
     text = str(value).strip()

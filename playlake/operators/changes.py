@@ -25,13 +25,15 @@ STRICT, QUARANTINE = "strict", "quarantine"
 
 @dataclass
 class StatementResult:
-    """New table DataFrames, the violations, and rows set aside in quarantine mode."""
+    """New table DataFrames, the violations, and rows set aside in quarantine mode.
+    ``submitted`` is an insert's whole batch as numbered, with the columns it carried."""
 
     tables: dict[str, DataFrame]
     violations: DataFrame
     set_aside: dict[str, DataFrame] = field(default_factory=dict)
     counters: dict[str, Column] = field(default_factory=dict)
     failed: bool = False  # a strict statement with violations: nothing may be published
+    submitted: DataFrame | None = None
 
 
 # ---------------------------------------------------------------- defaults, ids, stamps
@@ -195,42 +197,64 @@ def insert_rows(db: dict[str, DataFrame], table: str, batch: DataFrame, now: Col
                 check_roles: bool = True) -> StatementResult:
     """INSERT of a batch (any of the table's columns, plus ``seq`` and optionally
     ``actor_id``) into a model table: defaults, role verdicts, ids, stamps,
-    playlist numbering and counters, then every check against the stored table."""
+    playlist numbering and counters, then every check against the stored table.
+
+    Without ``last_id``, ids continue from the table's row in ``id_counters``, if ``db``
+    has it, or from the highest stored id. The new tables hold the advanced counter, so
+    the id of a row that is deleted later is never given again."""
     spec = TABLES[table]
     stored = db[table]
     work = apply_defaults(batch, spec, now)
     counters: dict[str, Column] = {}
     parts = []
-    if check_roles and "actor_id" in batch.columns and "users" in db:
-        parts.append(_verdict_violations(work, table, "insert", db["users"], spec))
+    judged = check_roles and "actor_id" in batch.columns
+    if judged and "users" not in db:
+        raise ValueError("role verdicts need the users table")
     if spec.id_column:
         if last_id is None:
-            last_id = stored.select(F.coalesce(F.max(spec.id_column), F.lit(0))).scalar()
+            last_id = _last_id(db, table, spec.id_column)
         counters[table] = next_counter(work, last_id, spec.id_column)
         work = assign_ids(work, last_id, spec.id_column)
     if spec.audited:
         work = stamp_inserts(work, now)
     extra: dict[str, DataFrame] = {}
     if table == "playlist_tracks":
-        pending = work.where(F.col("position").isNull())
-        if check_roles and "actor_id" in batch.columns and "users" in db:
-            # Numbering updates the playlist, so the playlist guard applies to it.
-            parts.append(_verdict_violations(pending, "playlists", "update", db["users"], spec, owner_col=None))
-        extra["playlists"] = advance_counters(db["playlists"], pending, now)
-        work = assign_positions(work, db["playlists"])
-    keep = [c for c in stored.columns]
-    work = cut_lineage(work.select(*[
+        extra["playlists"] = advance_counters(db["playlists"], work.where(F.col("position").isNull()), now)
+        work = assign_positions(work.withColumn("_numbered", F.col("position").isNull()), db["playlists"])
+    keep = stored.columns
+    # Verdicts come after the ids: a refused row is known by the key it would have had.
+    submitted = cut_lineage(work.select(*[
         F.col(c) if c in work.columns else F.lit(None).cast(stored.schema[c].dataType).alias(c) for c in keep
-    ]))
+    ], *[c for c in work.columns if c not in keep]))
+    if judged:
+        parts.append(_verdict_violations(submitted, table, "insert", db["users"], spec))
+        if table == "playlist_tracks":
+            # Numbering updates the playlist, so the playlist guard applies to it.
+            parts.append(_verdict_violations(submitted.where("_numbered"), "playlists", "update", db["users"], spec,
+                                             owner_col=None))
+    work = submitted.select(*keep)
     parts.append(_batch_violations(work, spec, stored, db, now=now if table == "play_events" else None))
     violations = parts[0]
     for p in parts[1:]:
         violations = violations.unionByName(p)
     result = _finish(db, table, stored, work, violations.distinct(), mode, extra)
-    result.counters = {} if result.failed else counters
+    result.submitted = submitted
+    if not result.failed and counters:
+        result.counters = counters
+        advanced = stored.sparkSession.range(1).select(F.lit(table).alias("table_name"), counters[table].alias("last_id"))
+        others = db["id_counters"].where(F.col("table_name") != table) if "id_counters" in db else advanced.limit(0)
+        result.tables["id_counters"] = others.select("table_name", "last_id").unionByName(advanced)
     return result
 
 
+def _last_id(db: dict[str, DataFrame], table: str, id_column: str) -> int:
+    """The last id given in a table: its stored counter, or a higher explicit id."""
+    highest = db[table].agg(F.max(id_column)).first()[0] or 0
+    if "id_counters" not in db:
+        return highest
+    return max(highest, db["id_counters"].where(F.col("table_name") == table).agg(F.max("last_id")).first()[0] or 0)
+
+
 def _verdict_violations(batch: DataFrame, table: str, op: str, users: DataFrame, spec: TableSpec,
                         owner_col: str | None = "user_id") -> DataFrame:
     from playlake.operators import policy
@@ -300,6 +324,7 @@ def update_rows(db: dict[str, DataFrame], table: str, where: Column, values: dic
         ).withColumn("actor_id", F.lit(actor_id))
         owner = "user_id" if "user_id" in old.columns else None
         parts.append(_verdict_violations(old_rows, table, "update", db["users"], spec, owner_col=owner))
+    in_use = []
     for fk in edges_into(table):
         if fk.parent_column in values and fk.child in db:
             gone = (
@@ -308,6 +333,8 @@ def update_rows(db: dict[str, DataFrame], table: str, where: Column, values: dic
                 .distinct()
             )
             orphans = db[fk.child].join(gone, fk.column, "left_semi")
+            in_use.append(orphans.select(F.col(fk.column).cast("string").alias("_in_use"),
+                                         F.lit(fk.parent_column).alias("_by")).distinct())
             parts.append(orphans.select(F.lit(fk.child).alias("table_name"),
                                         F.lit(f"orphan:{fk.column}").alias("rule"),
                                         row_key(TABLES[fk.child]).alias("row_key")))
@@ -319,6 +346,12 @@ def update_rows(db: dict[str, DataFrame], table: str, where: Column, values: dic
         bad = (violations.where(F.col("table_name") == table)
                .select(F.col("row_key").alias("_rk"), F.lit(True).alias("_bad")).distinct())
         flagged = staged.withColumn("_rk", row_key(spec)).join(bad, "_rk", "left")
+        # A row whose old key still has children keeps it.
+        for keys, column in ((k, k.first()) for k in in_use):
+            if column is not None:
+                used = keys.select("_in_use", F.lit(True).alias("_used")).distinct()
+                flagged = flagged.join(used, F.col(f"_old_{column['_by']}").cast("string") == F.col("_in_use"), "left")
+                flagged = flagged.withColumn("_bad", F.coalesce("_bad", "_used")).drop("_in_use", "_used")
         revert = F.col("_hit") & F.coalesce(F.col("_bad"), F.lit(False))
         out = flagged.select(*[F.when(revert, F.col(f"_old_{c}")).otherwise(F.col(c)).alias(c) for c in old.columns])
         aside = flagged.where(revert).select(*old.columns)
@@ -426,3 +459,22 @@ def plan_cascade_delete(db: dict[str, DataFrame], table: str, keys: DataFrame, n
 def delete_where(db: dict[str, DataFrame], table: str, where: Column) -> DataFrame:
     """The keys a DELETE ... WHERE removes: rows where the predicate is NULL stay."""
     return db[table].where(F.coalesce(where, F.lit(False))).select("id")
+
+
+def delete_rows(db: dict[str, DataFrame], table: str, where: Column, now: Column,
+                mode: str = STRICT) -> StatementResult:
+    """DELETE FROM table WHERE where, with its cascades. A row that a blocking edge still
+    refers to is a violation: it fails a strict statement, and stays in quarantine mode
+    while the others go."""
+    if mode not in (STRICT, QUARANTINE):
+        raise ValueError(f"mode must be {STRICT!r} or {QUARANTINE!r}")
+    keys = cut_lineage(delete_where(db, table, where), "deleted-keys")
+    violations = keys.sparkSession.createDataFrame([], quality.VIOLATION_SCHEMA)
+    if any(fk.on_delete == "block" for fk in edges_into(table)):
+        blocked = cut_lineage(blocked_deletes(db, table, keys), "blocked-keys")
+        violations = blocked.select(F.lit(table).alias("table_name"), F.concat(F.lit("in_use:"), "child_table").alias("rule"),
+                                    F.col("key").cast("string").alias("row_key"))
+        if mode == STRICT and not blocked.isEmpty():
+            return StatementResult({table: db[table]}, violations, failed=True)
+        keys = keys.join(blocked.select(F.col("key").alias("id")), "id", "left_anti")
+    return StatementResult(dict(plan_cascade_delete(db, table, keys, now).kept), violations)

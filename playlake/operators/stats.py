@@ -88,8 +88,9 @@ def history_span(ranges: DataFrame) -> tuple[Column, Column]:
     folders of the clustered layout) outside every range are never read. With no
     usable range both bounds are NULL and the cut keeps nothing.
     """
-    lo, hi = ranges.agg(F.min("start_at"), F.max("end_at")).first()
-    return as_timestamp(lo), as_timestamp(hi)
+    # As text: a Python datetime can't hold years after 9999.
+    bounds = ranges.agg(F.min("start_at").cast("string"), F.max("end_at").cast("string")).first()
+    return tuple(F.lit(bound).cast("timestamp_ntz") for bound in bounds)
 
 
 def plays_in_ranges(plays: DataFrame, ranges: DataFrame, key: str) -> DataFrame:

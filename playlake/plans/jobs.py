@@ -34,8 +34,8 @@ FIRST_ROWS = 5
 TRAILING_DAYS = 365
 
 
-def _db(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
-    return load_db(spark, folder, names or None)
+def _db(spark: SparkSession, folder: str, *names: str, keep_empty: bool = False) -> dict[str, DataFrame]:
+    return load_db(spark, folder, names or None, keep_empty)
 
 
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +62,7 @@ def favourite_artist_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listener_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    from playlake.sources.snapshots import SnapshotStore
+    from playlake.sources.store import SnapshotStore
 
     db = _db(spark, folder, "users", "roles", "play_events", "tracks")
     store = SnapshotStore.fresh(spark, "listener_summary")
@@ -70,7 +70,7 @@ def listener_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def artist_performance_job(spark: SparkSession, folder: str) -> DataFrame:
-    from playlake.sources.snapshots import SnapshotStore
+    from playlake.sources.store import SnapshotStore
 
     db = _db(spark, folder, "users", "roles", "tracks", "albums", "play_events")
     store = SnapshotStore.fresh(spark, "artist_performance")
@@ -90,7 +90,7 @@ def listening_history_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tracks_by_genre_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.tracks_by_genre(_db(spark, folder, "tracks"), GENRE_ID, EXPLICIT_FLAG)
+    return reports.tracks_by_genre(_db(spark, folder, "tracks", keep_empty=True), GENRE_ID, EXPLICIT_FLAG)
 
 
 def playlist_contents_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,7 +311,7 @@ def assign_playlist_positions_job(spark: SparkSession, folder: str) -> DataFrame
 def advance_playlist_counters_job(spark: SparkSession, folder: str) -> DataFrame:
     from playlake.operators import changes
 
-    db = _db(spark, folder, "playlist_tracks", "playlists")
+    db = _db(spark, folder, "playlist_tracks", "playlists", keep_empty=True)
     return changes.advance_counters(db["playlists"], db["playlist_tracks"], _now())
 
 
@@ -362,7 +362,7 @@ def append_playlist_entries_quarantine_job(spark: SparkSession, folder: str) ->
 def update_track_genre_job(spark: SparkSession, folder: str) -> DataFrame:
     from playlake.operators import changes
 
-    db = _db(spark, folder, "tracks", "genres")
+    db = _db(spark, folder, "tracks", "genres", keep_empty=True)
     result = changes.update_rows(db, "tracks", F.col("genre_id") == F.lit(FROM_GENRE),
                                  {"genre_id": F.lit(TO_GENRE)}, _now())
     return _publish_statement(spark, "update-genre", result).read("tracks")
@@ -413,8 +413,10 @@ def _delete_report(spark: SparkSession, db: dict[str, DataFrame], plan, tables:
         if t in plan.detached:
             parts.append(plan.detached[t].select(F.lit(t).alias("table_name"), F.lit(0).alias("_before"),
                                                  F.lit(0).alias("_after"), F.lit(1).alias("_detached")))
-    rows = parts[0]
-    for p in parts[1:]:
+    # One row of zeros for each table, so that an empty one is reported too.
+    rows = spark.range(1).select(F.explode(F.array(*map(F.lit, tables))).alias("table_name"), F.lit(0).alias("_before"),
+                                 F.lit(0).alias("_after"), F.lit(0).alias("_detached"))
+    for p in parts:
         rows = rows.unionByName(p)
     out = rows.groupBy("table_name").agg(
         (F.sum("_before") - F.sum("_after")).cast("bigint").alias("removed"),
@@ -455,7 +457,7 @@ def delete_albums_job(spark: SparkSession, folder: str) -> DataFrame:
     from playlake.operators import changes
     from playlake.sources.store import VersionedStore
 
-    db = _db(spark, folder, "albums", "tracks")
+    db = _db(spark, folder, "albums", "tracks", keep_empty=True)
     plan = changes.plan_cascade_delete(db, "albums", _soft_deleted(db["albums"]), _now())
     store = VersionedStore.fresh(spark, "delete-albums")
     store.publish({"albums": plan.kept["albums"], "tracks": plan.kept["tracks"]})
@@ -507,7 +509,7 @@ def cluster_tracks_job(spark: SparkSession, folder: str) -> DataFrame:
     from playlake.session import fresh_folder
     from playlake.sources.layout import cluster_tracks
 
-    tracks = _db(spark, folder, "tracks")["tracks"]
+    tracks = _db(spark, folder, "tracks", keep_empty=True)["tracks"]
     return cluster_tracks(tracks, fresh_folder(spark, "clustered-tracks"))
 
 
@@ -609,6 +611,34 @@ def insert_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def insert_report(spark: SparkSession, db: dict[str, DataFrame], table: str, batch: DataFrame, now) -> DataFrame:
+    """Insert a batch with ``seq`` and ``actor_id`` in quarantine mode, publish it, and
+    say for each submitted row which id it got, who refused it and whether it is stored."""
+    from playlake.operators import changes
+
+    result = changes.insert_rows(db, table, batch, now, mode=changes.QUARANTINE)
+    store = _publish_statement(spark, f"insert-{table}", result)
+    refused = spark.read.parquet(f"{store.root}/violations").where("rule LIKE 'verdict:%'").select(
+        F.col("row_key").cast("bigint").alias("id"), F.substring_index("rule", ":", -1).cast("int").alias("error_code"))
+    stored = store.read(table).select("id", F.lit(True).alias("stored")).distinct()
+    rows = result.submitted.select(F.col("seq").alias("source_id"), "id", "user_id")
+    return rows.join(refused, "id", "left").join(stored, "id", "left").select(
+        "source_id", "id", "user_id", "error_code", F.coalesce("stored", F.lit(False)).alias("stored"))
+
+
+def delete_genres_guarded_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Delete all genres that no track uses, and report those still in use."""
+    from playlake.operators import changes
+
+    db = _db(spark, folder, "genres", "tracks", keep_empty=True)
+    store = _publish_statement(spark, "delete-genres", changes.delete_rows(db, "genres", F.lit(True), _now(), changes.QUARANTINE))
+    used = db["tracks"].groupBy(F.col("genre_id").alias("id")).agg(F.count(F.lit(1)).alias("track_rows"))
+    left = store.read("genres").select("id", F.lit(False).alias("deleted")).distinct()
+    return db["genres"].join(used, "id", "left").join(left, "id", "left").select(
+        "id", "name", F.coalesce("track_rows", F.lit(0)).cast("bigint").alias("track_rows"),
+        F.coalesce("deleted", F.lit(True)).alias("deleted"))
+
+
 def update_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     """UPDATE tracks SET explicit_flag = 0 WHERE the flag is missing or not 0/1, as
     one strict statement with stamps and checks. Reports the rows changed, the

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -37,18 +38,20 @@ class VersionedStore:
 
     # -- reading
     def _load(self) -> dict[int, dict[str, str]]:
-        """Every committed manifest, read once: a handful of rows per version. The
-        single writer keeps this in step as it publishes."""
-        if self._versions is None:
-            versions: dict[int, dict[str, str]] = {}
-            try:
-                rows = self.spark.read.parquet(f"{self.root}/manifest").select("version", "table_name", "path").collect()
-            except Exception:
-                rows = []
-            for r in rows:
-                versions.setdefault(int(r["version"]), {})[r["table_name"]] = r["path"]
-            self._versions = versions
-        return self._versions
+        """Every committed manifest: a handful of rows per version. The writer that made
+        the store keeps them; any other reader reads them anew and sees new versions."""
+        if self._versions is not None:
+            return self._versions
+        versions: dict[int, dict[str, str]] = {}
+        try:
+            rows = self.spark.read.parquet(f"{self.root}/manifest").select("version", "table_name", "path").collect()
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            rows = []
+        for r in rows:
+            versions.setdefault(int(r["version"]), {})[r["table_name"]] = r["path"]
+        return versions
 
     def current_version(self) -> int | None:
         versions = self._load()
@@ -81,7 +84,8 @@ class VersionedStore:
         version = 1 if current is None else current + 1
         manifest = self.spark.createDataFrame(sorted(mapping.items()), _MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/manifest/version={version}")
-        self._load()[version] = mapping
+        if self._versions is not None:
+            self._versions[version] = mapping
         return version
 
 

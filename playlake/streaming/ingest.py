@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +48,10 @@ class PlayIngest:
     def _read(self, path: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(path)
-        except Exception:
+        except AnalysisException as e:
+            # Nothing written yet. Any other failure must stop the batch.
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def committed(self) -> dict[int, int]:
