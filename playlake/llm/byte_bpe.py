@@ -16,7 +16,6 @@ from __future__ import annotations
 import base64
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +37,6 @@ def read_ranks(path: str | None = None) -> bytes:
         return f.read()
 
 
-@lru_cache(maxsize=2)
 def codec(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     return tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=table, special_tokens={})

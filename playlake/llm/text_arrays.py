@@ -101,16 +101,10 @@ def words_of(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = NOT
                  np.flatnonzero(inside & ~before))
 
 
-_POWERS: dict[int, np.ndarray] = {}
-
-
 def _powers(factor: int, length: int) -> np.ndarray:
-    """The first powers of a factor; a longer text lengthens the kept table."""
-    if factor not in _POWERS or len(_POWERS[factor]) < length:
-        steps = np.full((length >> 20) + 1 << 20, factor, np.uint64)
-        steps[0] = 1
-        _POWERS[factor] = np.cumprod(steps)
-    return _POWERS[factor][:length]
+    steps = np.full(length, factor, np.uint64)
+    steps[:1] = 1
+    return np.cumprod(steps, out=steps)
 
 
 class RangeHash:
