@@ -172,14 +172,17 @@ def _batch_violations(batch: DataFrame, spec: TableSpec, stored: DataFrame | Non
 def _finish(db: dict[str, DataFrame], table: str, stored: DataFrame, batch: DataFrame, violations: DataFrame,
             mode: str, extra_tables: dict[str, DataFrame] | None = None) -> StatementResult:
     """Strict: the statement fails as a whole on any violation. Quarantine: rows
-    whose key appears in a violation are set aside, with every batch row sharing it."""
+    whose key appears in a violation are set aside, with every batch row sharing it and
+    the ``broken_rules`` of that key."""
     spec = TABLES[table]
     extra_tables = dict(extra_tables or {})
+    violations = cut_lineage(violations, "violations")
     if mode == QUARANTINE:
-        bad_keys = violations.where(F.col("table_name") == table).select("row_key").distinct()
+        bad_keys = violations.where(F.col("table_name") == table).groupBy(F.col("row_key").alias("_row_key")).agg(
+            F.sort_array(F.collect_set("rule")).alias("broken_rules"))
         keyed = batch.withColumn("_row_key", row_key(spec))
-        aside = keyed.join(bad_keys.withColumnRenamed("row_key", "_row_key"), "_row_key", "left_semi").drop("_row_key")
-        kept = keyed.join(bad_keys.withColumnRenamed("row_key", "_row_key"), "_row_key", "left_anti").drop("_row_key")
+        aside = keyed.join(bad_keys, "_row_key").drop("_row_key")
+        kept = keyed.join(bad_keys, "_row_key", "left_anti").drop("_row_key")
         return StatementResult({table: stored.unionByName(kept), **extra_tables}, violations, {table: aside})
     if mode != STRICT:
         raise ValueError(f"mode must be {STRICT!r} or {QUARANTINE!r}")

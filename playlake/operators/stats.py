@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from playlake.functions.text import labelled_line, plain_number
 from playlake.functions.time import as_timestamp, days_before, iso_date
 from playlake.model import ARTIST_ROLE_NAME, LISTENER_ROLE_NAME
+from playlake.session import cut_lineage
 
 ERR_NULL_DATES = -20009
 ERR_BAD_USER_ID = -20001
@@ -155,8 +156,15 @@ def _with_zero_measures(df: DataFrame, present: Column) -> list[Column]:
 
 
 def listening_stats_batch(db: dict[str, DataFrame], requests: DataFrame, dense_ids: bool = True) -> DataFrame:
-    """Validate every request, then total the ok ones; others get NULL measures."""
-    checked = check_stats_requests(db, requests, dense_ids=dense_ids)
+    """Validate every request, then total the ok ones; others get NULL measures.
+
+    The checked requests are stored first. They are then read, not checked again, by
+    the history span, the range join and the result, and the range join shuffles them
+    plainly, so adaptive execution can split a user with most plays."""
+    return _totalled(db, cut_lineage(check_stats_requests(db, requests, dense_ids=dense_ids), "checked-requests"))
+
+
+def _totalled(db: dict[str, DataFrame], checked: DataFrame) -> DataFrame:
     ok = checked.where(F.col("status") == "ok")
     totals = totals_for_ranges(db, ok, "request_id")
     out = checked.join(totals, "request_id", "left")
@@ -168,14 +176,12 @@ def listening_stats_batch(db: dict[str, DataFrame], requests: DataFrame, dense_i
 def listening_stats(db: dict[str, DataFrame], requests_of_one: DataFrame, dense_ids: bool = True) -> DataFrame:
     """One user's totals; raises ListeningStatsError with the model's code when the
     arguments fail a check. A user that does not exist gives no row."""
-    checked = listening_stats_batch(db, requests_of_one, dense_ids=dense_ids)
+    checked = cut_lineage(check_stats_requests(db, requests_of_one, dense_ids=dense_ids), "checked-requests")
     verdict = checked.select("status", "error_code").first()
-    if verdict is None:
-        return checked.select(*MEASURES).limit(0)
-    if verdict["status"] == "error":
+    if verdict is not None and verdict["status"] == "error":
         code = int(verdict["error_code"])
         raise ListeningStatsError(code, ERROR_MESSAGES.get(code, "bad request"))
-    return checked.where(F.col("status") == "ok").select(*MEASURES)
+    return _totalled(db, checked.where(F.col("status") == "ok")).select(*MEASURES)
 
 
 def listening_report(stats: DataFrame) -> DataFrame:
@@ -219,7 +225,10 @@ def trailing_listening_stats(db: dict[str, DataFrame], now: Column, days: int =
         F.col("id").alias("role_id")
     )
     subjects = db["users"].join(roles, "role_id", "left_semi").select(F.col("id").alias("user_id"))
-    plays = db["play_events"].where(F.col("played_at").between(days_before(now, days), now))
+    start = days_before(now, days)
+    plays = db["play_events"].where(F.col("played_at").between(start, now))
+    if "play_date" in plays.columns:
+        plays = plays.where(F.col("play_date").between(F.to_date(start), F.to_date(now)))
     per_track = plays.groupBy("user_id", "track_id").agg(F.count(F.lit(1)).alias("n"))
     tracks = db["tracks"].select(F.col("id").alias("track_id"), "duration_seconds")
     totals = (

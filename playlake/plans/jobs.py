@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.time import as_timestamp
-from playlake.operators import reports, stats
+from playlake.operators import charts, reports, stats
 from playlake.sources.tables import load_db, read_requests, table_path
 
 # Standing parameters of the jobs. The statement time sits just after the
@@ -32,6 +32,12 @@ EXPLICIT_FLAG = 1
 PLAYLIST_ID = 11
 FIRST_ROWS = 5
 TRAILING_DAYS = 365
+CHART_PLACES = 100
+REVIEW_YEAR = 2024
+REVIEW_PLACES = 5
+VERSION_TIMES = [dt.datetime(2024, 4, 1), dt.datetime(2024, 7, 1), dt.datetime(2024, 10, 1), dt.datetime(2025, 1, 1)]
+VERSIONS_KEPT = 2
+FILES_PER_BATCH = 1000
 
 
 def _db(spark: SparkSession, folder: str, *names: str, keep_empty: bool = False) -> dict[str, DataFrame]:
@@ -61,6 +67,15 @@ def favourite_artist_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.favourite_artist(_db(spark, folder, "play_events", "tracks", "users"))
 
 
+def weekly_track_charts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return charts.weekly_track_charts(_db(spark, folder, "play_events", "tracks"), as_timestamp(NOW), CHART_PLACES)
+
+
+def year_in_review_job(spark: SparkSession, folder: str) -> DataFrame:
+    db = _db(spark, folder, "play_events", "tracks", "users", "roles", "genres")
+    return charts.year_in_review(db, REVIEW_YEAR, REVIEW_PLACES)
+
+
 def listener_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     from playlake.sources.store import SnapshotStore
 
@@ -533,6 +548,35 @@ def register_report_views_job(spark: SparkSession, folder: str) -> DataFrame:
     return view_row_counts(spark, register_views(spark, db))
 
 
+def erase_listening_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase the plays in the ranges that users ask for, date by date."""
+    from playlake.session import fresh_folder
+    from playlake.sources.history import PlayHistory
+
+    history = PlayHistory(spark, fresh_folder(spark, "erased-history"))
+    history.append(_db(spark, folder, "play_events")["play_events"])
+    return history.erase(_requests(spark, folder))
+
+
+def expire_table_versions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the history as it stood at several times, expire all but the newest
+    versions, and count the plays of those that remain."""
+    from playlake.session import fresh_folder
+    from playlake.sources.history import PlayHistory, plays_between
+
+    plays = _db(spark, folder, "play_events")["play_events"]
+    history = PlayHistory(spark, fresh_folder(spark, "history-versions"))
+    for start, end in zip([None, *VERSION_TIMES], VERSION_TIMES):
+        history.append(plays_between(plays, start, end), as_of=end)
+    history.expire(VERSIONS_KEPT)
+    counts = None
+    for version, as_of in history.versions().items():
+        part = history.read(version).agg(F.count(F.lit(1)).alias("play_rows")).select(
+            F.lit(version).cast("bigint").alias("version"), as_timestamp(as_of).alias("as_of"), "play_rows")
+        counts = part if counts is None else counts.unionByName(part)
+    return counts
+
+
 def sql_listening_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     from playlake.plans.sql import register_listening_stats
 
@@ -552,11 +596,11 @@ def _ingest(spark: SparkSession, folder: str):
     from playlake.streaming.ingest import PlayIngest, run_play_ingest
     from playlake.streaming.sources import play_stream
 
-    db = _db(spark, folder, "users", "tracks", "play_events")
     root = fresh_folder(spark, "play-ingest")
-    last_id = db["play_events"].agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    ingest = PlayIngest(spark, root, db["users"], db["tracks"], _now(), int(last_id))
-    query = run_play_ingest(play_stream(spark, folder, "play_events.parquet"), ingest, f"{root}/checkpoint")
+    last_id = _db(spark, folder, "play_events")["play_events"].agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    ingest = PlayIngest(spark, root, lambda: tuple(_db(spark, folder, "users", "tracks").values()), _now(), int(last_id))
+    stream = play_stream(spark, folder, "play_events.parquet", FILES_PER_BATCH)
+    query = run_play_ingest(stream, ingest, f"{root}/checkpoint")
     query.awaitTermination()
     return ingest
 
@@ -575,7 +619,7 @@ def stream_track_play_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     from playlake.streaming.track_stats import read_track_play_stats, run_track_play_stats
 
     root = fresh_folder(spark, "track-stats-stream")
-    query = run_track_play_stats(play_stream(spark, folder, "play_events.parquet"), root, f"{root}/checkpoint")
+    query = run_track_play_stats(play_stream(spark, folder, "play_events.parquet", FILES_PER_BATCH), root, f"{root}/checkpoint")
     query.awaitTermination()
     return read_track_play_stats(spark, root, _db(spark, folder, "tracks", "users", "genres"))
 
@@ -611,6 +655,18 @@ def insert_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def insert_rows_plays_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered play history inserted into an empty play table: good rows are
+    stored, the others are set aside with the rules they broke."""
+    from playlake.operators import changes
+
+    db = _db(spark, folder, "play_events", "users", "tracks")
+    batch = db["play_events"]
+    result = changes.insert_rows({**db, "play_events": batch.limit(0)}, "play_events", batch, _now(), last_id=0,
+                                 mode=changes.QUARANTINE)
+    return _publish_statement(spark, "insert-plays", result).read("play_events")
+
+
 def insert_report(spark: SparkSession, db: dict[str, DataFrame], table: str, batch: DataFrame, now) -> DataFrame:
     """Insert a batch with ``seq`` and ``actor_id`` in quarantine mode, publish it, and
     say for each submitted row which id it got, who refused it and whether it is stored."""

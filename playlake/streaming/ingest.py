@@ -10,6 +10,7 @@ from its checkpoint therefore neither loses nor repeats rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -25,10 +26,12 @@ PLAY_COLUMNS = ["id", "user_id", "track_id", "played_at", "created_at", "updated
 
 @dataclass
 class PlayIngest:
+    """``parents`` reads the users and the tracks. It is called for every micro-batch, so
+    plays of tracks that were added after the stream began are accepted."""
+
     spark: SparkSession
     root: str
-    users: DataFrame
-    tracks: DataFrame
+    parents: Callable[[], tuple[DataFrame, DataFrame]]
     now: Column
     last_id: int
     _held: list = field(default_factory=list, repr=False)
@@ -103,8 +106,9 @@ class PlayIngest:
         if seen is not None:
             fresh = fresh.join(seen.distinct(), "seq", "left_anti")
 
-        users = self.users.select(F.col("id").alias("user_id"), F.lit(True).alias("_user_ok")).distinct()
-        tracks = self.tracks.select(F.col("id").alias("track_id"), F.lit(True).alias("_track_ok")).distinct()
+        users, tracks = self.parents()
+        users = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_user_ok")).distinct()
+        tracks = tracks.select(F.col("id").alias("track_id"), F.lit(True).alias("_track_ok")).distinct()
         checked = fresh.join(users, "user_id", "left").join(tracks, "track_id", "left")
         rule = (
             F.when(F.col("user_id").isNull() | F.col("track_id").isNull() | F.col("played_at").isNull(),

@@ -22,6 +22,7 @@ from playlake.streaming.sources import play_stream
 from playlake.streaming.track_stats import compact_track_play_stats, read_track_play_stats, run_track_play_stats
 
 from .conftest import data_dir, duck_for, rows_of, sql_rows
+from .helpers import T0, play, table, track, user
 
 PARTS = 3
 
@@ -59,7 +60,7 @@ def staged(folder):
 def _ingest(spark, folder, root):
     db = load_db(spark, folder, ["users", "tracks", "play_events"])
     last = db["play_events"].agg({"id": "max"}).first()[0]
-    return PlayIngest(spark, root, db["users"], db["tracks"], as_timestamp(jobs.NOW), int(last))
+    return PlayIngest(spark, root, lambda: (db["users"], db["tracks"]), as_timestamp(jobs.NOW), int(last))
 
 
 def test_ingest_over_micro_batches_equals_one_statement(spark, folder, staged):
@@ -153,3 +154,27 @@ def test_compacted_track_report_equals_the_batch_report(spark, folder, staged):
     assert rows_of(read_track_play_stats(spark, root, db)) == want
     assert compact_track_play_stats(spark, root) == 2
     assert rows_of(read_track_play_stats(spark, root, db)) == want
+
+
+def test_a_track_added_after_the_start_is_known(spark):
+    known = [track(1, 1)]
+    parents = lambda: (table(spark, "users", [user(1, 2)]), table(spark, "tracks", known))
+    ingest = PlayIngest(spark, tempfile.mkdtemp(prefix="ingest-new-track-"), parents, as_timestamp(jobs.NOW), 0)
+    ingest.process(table(spark, "play_events", [play(1, 1, 1, T0), play(2, 1, 2, T0)]), 0)
+    known.append(track(2, 1))
+    ingest.process(table(spark, "play_events", [play(3, 1, 2, T0)]), 1)
+    assert sorted(r["seq"] for r in ingest.accepted().collect()) == [1, 3]
+    assert [(r["seq"], r["rule"]) for r in ingest.rejected().collect()] == [(2, "fk:track_id")]
+
+
+def test_unreadable_commit_marks_stop_a_batch(spark):
+    root = tempfile.mkdtemp(prefix="ingest-unreadable-")
+    parents = lambda: (table(spark, "users", [user(1, 2)]), table(spark, "tracks", [track(1, 1)]))
+    ingest = PlayIngest(spark, root, parents, as_timestamp(jobs.NOW), 0)
+    os.makedirs(f"{ingest.counters_path}/batch=0")
+    # Deliberately not Parquet: the test's stand-in for a damaged mark.
+    with open(f"{ingest.counters_path}/batch=0/part-0.parquet", "w") as file:
+        file.write("damaged")
+    with pytest.raises(Exception):
+        ingest.process(table(spark, "play_events", [play(1, 1, 1, T0)]), 1)
+    assert not os.path.exists(ingest.accepted_path)
