@@ -310,10 +310,8 @@ def update_rows(db: dict[str, DataFrame], table: str, where: Column, values: dic
     parts = [quality.row_rule_violations(changed, spec, quality.row_failures(spec, assigned))]
     parents = {k: v for k, v in db.items() if k != table}
     parents[table] = new
-    for fk in edges_from(table):
-        if fk.column in assigned and fk.parent in parents:
-            parts.append(quality.foreign_key_violations(changed, spec, fk.column, parents[fk.parent],
-                                                        fk.parent_column))
+    if any(fk.column in assigned for fk in edges_from(table)):
+        parts.append(quality.check_foreign_keys({table: changed}, [table], parents, assigned))
     changed_keys = changed.select(row_key(spec).alias("row_key")).distinct()
     if assigned & set(spec.primary_key):
         parts.append(quality.primary_key_violations(new, spec).join(changed_keys, "row_key", "left_semi"))
@@ -328,13 +326,16 @@ def update_rows(db: dict[str, DataFrame], table: str, where: Column, values: dic
         owner = "user_id" if "user_id" in old.columns else None
         parts.append(_verdict_violations(old_rows, table, "update", db["users"], spec, owner_col=owner))
     in_use = []
+    vanished: dict[str, DataFrame] = {}
     for fk in edges_into(table):
         if fk.parent_column in values and fk.child in db:
-            gone = (
-                staged.where(F.col("_hit")).select(F.col(f"_old_{fk.parent_column}").alias(fk.column))
-                .join(new.select(F.col(fk.parent_column).alias(fk.column)), fk.column, "left_anti")
-                .distinct()
-            )
+            key = fk.parent_column
+            if key not in vanished:
+                # Stored once for all child tables; a busy key's children can then be split.
+                vanished[key] = cut_lineage(
+                    staged.where(F.col("_hit")).select(F.col(f"_old_{key}").alias("_gone"))
+                    .join(new.select(F.col(key).alias("_gone")), "_gone", "left_anti").distinct(), "vanished-keys")
+            gone = vanished[key].withColumnRenamed("_gone", fk.column)
             orphans = db[fk.child].join(gone, fk.column, "left_semi")
             in_use.append(orphans.select(F.col(fk.column).cast("string").alias("_in_use"),
                                          F.lit(fk.parent_column).alias("_by")).distinct())

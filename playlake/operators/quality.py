@@ -4,19 +4,21 @@ sizes and value rules, reported as rows ``(table_name, rule, row_key)``.
 Per-row rules (required values, sizes, value checks) run in one scan per table:
 each row yields the array of rules it breaks, exploded into violations. Key rules
 aggregate on the key (combined map-side, so a hot key costs one row per task) and
-join the offending keys back; reference rules are anti-joins against the parent
-keys.
+join the offending keys back; reference rules find the orphan values of all edges
+first and then look for them in the rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playlake.model import FOREIGN_KEYS, MODEL_TABLES, TABLES, TableSpec, required_columns, row_key
+from playlake.model import MODEL_TABLES, TABLES, ForeignKey, TableSpec, edges_from, required_columns, row_key
+from playlake.session import cut_lineage
 
 ERR_FUTURE_PLAY = -20010
 
@@ -183,38 +185,51 @@ def check_unique(db: dict[str, DataFrame], tables: Iterable[str] | None = None,
     return _unique_rows(db, tables, existing).distinct()
 
 
-def foreign_key_violations(child: DataFrame, spec: TableSpec, column: str, parent: DataFrame,
-                           parent_column: str = "id") -> DataFrame:
-    """Non-NULL references with no parent row.
+def orphan_values(db: dict[str, DataFrame], parents: dict[str, DataFrame], edges: list[ForeignKey]) -> DataFrame:
+    """The distinct references that no parent row has, over all edges, as ``(edge, value)``.
 
-    The anti-join runs on the child's distinct reference values (combined map-side),
-    not on its rows; the rows holding an orphan value are then found with a semi-join
-    that adaptive execution broadcasts when the orphan values are few. So a large
-    child table is never shuffled in full to check its references."""
-    keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
-    values = child.select(column).where(F.col(column).isNotNull()).distinct()
-    orphan_values = values.join(keys, column, "left_anti")
-    orphans = child.join(orphan_values, column, "left_semi")
-    return orphans.select(F.lit(spec.name).alias("table_name"), F.lit(f"fk:{column}").alias("rule"),
-                          row_key(spec).alias("row_key"))
+    Values are combined map-side before they are shuffled. The result is stored: its size
+    is then known, so the rows that hold an orphan value are found without a shuffle while
+    the values are few, and by a join that adaptive execution can split when they aren't."""
+    parts = []
+    for fk in edges:
+        if fk.parent not in parents:
+            raise ValueError(f"the references of {fk.child}.{fk.column} need the table {fk.parent}")
+        values = db[fk.child].select(F.col(fk.column).alias("value")).where("value IS NOT NULL").distinct()
+        keys = parents[fk.parent].select(F.col(fk.parent_column).alias("value"))
+        parts.append(values.join(keys, "value", "left_anti").select(F.lit(_edge(fk)).alias("edge"), "value"))
+    return cut_lineage(reduce(DataFrame.unionByName, parts), "orphan-values")
 
 
-def _foreign_key_rows(db: dict[str, DataFrame], tables: Iterable[str] | None,
-                      parents: dict[str, DataFrame] | None) -> DataFrame:
-    parents = {**db, **(parents or {})}
-    wanted = set(_tables(db, tables))
-    parts = [
-        foreign_key_violations(db[fk.child], TABLES[fk.child], fk.column, parents[fk.parent], fk.parent_column)
-        for fk in FOREIGN_KEYS if fk.child in wanted and fk.parent in parents
-    ]
-    return _union(parts, _spark(db))
+def _edge(fk: ForeignKey) -> str:
+    return f"{fk.child}.{fk.column}"
+
+
+def _with_orphans(child: DataFrame, edges: list[ForeignKey], orphans: DataFrame) -> tuple[DataFrame, list[tuple[str, Column]]]:
+    """Mark the orphan references of each row, and the rules that read the marks."""
+    failures = []
+    for fk in edges:
+        mark = f"_orphan_{fk.column}"
+        lost = orphans.where(F.col("edge") == _edge(fk)).select(F.col("value").alias(mark))
+        child = child.join(lost, F.col(fk.column) == F.col(mark), "left")
+        failures.append((f"fk:{fk.column}", F.col(mark).isNotNull()))
+    return child, failures
 
 
 def check_foreign_keys(db: dict[str, DataFrame], tables: Iterable[str] | None = None,
-                       parents: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Over the fourteen model edges. ``parents`` may supply the parent tables when
-    ``db`` holds only a batch."""
-    return _foreign_key_rows(db, tables, parents).distinct()
+                       parents: dict[str, DataFrame] | None = None, columns: set[str] | None = None) -> DataFrame:
+    """Non-NULL references with no parent row, over the fourteen model edges or those of
+    some ``columns``. ``parents`` may supply the parent tables when ``db`` holds only a
+    batch; a missing one is an error."""
+    edges = [fk for t in _tables(db, tables) for fk in edges_from(t) if columns is None or fk.column in columns]
+    if not edges:
+        return _union([], _spark(db))
+    orphans = orphan_values(db, {**db, **(parents or {})}, edges)
+    parts = []
+    for t in dict.fromkeys(fk.child for fk in edges):
+        rows, failures = _with_orphans(db[t], [fk for fk in edges if fk.child == t], orphans)
+        parts.append(row_rule_violations(rows, TABLES[t], failures))
+    return _union(parts, _spark(db)).distinct()
 
 
 def check_future_plays(plays: DataFrame, now: Column) -> DataFrame:
@@ -237,15 +252,18 @@ def future_play_violations(plays: DataFrame, now: Column) -> DataFrame:
 
 def validate_tables(db: dict[str, DataFrame], now: Column | None = None) -> DataFrame:
     """Every key, reference and value rule over the model tables, plus future plays
-    for a statement time: one row per distinct (table_name, rule, row_key). The
-    parts are not deduplicated one by one: a single distinct over their union
-    is the only shuffle of the violations."""
-    parts = [
-        check_row_rules(db),
-        _primary_key_rows(db, None, None),
-        _unique_rows(db, None, None),
-        _foreign_key_rows(db, None, None),
-    ]
-    if now is not None and "play_events" in db:
-        parts.append(future_play_violations(db["play_events"], now))
+    for a statement time: one row per distinct (table_name, rule, row_key).
+
+    One scan of each table tests its row rules and its references together. The parts are
+    not deduplicated one by one: a single distinct over their union is the only shuffle of
+    the violations."""
+    tables = _tables(db, None)
+    edges = [fk for t in tables for fk in edges_from(t)]
+    orphans = orphan_values(db, db, edges) if edges else None
+    parts = [_primary_key_rows(db, None, None), _unique_rows(db, None, None)]
+    for t in tables:
+        rows, failures = _with_orphans(db[t], edges_from(t), orphans)
+        if now is not None and t == "play_events":
+            failures.append(("future_play", F.col("played_at") > now))
+        parts.append(row_rule_violations(rows, TABLES[t], row_failures(TABLES[t]) + failures))
     return _union(parts, _spark(db)).distinct()

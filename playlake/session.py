@@ -85,16 +85,6 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/playlake/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure DataFrame.checkpoint() has a shared folder to cut lineage into."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    folder = f"{work_root(spark)}/playlake/checkpoints"
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
-
-
 def cut_lineage(df, label: str = "stage"):
     """Write a DataFrame once as Parquet under the shared work folder and continue
     from the stored copy: later actions read it (with column pruning and filter

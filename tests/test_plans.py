@@ -217,3 +217,52 @@ def test_deleting_a_track_in_most_plays_splits_the_anti_join(spark):
         kept = changes.plan_cascade_delete(db, "tracks", keys, as_timestamp(at)).kept["play_events"]
         assert sorted(r["seq"] for r in kept.collect()) == sorted(p["seq"] for p in rows if p["track_id"] not in (1, 3))
         assert "SortMergeJoin(skew=true)" in plan_text(kept)
+
+
+def _plays_of_a_lost_track(spark):
+    """Most plays refer to track 99, which doesn't exist."""
+    import datetime as dt
+
+    from .helpers import genres, play, roles, table, track, user
+
+    at = dt.datetime(2024, 1, 1)
+    rows = [play(i, 1 + i % 3, 99 if i <= 2500 else 1 + i % 7, at) for i in range(1, 3001)]
+    folder = tempfile.mkdtemp(prefix="lost-track-")
+    table(spark, "play_events", rows).repartition(4).write.parquet(f"{folder}/plays")
+    return {
+        "roles": roles(spark), "genres": genres(spark),
+        "users": table(spark, "users", [user(i, 1) for i in range(1, 4)]),
+        "albums": table(spark, "albums", []),
+        "tracks": table(spark, "tracks", [track(i, 1) for i in range(1, 8)]),
+        "play_events": spark.read.parquet(f"{folder}/plays"),
+    }
+
+
+def test_few_orphan_values_are_found_without_shuffling_the_plays(spark):
+    from playlake.operators import quality
+
+    db = _plays_of_a_lost_track(spark)
+    found = quality.check_foreign_keys(db, ["play_events"])
+    assert sorted(int(r["row_key"]) for r in found.collect()) == list(range(1, 2501))
+    assert "SortMergeJoin" not in plan_text(found)
+    whole = plan_text(quality.validate_tables(db, as_timestamp("2025-01-01")))
+    # The scans for the primary key and for all row rules; the orphan values took two more.
+    assert whole.count("/plays]") == 2
+
+
+def test_rows_of_a_hot_orphan_value_are_split_across_join_tasks(spark):
+    from playlake.operators import quality
+
+    with forced_skew_handling(spark):
+        found = quality.check_foreign_keys(_plays_of_a_lost_track(spark), ["play_events"])
+        assert found.count() == 2500
+        found.collect()
+        assert "SortMergeJoin(skew=true)" in plan_text(found)
+
+
+def test_references_need_their_parent_tables(spark):
+    from playlake.operators import quality
+
+    db = _plays_of_a_lost_track(spark)
+    with pytest.raises(ValueError, match="play_events.track_id"):
+        quality.check_foreign_keys({k: db[k] for k in ("users", "play_events")}, ["play_events"])
