@@ -79,18 +79,38 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
+def marking(bags: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """The n-grams that mark a class: in three of its texts at least, and in more of them
+    than chance explains (by three standard deviations) if classes didn't matter.
+
+    So an n-gram of few texts counts if they are of one class, however small, and frequent
+    ones that are spread evenly over the classes are left out.
+    """
+    in_texts = lambda rows: np.bincount(np.concatenate([*rows, np.empty(0, np.int32)]), minlength=BUCKETS)
+    total, found = in_texts(bags), np.zeros(BUCKETS, bool)
+    for label in np.unique(labels):
+        own = np.flatnonzero(labels == label)
+        inside, share = in_texts([bags[i] for i in own]), len(own) / len(bags)
+        chance = total * share
+        found |= (inside >= 3) & (inside - chance >= 3 * np.sqrt(chance * (1 - share)))
+    return np.flatnonzero(found)
+
+
 def train(bags: list[np.ndarray], counts: list[np.ndarray], labels: np.ndarray, classes: list, sizes: tuple[int, ...],
-          shared_by: float = 0.01, epochs: int = 12, rate: float = 0.05, decay: float = 1e-3,
+          shared_by: float | None = 0.01, epochs: int = 12, rate: float = 0.05, decay: float = 1e-3,
           seed: int = 7) -> SubwordModel:
     """Fit a model to bags: the distinct buckets of each text and how often each occurs.
 
-    Only n-grams in at least ``shared_by`` of the texts (and in three) get embeddings;
-    rarer ones could only be learned by heart. Steps shrink with the gradients that a
-    parameter has seen.
+    Only n-grams in at least ``shared_by`` of the texts (and in three) get embeddings, or
+    with None those that mark a class; others could only be learned by heart. Steps shrink
+    with the gradients that a parameter has seen.
     """
     rng = np.random.default_rng(seed)
-    in_texts = np.bincount(np.concatenate([*bags, np.empty(0, np.int32)]), minlength=BUCKETS)
-    known = np.flatnonzero(in_texts >= max(3, shared_by * len(bags)))
+    if shared_by is None:
+        known = marking(bags, labels)
+    else:
+        in_texts = np.bincount(np.concatenate([*bags, np.empty(0, np.int32)]), minlength=BUCKETS)
+        known = np.flatnonzero(in_texts >= max(3, shared_by * len(bags)))
     place = np.full(BUCKETS, -1, np.int32)
     place[known] = np.arange(len(known))
     inputs, mean = [], np.zeros(len(known))

@@ -135,6 +135,22 @@ def test_models_hold_on_kept_rows(spark, marked, odd_texts):
         assert rows.where("score between 0 and 1").count() == len(odd_texts)
 
 
+def test_insults_of_a_rare_language_are_learned(spark):
+    """Made-up prose: a tenth is rude, and few of the rude texts are in the second language."""
+    pick = random.Random(3)
+    stems, insults = (["thor", "ning", "est", "wha"], ["züch", "keit", "pfe", "ung"]), ("grumblish", "schnarzo")
+    texts, rude = {}, {}
+    for i in range(1200):
+        code, rude[i] = int(i % 100 < 20), int(i % 10 == 0)
+        words = ["".join(pick.choices(stems[code], k=pick.randint(1, 3))) for _ in range(60)]
+        texts[i] = " ".join(words + [insults[code]] * (4 * rude[i]))
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, x) for i, x in rude.items() if i % 3], "doc_id bigint, label int")
+    scores = {r.doc_id: r.score for r in toxicity.score(docs, toxicity.fit(docs, labels)).collect()}
+    kept = [i for i in texts if i % 3 == 0 and i % 100 < 20]
+    assert all((scores[i] >= 0.5) == rude[i] for i in kept)
+
+
 def test_models_without_labels(spark, marked):
     docs, none = marked[0], spark.createDataFrame([], "doc_id bigint, label int")
     assert toxicity.score(docs, toxicity.fit(docs, none)).where("score between 0 and 1").count() == 480
