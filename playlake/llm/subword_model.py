@@ -97,20 +97,14 @@ def marking(bags: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
 
 
 def train(bags: list[np.ndarray], counts: list[np.ndarray], labels: np.ndarray, classes: list, sizes: tuple[int, ...],
-          shared_by: float | None = 0.01, epochs: int = 12, rate: float = 0.05, decay: float = 1e-3,
-          seed: int = 7) -> SubwordModel:
+          epochs: int = 12, rate: float = 0.05, decay: float = 1e-3, seed: int = 7) -> SubwordModel:
     """Fit a model to bags: the distinct buckets of each text and how often each occurs.
 
-    Only n-grams in at least ``shared_by`` of the texts (and in three) get embeddings, or
-    with None those that mark a class; others could only be learned by heart. Steps shrink
-    with the gradients that a parameter has seen.
+    Only n-grams that mark a class get embeddings; others could only be learned by heart.
+    Steps shrink with the gradients that a parameter has seen.
     """
     rng = np.random.default_rng(seed)
-    if shared_by is None:
-        known = marking(bags, labels)
-    else:
-        in_texts = np.bincount(np.concatenate([*bags, np.empty(0, np.int32)]), minlength=BUCKETS)
-        known = np.flatnonzero(in_texts >= max(3, shared_by * len(bags)))
+    known = marking(bags, labels)
     place = np.full(BUCKETS, -1, np.int32)
     place[known] = np.arange(len(known))
     inputs, mean = [], np.zeros(len(known))

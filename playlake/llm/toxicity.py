@@ -20,7 +20,7 @@ def fit(docs: DataFrame, labelled: DataFrame, per_class: int = PER_CLASS) -> Sub
     labels is missing, every text gets about the same score."""
     labelled = labelled.select("doc_id", F.col("label").cast("int").alias("label"))
     bags, counts, labels = bags_of(docs, labelled_sample(labelled, [0, 1], per_class), GRAM_BYTES)
-    return train(bags, counts, np.array(labels, int), [0, 1], GRAM_BYTES, shared_by=None)
+    return train(bags, counts, np.array(labels, int), [0, 1], GRAM_BYTES)
 
 
 def score(docs: DataFrame, model: SubwordModel) -> DataFrame:

@@ -135,6 +135,17 @@ def test_models_hold_on_kept_rows(spark, marked, odd_texts):
         assert rows.where("score between 0 and 1").count() == len(odd_texts)
 
 
+def test_a_rare_language_is_learned(spark):
+    """Made-up prose: two common languages, and one of few texts in letters of its own."""
+    pick = random.Random(4)
+    stems = {"aa": ["thor", "ning", "est", "wha"], "bb": ["züch", "keit", "pfe", "ung"], "cc": ["ажд", "ени", "щук", "ъял"]}
+    lang = {i: "cc" if i % 200 == 0 else "aa" if i % 2 else "bb" for i in range(1200)}
+    texts = {i: " ".join("".join(pick.choices(stems[x], k=pick.randint(1, 3))) for _ in range(40)) for i, x in lang.items()}
+    new = {2000 + i: " ".join("".join(pick.choices(stems["cc"], k=2)) for _ in range(30)) for i in range(20)}
+    found = language_id.identify(documents(spark, new), language_id.fit(documents(spark, texts, lang))).collect()
+    assert {(r.language, r.rejected) for r in found} == {("cc", False)}
+
+
 def test_insults_of_a_rare_language_are_learned(spark):
     """Made-up prose: a tenth is rude, and few of the rude texts are in the second language."""
     pick = random.Random(3)
