@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.subword_model import SubwordModel, bags_of, labelled_sample, softmax, train
+from playlake.llm.subword_model import BUCKETS, SubwordModel, bags_of, labelled_sample, softmax, train
 from playlake.llm.text_arrays import slices
 
 GRAM_BYTES = (2, 4)
@@ -36,12 +36,15 @@ def fit(docs: DataFrame, per_class: int = PER_CLASS, rejected_share: float = 0.0
     A fifth of them is kept from training and calibrates the scores. The rejection
     threshold is half the score below which only ``rejected_share`` of the rightly
     identified ones fall, so texts like the learned ones are not rejected.
+
+    If no row has a language, the model knows none and answers ``und``.
     """
     labelled = docs.select("doc_id", F.col("lang").alias("label")).where("label is not null")
     classes = sorted(r.label for r in labelled.select("label").distinct().limit(MAX_LANGUAGES + 1).collect())
-    if not 0 < len(classes) <= MAX_LANGUAGES:
-        raise ValueError(f"lang must hold 1 to {MAX_LANGUAGES} values; it holds {len(classes) or 'none'}"
-                         if len(classes) <= MAX_LANGUAGES else f"lang holds over {MAX_LANGUAGES} values")
+    if len(classes) > MAX_LANGUAGES:
+        raise ValueError(f"lang holds over {MAX_LANGUAGES} values")
+    if not classes:
+        return LanguageModel(SubwordModel([], GRAM_BYTES, np.zeros((0, BUCKETS), np.float32), np.zeros(0, np.float32)), 1.0, 0.0)
     bags, counts, labels = bags_of(docs, labelled_sample(labelled, classes, per_class), GRAM_BYTES)
     target = np.array([classes.index(x) for x in labels], int)
     held = np.arange(len(bags)) % 5 == 4
@@ -61,8 +64,13 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``language``, ``score`` and ``rejected`` of every row.
 
     ``score`` is the calibrated chance that the language is right. A text that is NULL or
-    has no letter is ``und`` with score 0 and rejected. Only the text counts.
+    has no letter is ``und`` with score 0 and rejected. Only the text counts. A model that
+    knows no language can't tell which texts are foreign: those with letters are ``und``
+    with score 0 too, but not rejected.
     """
+    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    if not model.subwords.classes:
+        return docs.select("doc_id", F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"), (~letters).alias("rejected"))
     names = np.array(model.subwords.classes, dtype=object)
 
     def rows(batches):
@@ -74,7 +82,6 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                      pa.array(chances.max(axis=1))], ["doc_id", "letters", "language", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     found = docs.select("doc_id", "text", letters.alias("letters")).mapInArrow(
         rows, f"doc_id {kind}, letters boolean, language string, score double")
     score = F.when(F.col("letters"), F.col("score")).otherwise(0.0)

@@ -167,8 +167,11 @@ def test_models_without_labels(spark, marked):
     assert toxicity.score(docs, toxicity.fit(docs, none)).where("score between 0 and 1").count() == 480
     stats = quality_classifier.document_statistics(docs)
     assert quality_classifier.score(stats, quality_classifier.fit(stats.join(none, "doc_id"))).where("score = 0.5").count() == 480
-    with pytest.raises(ValueError, match="lang"):
-        language_id.fit(docs.limit(0))
+    model = language_id.fit(docs.limit(0))
+    assert language_id.identify(docs.limit(0), model).count() == 0
+    found = language_id.identify(documents(spark, {1: "some words", 2: "12", 3: None}), model).collect()
+    assert {(r.doc_id, r.language, r.score, r.rejected) for r in found} == {
+        (1, "und", 0.0, False), (2, "und", 0.0, True), (3, "und", 0.0, True)}
 
 
 def test_pipeline_keeps_clean_documents(spark, marked, tmp_path):
