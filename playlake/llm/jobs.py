@@ -14,11 +14,14 @@ from pyspark.sql.window import Window
 from playlake.llm import (
     byte_bpe,
     chat_format,
+    conversation_trie,
     decontamination,
     language_id,
+    periodic_runs,
     quality_classifier,
     quality_rules,
     sharding,
+    shingle_join,
     simhash,
     substring_dedup,
     toxicity,
@@ -135,3 +138,33 @@ def training_conversations(conversations: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform("turns", line), ""), 256).alias("turns_sha256"),
         F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def similar_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents with nearly the same shingles that each one belongs to."""
+    return shingle_join.similar_documents(table(spark, folder, "documents"))
+
+
+def collapsed_runs(docs: DataFrame) -> DataFrame:
+    """How periodic each text is: its longest run, and digests of all runs and of what is
+    left when each is cut to its first period."""
+    found = periodic_runs.collapse_runs(docs)
+    longest = F.get(F.array_sort(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period")))), F.lit(0))
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    rows = found.select("doc_id", "runs", "text", longest.alias("longest")).withColumn("length", -F.col("longest.less"))
+    return rows.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "length", "longest.period",
+        F.floor(1000 * F.col("length") / F.col("longest.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def conversation_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The tree of shared beginnings, each node named by its smallest conversation and its
+    depth, with a digest of the conversations that end there."""
+    paths = cut_lineage(conversation_trie.conversation_paths(turns, conversations), "conversation-paths")
+    nodes = conversation_trie.prefix_trie(paths)
+    parents = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+    named = nodes.join(parents, "parent", "left").join(conversation_trie.end_digests(paths), "node", "left")
+    return named.select("conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves",
+                        "saved_tokens", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
