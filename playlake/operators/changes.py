@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -251,11 +252,12 @@ def insert_rows(db: dict[str, DataFrame], table: str, batch: DataFrame, now: Col
 
 
 def _last_id(db: dict[str, DataFrame], table: str, id_column: str) -> int:
-    """The last id given in a table: its stored counter, or a higher explicit id."""
-    highest = db[table].agg(F.max(id_column)).first()[0] or 0
-    if "id_counters" not in db:
-        return highest
-    return max(highest, db["id_counters"].where(F.col("table_name") == table).agg(F.max("last_id")).first()[0] or 0)
+    """The last id given in a table: its stored counter, or the highest id if none is stored."""
+    if "id_counters" in db:
+        stored = db["id_counters"].where(F.col("table_name") == table).agg(F.max("last_id")).first()[0]
+        if stored is not None:
+            return stored
+    return db[table].agg(F.max(id_column)).first()[0] or 0
 
 
 def _verdict_violations(batch: DataFrame, table: str, op: str, users: DataFrame, spec: TableSpec,
@@ -282,12 +284,60 @@ def _verdict_violations(batch: DataFrame, table: str, op: str, users: DataFrame,
     )
 
 
+#: Rounds in which single rows get their old image back before all changed rows do.
+SETTLING_ROUNDS = 8
+
+
+def _image(staged: DataFrame, columns: list[str]) -> DataFrame:
+    """The table as it stands: new values, and old ones where a row was reverted."""
+    return staged.select(*[F.when(F.col("_reverted"), F.col(f"_old_{c}")).otherwise(F.col(c)).alias(c) for c in columns])
+
+
+def _settled(staged: DataFrame, db: dict[str, DataFrame], spec: TableSpec, assigned: set[str]) -> DataFrame:
+    """Revert changed rows until references hold and keys are unique.
+
+    A reverted row gives up its new key, which others may refer to, and takes back its old
+    one, which another row may have taken. So both are tested again after every round. Long
+    chains of such rows end after ``SETTLING_ROUNDS`` with all changed rows reverted; the
+    old keys fit together."""
+    columns = [c for c in staged.columns if f"_old_{c}" in staged.columns]
+    edges = [fk for fk in edges_into(spec.name) if fk.parent_column in assigned and fk.child in db]
+    keys = [(rule, cols) for rule, cols in quality.keys_of(spec) if assigned & set(cols)]
+    if not edges and not keys:
+        return staged
+    used = {}
+    for fk in edges:
+        values = db[fk.child].select(F.col(fk.column).alias("_value")).where("_value IS NOT NULL")
+        used[fk.parent_column] = used[fk.parent_column].union(values) if fk.parent_column in used else values
+    # Only keys that the statement moves away can be missed.
+    used = {key: cut_lineage(values.join(staged.where("_hit").select(F.col(f"_old_{key}").alias("_value")), "_value", "left_semi").distinct(),
+                             "keys-in-use") for key, values in used.items()}
+    for _ in range(SETTLING_ROUNDS):
+        staged = cut_lineage(staged, "settling")
+        now = _image(staged, columns)
+        marked = staged.withColumn("_again", F.lit(False))
+        for key, values in used.items():
+            missed = values.join(now.select(F.col(key).alias("_value")), "_value", "left_anti").select(F.col("_value").alias("_missed"))
+            marked = marked.join(missed, F.col(f"_old_{key}") == F.col("_missed"), "left").withColumn(
+                "_again", F.col("_again") | F.col("_missed").isNotNull()).drop("_missed")
+        if keys:
+            repeated = quality.repeated_keys({spec.name: now}, {spec.name: [rule for rule, _ in keys]})
+            marked, clashes = quality.with_repeats(marked, spec, repeated, [rule for rule, _ in keys])
+            marked = marked.withColumn("_again", reduce(Column.__or__, [clash for _, clash in clashes], F.col("_again")))
+        marked = cut_lineage(marked.withColumn("_again", F.col("_again") & F.col("_hit") & ~F.col("_reverted")), "settling")
+        if marked.where("_again").isEmpty():
+            return staged
+        staged = marked.select(*[F.col("_reverted") | F.col("_again") if c == "_reverted" else F.col(c) for c in staged.columns]).toDF(*staged.columns)
+    return staged.withColumn("_reverted", F.col("_hit"))
+
+
 def update_rows(db: dict[str, DataFrame], table: str, where: Column, values: dict[str, Column], now: Column,
                 mode: str = STRICT, actor_id: int | None = None) -> StatementResult:
     """UPDATE table SET values WHERE where. Every SET expression sees the old row.
     Changed rows keep created_at and get updated_at = now; they are checked, and
     children left pointing at a changed key are reported as orphans. In quarantine
-    mode a changed row with a violation keeps its old image."""
+    mode a changed row with a violation keeps its old image, as does every row that must
+    for all references to hold and no key to clash."""
     spec = TABLES[table]
     old = db[table]
     sets = {c: values[c].cast(old.schema[c].dataType) for c in values}
@@ -325,7 +375,6 @@ def update_rows(db: dict[str, DataFrame], table: str, where: Column, values: dic
         ).withColumn("actor_id", F.lit(actor_id))
         owner = "user_id" if "user_id" in old.columns else None
         parts.append(_verdict_violations(old_rows, table, "update", db["users"], spec, owner_col=owner))
-    in_use = []
     vanished: dict[str, DataFrame] = {}
     for fk in edges_into(table):
         if fk.parent_column in values and fk.child in db:
@@ -337,8 +386,6 @@ def update_rows(db: dict[str, DataFrame], table: str, where: Column, values: dic
                     .join(new.select(F.col(key).alias("_gone")), "_gone", "left_anti").distinct(), "vanished-keys")
             gone = vanished[key].withColumnRenamed("_gone", fk.column)
             orphans = db[fk.child].join(gone, fk.column, "left_semi")
-            in_use.append(orphans.select(F.col(fk.column).cast("string").alias("_in_use"),
-                                         F.lit(fk.parent_column).alias("_by")).distinct())
             parts.append(orphans.select(F.lit(fk.child).alias("table_name"),
                                         F.lit(f"orphan:{fk.column}").alias("rule"),
                                         row_key(TABLES[fk.child]).alias("row_key")))
@@ -347,19 +394,13 @@ def update_rows(db: dict[str, DataFrame], table: str, where: Column, values: dic
         violations = violations.unionByName(p)
     violations = violations.distinct()
     if mode == QUARANTINE:
-        bad = (violations.where(F.col("table_name") == table)
-               .select(F.col("row_key").alias("_rk"), F.lit(True).alias("_bad")).distinct())
-        flagged = staged.withColumn("_rk", row_key(spec)).join(bad, "_rk", "left")
-        # A row whose old key still has children keeps it.
-        for keys, column in ((k, k.first()) for k in in_use):
-            if column is not None:
-                used = keys.select("_in_use", F.lit(True).alias("_used")).distinct()
-                flagged = flagged.join(used, F.col(f"_old_{column['_by']}").cast("string") == F.col("_in_use"), "left")
-                flagged = flagged.withColumn("_bad", F.coalesce("_bad", "_used")).drop("_in_use", "_used")
-        revert = F.col("_hit") & F.coalesce(F.col("_bad"), F.lit(False))
-        out = flagged.select(*[F.when(revert, F.col(f"_old_{c}")).otherwise(F.col(c)).alias(c) for c in old.columns])
-        aside = flagged.where(revert).select(*old.columns)
-        return StatementResult({table: out}, violations, {table: aside})
+        bad = violations.where((F.col("table_name") == table) & ~F.col("rule").startswith("orphan:"))
+        bad = bad.select(F.col("row_key").alias("_rk"), F.lit(True).alias("_bad")).distinct()
+        flagged = staged.withColumn("_rk", row_key(spec)).join(bad, "_rk", "left").drop("_rk")
+        flagged = flagged.withColumn("_reverted", F.col("_hit") & F.coalesce("_bad", F.lit(False))).drop("_bad")
+        flagged = _settled(flagged, db, spec, assigned)
+        out = _image(flagged, old.columns)
+        return StatementResult({table: out}, violations, {table: flagged.where("_reverted").select(*old.columns)})
     if mode != STRICT:
         raise ValueError(f"mode must be {STRICT!r} or {QUARANTINE!r}")
     if not violations.isEmpty():
@@ -404,6 +445,12 @@ class DeletePlan:
     detached: dict[str, DataFrame]
     blocked: DataFrame | None
 
+    def ties(self, table: str) -> list[tuple[str, DataFrame]]:
+        """The columns of a table whose rows go if they hold one of the keys beside them."""
+        own = [("id", self.removed_keys[table])] if table in self.removed_keys else []
+        return own or [(fk.column, self.removed_keys[fk.parent]) for fk in edges_from(table)
+                       if fk.on_delete == "cascade" and fk.parent in self.removed_keys]
+
 
 def plan_cascade_delete(db: dict[str, DataFrame], table: str, keys: DataFrame, now: Column,
                         materialize=None) -> DeletePlan:

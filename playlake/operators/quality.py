@@ -41,8 +41,13 @@ def _bound_failures(spec: TableSpec) -> list[tuple[str, Column]]:
     return out
 
 
+def _missing(spec: TableSpec, column: str) -> Column:
+    """The model takes empty text for NULL, also where a table is read with its text as stored."""
+    return F.col(column).isNull() | (F.col(column) == "") if column in spec.text_columns else F.col(column).isNull()
+
+
 def _not_null_failures(spec: TableSpec) -> list[tuple[str, Column]]:
-    return [(f"not_null:{c}", F.col(c).isNull()) for c in required_columns(spec)]
+    return [(f"not_null:{c}", _missing(spec, c)) for c in required_columns(spec)]
 
 
 def _value_failures(spec: TableSpec) -> list[tuple[str, Column]]:
@@ -120,18 +125,54 @@ def check_row_rules(db: dict[str, DataFrame], tables: Iterable[str] | None = Non
     return _union(parts, _spark(db))
 
 
-def _key_not_null(cols: Iterable[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond
+def keys_of(spec: TableSpec) -> list[tuple[str, list[str]]]:
+    """The rule and the columns of the primary key and of every unique key."""
+    return [("primary_key", list(spec.primary_key)), *((f"unique:{'+'.join(u)}", list(u)) for u in spec.unique)]
+
+
+def _unique_rules(spec: TableSpec) -> list[str]:
+    return [rule for rule, _ in keys_of(spec)[1:]]
+
+
+def _key_given(spec: TableSpec, cols: Iterable[str]) -> Column:
+    return ~reduce(Column.__or__, [_missing(spec, c) for c in cols])
+
+
+def _key_text(cols: Iterable[str]) -> Column:
+    return F.array(*[F.col(c).cast("string") for c in cols])
+
+
+def repeated_keys(db: dict[str, DataFrame], rules: dict[str, list[str]]) -> DataFrame:
+    """The values of some keys of each table that two or more rows hold, as ``(key, value)``.
+    Keys with a missing part are left out.
+
+    Like the orphan values, they are counted map-side and stored. Their size is then known,
+    so the rows that hold one are found without a shuffle while they are few, and by a join
+    that adaptive execution can split when one value is in very many rows."""
+    parts = []
+    for name, cols, key in ((t, cols, f"{t}.{rule}") for t in rules for rule, cols in keys_of(TABLES[t]) if rule in rules[t]):
+        given = db[name].where(_key_given(TABLES[name], cols))
+        repeated = given.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        parts.append(repeated.select(F.lit(key).alias("key"), _key_text(cols).alias("value")))
+    return cut_lineage(reduce(DataFrame.unionByName, parts), "repeated-keys")
+
+
+def with_repeats(df: DataFrame, spec: TableSpec, repeated: DataFrame, rules: Iterable[str]) -> tuple[DataFrame, list[tuple[str, Column]]]:
+    """Mark the repeated keys of each row, and the rules that read the marks."""
+    failures = []
+    for k, (rule, cols) in enumerate(keys_of(spec)):
+        if rule in rules:
+            value = repeated.where(F.col("key") == f"{spec.name}.{rule}").select(F.col("value").alias(f"_repeated_{k}"))
+            df = df.join(value, _key_text(cols) == F.col(f"_repeated_{k}"), "left")
+            failures.append((rule, F.col(f"_repeated_{k}").isNotNull()))
+    return df, failures
 
 
 def primary_key_violations(df: DataFrame, spec: TableSpec, existing: DataFrame | None = None) -> DataFrame:
     """Key values held by two or more rows (copies included); with ``existing``,
     also batch keys already stored. Keys with a NULL part are left to not-null."""
     pk = list(spec.primary_key)
-    keyed = df.select(*pk).where(_key_not_null(pk))
+    keyed = df.select(*pk).where(_key_given(spec, pk))
     dup = keyed.groupBy(*pk).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*pk)
     if existing is not None:
         stored = keyed.join(existing.select(*pk).distinct(), pk, "left_semi")
@@ -142,18 +183,16 @@ def primary_key_violations(df: DataFrame, spec: TableSpec, existing: DataFrame |
 
 def unique_violations(df: DataFrame, spec: TableSpec, existing: DataFrame | None = None) -> DataFrame:
     """Rows whose unique value another row shares, reported by their own primary key.
-    Text compares exactly; rows with a NULL part are skipped."""
-    parts = []
-    for cols in spec.unique:
-        cols = list(cols)
-        rule = "unique:" + "+".join(cols)
-        rows = df.where(_key_not_null(cols))
-        dup = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*cols)
-        hit = rows.join(dup, cols, "left_semi")
-        if existing is not None:
-            stored = existing.where(_key_not_null(cols)).select(*cols).distinct()
-            hit = hit.unionByName(rows.join(stored, cols, "left_semi"))
-        parts.append(hit.select(F.lit(spec.name).alias("table_name"), F.lit(rule).alias("rule"),
+    Text compares exactly; rows with a missing part are skipped."""
+    rules = _unique_rules(spec)
+    if not rules:
+        return _union([], df.sparkSession)
+    rows, failures = with_repeats(df, spec, repeated_keys({spec.name: df}, {spec.name: rules}), rules)
+    parts = [row_rule_violations(rows, spec, failures)]
+    for cols in spec.unique if existing is not None else ():
+        stored = existing.where(_key_given(spec, cols)).select(*cols).distinct()
+        hit = df.where(_key_given(spec, cols)).join(stored, list(cols), "left_semi")
+        parts.append(hit.select(F.lit(spec.name).alias("table_name"), F.lit("unique:" + "+".join(cols)).alias("rule"),
                                 row_key(spec).alias("row_key")))
     return _union(parts, df.sparkSession)
 
@@ -171,18 +210,14 @@ def check_primary_key(db: dict[str, DataFrame], tables: Iterable[str] | None = N
     return _primary_key_rows(db, tables, existing).distinct()
 
 
-def _unique_rows(db: dict[str, DataFrame], tables: Iterable[str] | None,
-                 existing: dict[str, DataFrame] | None) -> DataFrame:
-    parts = [
-        unique_violations(db[t], TABLES[t], (existing or {}).get(t))
-        for t in _tables(db, tables) if TABLES[t].unique
-    ]
-    return _union(parts, _spark(db))
-
-
-def check_unique(db: dict[str, DataFrame], tables: Iterable[str] | None = None,
-                 existing: dict[str, DataFrame] | None = None) -> DataFrame:
-    return _unique_rows(db, tables, existing).distinct()
+def check_unique(db: dict[str, DataFrame], tables: Iterable[str] | None = None) -> DataFrame:
+    rules = {t: _unique_rules(TABLES[t]) for t in _tables(db, tables) if TABLES[t].unique}
+    repeated = repeated_keys(db, rules) if rules else None
+    parts = []
+    for t in rules:
+        rows, failures = with_repeats(db[t], TABLES[t], repeated, rules[t])
+        parts.append(row_rule_violations(rows, TABLES[t], failures))
+    return _union(parts, _spark(db)).distinct()
 
 
 def orphan_values(db: dict[str, DataFrame], parents: dict[str, DataFrame], edges: list[ForeignKey]) -> DataFrame:
@@ -205,7 +240,7 @@ def _edge(fk: ForeignKey) -> str:
     return f"{fk.child}.{fk.column}"
 
 
-def _with_orphans(child: DataFrame, edges: list[ForeignKey], orphans: DataFrame) -> tuple[DataFrame, list[tuple[str, Column]]]:
+def with_orphans(child: DataFrame, edges: list[ForeignKey], orphans: DataFrame) -> tuple[DataFrame, list[tuple[str, Column]]]:
     """Mark the orphan references of each row, and the rules that read the marks."""
     failures = []
     for fk in edges:
@@ -227,7 +262,7 @@ def check_foreign_keys(db: dict[str, DataFrame], tables: Iterable[str] | None =
     orphans = orphan_values(db, {**db, **(parents or {})}, edges)
     parts = []
     for t in dict.fromkeys(fk.child for fk in edges):
-        rows, failures = _with_orphans(db[t], [fk for fk in edges if fk.child == t], orphans)
+        rows, failures = with_orphans(db[t], [fk for fk in edges if fk.child == t], orphans)
         parts.append(row_rule_violations(rows, TABLES[t], failures))
     return _union(parts, _spark(db)).distinct()
 
@@ -254,16 +289,19 @@ def validate_tables(db: dict[str, DataFrame], now: Column | None = None) -> Data
     """Every key, reference and value rule over the model tables, plus future plays
     for a statement time: one row per distinct (table_name, rule, row_key).
 
-    One scan of each table tests its row rules and its references together. The parts are
-    not deduplicated one by one: a single distinct over their union is the only shuffle of
-    the violations."""
+    One scan of each table tests its row rules, references and unique keys together. The
+    parts are not deduplicated one by one: a single distinct over their union is the only
+    shuffle of the violations."""
     tables = _tables(db, None)
     edges = [fk for t in tables for fk in edges_from(t)]
     orphans = orphan_values(db, db, edges) if edges else None
-    parts = [_primary_key_rows(db, None, None), _unique_rows(db, None, None)]
+    unique = {t: _unique_rules(TABLES[t]) for t in tables if TABLES[t].unique}
+    repeated = repeated_keys(db, unique) if unique else None
+    parts = [_primary_key_rows(db, None, None)]
     for t in tables:
-        rows, failures = _with_orphans(db[t], edges_from(t), orphans)
+        rows, failures = with_orphans(db[t], edges_from(t), orphans)
+        rows, clashes = with_repeats(rows, TABLES[t], repeated, unique.get(t, []))
         if now is not None and t == "play_events":
             failures.append(("future_play", F.col("played_at") > now))
-        parts.append(row_rule_violations(rows, TABLES[t], row_failures(TABLES[t]) + failures))
+        parts.append(row_rule_violations(rows, TABLES[t], row_failures(TABLES[t]) + failures + clashes))
     return _union(parts, _spark(db)).distinct()

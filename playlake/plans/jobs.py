@@ -38,6 +38,7 @@ REVIEW_PLACES = 5
 VERSION_TIMES = [dt.datetime(2024, 4, 1), dt.datetime(2024, 7, 1), dt.datetime(2024, 10, 1), dt.datetime(2025, 1, 1)]
 VERSIONS_KEPT = 2
 FILES_PER_BATCH = 1000
+RELATED_ARTISTS = 10
 
 
 def _db(spark: SparkSession, folder: str, *names: str, keep_empty: bool = False) -> dict[str, DataFrame]:
@@ -76,6 +77,13 @@ def year_in_review_job(spark: SparkSession, folder: str) -> DataFrame:
     return charts.year_in_review(db, REVIEW_YEAR, REVIEW_PLACES)
 
 
+def related_artists_job(spark: SparkSession, folder: str) -> DataFrame:
+    """For every artist, the others who share most of their audience."""
+    from playlake.operators.audience import related_artists
+
+    return related_artists(_db(spark, folder, "play_events", "tracks", "users", "roles"), RELATED_ARTISTS)
+
+
 def listener_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     from playlake.sources.store import SnapshotStore
 
@@ -222,6 +230,27 @@ def validate_tables_job(spark: SparkSession, folder: str) -> DataFrame:
     return _write_and_read(spark, violations, "violations")
 
 
+def load_clean_tables_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the delivered tables as a database without a fault, all in one version, and the
+    other rows in quarantine tables with the rules they broke. Reports the rows of each."""
+    from playlake.operators.cleaning import split_tables
+    from playlake.sources.layout import cluster_plays
+    from playlake.sources.store import VersionedStore
+
+    store = VersionedStore.fresh(spark, "clean-tables", {"play_events": cluster_plays})
+    written: dict[str, list[str]] = {}
+
+    def keep(name: str, rows: DataFrame) -> DataFrame:
+        written[name] = store.write(name, rows)
+        return spark.read.parquet(*written[name])
+
+    found = split_tables(_db(spark, folder, keep_empty=True), _now(), keep)
+    for name, rows in found.set_aside.items():
+        written[f"set_aside_{name}"] = store.write(f"set_aside_{name}", rows)
+    store.commit(written)
+    return found.report
+
+
 # ---------------------------------------------------------------- role verdicts
 
 
@@ -365,7 +394,7 @@ class StatementOutput:
 def append_playlist_entries_job(spark: SparkSession, folder: str, mode: str = "strict") -> DataFrame:
     from playlake.operators import changes
 
-    db = _db(spark, folder, "playlist_tracks", "playlists", "tracks")
+    db = _db(spark, folder, "playlist_tracks", "playlists", "tracks", keep_empty=True)
     result = changes.append_playlist_entries(db, _now(), mode)
     return _publish_statement(spark, "append-entries", result).read("playlist_tracks")
 
@@ -404,6 +433,15 @@ def _soft_deleted(df: DataFrame) -> DataFrame:
     return df.where(F.col("deleted_at").isNotNull()).select("id")
 
 
+def publish_delete(store, plan) -> int:
+    """Publish what a delete leaves, all tables in one version. Of a table that the store
+    keeps in several folders, only those that lose rows are written."""
+    published = store.paths()
+    return store.commit({
+        t: store.write_without(t, plan.ties(t)) if t in published and t in store.layouts and t not in plan.detached
+        else store.write(t, rows) for t, rows in plan.kept.items()})
+
+
 def _delete_report(spark: SparkSession, db: dict[str, DataFrame], plan, tables: list[str], label: str,
                    with_detached: bool = True) -> DataFrame:
     """Publish the kept tables together and report per table the rows removed
@@ -412,14 +450,13 @@ def _delete_report(spark: SparkSession, db: dict[str, DataFrame], plan, tables:
     from playlake.sources.store import VersionedStore
 
     store = VersionedStore.fresh(spark, label)
-    changed = {t: plan.kept[t] for t in tables if t in plan.kept}
-    store.publish(changed)
+    publish_delete(store, plan)
     parts = []
     for t in tables:
         before = db[t].select(F.lit(t).alias("table_name"), F.lit(1).alias("_before"), F.lit(0).alias("_after"),
                               F.lit(0).alias("_detached"))
         parts.append(before)
-        if t in changed:
+        if t in plan.kept:
             parts.append(store.read(t).select(F.lit(t).alias("table_name"), F.lit(0).alias("_before"),
                                               F.lit(1).alias("_after"), F.lit(0).alias("_detached")))
         else:
@@ -462,7 +499,7 @@ CASCADE_TABLES = ["users", "albums", "tracks", "playlists", "playlist_tracks", "
 def cascade_delete_users_job(spark: SparkSession, folder: str) -> DataFrame:
     from playlake.operators import changes
 
-    db = _db(spark, folder, *CASCADE_TABLES)
+    db = _db(spark, folder, *CASCADE_TABLES, keep_empty=True)
     keys = _soft_deleted(db["users"])
     plan = changes.plan_cascade_delete(db, "users", keys, _now(), _materializer(spark, "cascade-keys"))
     return _delete_report(spark, db, plan, CASCADE_TABLES, "cascade-users")
@@ -483,7 +520,7 @@ def delete_tracks_where_job(spark: SparkSession, folder: str) -> DataFrame:
     from playlake.operators import changes
 
     tables = ["tracks", "playlist_tracks", "play_events", "likes"]
-    db = _db(spark, folder, *tables)
+    db = _db(spark, folder, *tables, keep_empty=True)
     keys = changes.delete_where(db, "tracks", F.col("duration_seconds") < F.lit(DELETE_DURATION_BELOW))
     plan = changes.plan_cascade_delete(db, "tracks", keys, _now(), _materializer(spark, "delete-track-keys"))
     return _delete_report(spark, db, plan, tables, "delete-tracks", with_detached=False)
@@ -638,7 +675,7 @@ def insert_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     violations found."""
     from playlake.operators import changes
 
-    db = _db(spark, folder, "playlist_tracks", "playlists", "tracks")
+    db = _db(spark, folder, "playlist_tracks", "playlists", "tracks", keep_empty=True)
     stored = db["playlist_tracks"].where(F.col("position").isNotNull())
     batch = db["playlist_tracks"].where(F.col("position").isNull())
     result = changes.insert_rows({**db, "playlist_tracks": stored}, "playlist_tracks", batch, _now(),
@@ -701,7 +738,7 @@ def update_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     violations, and whether the new version was published."""
     from playlake.operators import changes
 
-    db = _db(spark, folder, "tracks", "users", "albums", "genres", "playlist_tracks", "play_events", "likes")
+    db = _db(spark, folder, "tracks", "users", "albums", "genres", "playlist_tracks", "play_events", "likes", keep_empty=True)
     where = F.col("explicit_flag").isNull() | ~F.col("explicit_flag").isin(0, 1)
     result = changes.update_rows(db, "tracks", where, {"explicit_flag": F.lit(0)}, _now())
     store = _publish_statement(spark, "update-rows", result)
@@ -716,18 +753,20 @@ def update_rows_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_table_versions_job(spark: SparkSession, folder: str) -> DataFrame:
     """Version 1 is the tables as given; version 2 is the purge of the users flagged
-    with deleted_at, published as one manifest across all eight tables. One row per
-    table and version with its row count, read through the manifest."""
+    with deleted_at, published as one manifest across all eight tables. Plays are stored
+    by date, and both versions share the dates that lose none. One row per table and
+    version with its row count, read through the manifest."""
     from playlake.operators import changes
+    from playlake.sources.layout import cluster_plays
     from playlake.sources.store import VersionedStore
 
-    db = _db(spark, folder, *CASCADE_TABLES)
-    store = VersionedStore.fresh(spark, "table-versions")
+    db = _db(spark, folder, *CASCADE_TABLES, keep_empty=True)
+    store = VersionedStore.fresh(spark, "table-versions", {"play_events": cluster_plays})
     first = store.publish(db)
     current = {t: store.read(t, first) for t in CASCADE_TABLES}
     plan = changes.plan_cascade_delete(current, "users", _soft_deleted(current["users"]), _now(),
                                        _materializer(spark, "version-keys"))
-    second = store.publish({t: plan.kept[t] for t in CASCADE_TABLES})
+    second = publish_delete(store, plan)
     parts = [
         store.read(t, v).select(F.lit(t).alias("table_name"), F.lit(v).cast("int").alias("version"),
                                 F.count(F.lit(1)).alias("rows"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from playlake.functions.time import as_timestamp
 from playlake.operators import changes, stats
 from playlake.plans import jobs
+from playlake.sources.layout import cluster_plays
 from playlake.sources.store import VersionedStore
 
 from .helpers import empty, genres, play, roles, table, track, user
@@ -46,6 +47,65 @@ def test_renumbering_in_quarantine_mode_leaves_no_orphan(spark):
     assert sorted(r.id for r in result.tables["genres"].collect()) == [1, 12]
 
 
+def test_shifted_keys_in_use_keep_their_children(spark):
+    names = table(spark, "genres", [{"id": i, "name": f"Genre {i}"} for i in (1, 2, 3, 7, 8)])
+    db = {"genres": names, "tracks": table(spark, "tracks", [track(1, 2, genre=2), track(2, 2, genre=3)])}
+    result = changes.update_rows(db, "genres", F.col("id") >= 2, {"id": F.col("id") + 1}, now(), "quarantine")
+    # Genre 2 stays for its track, so 3 can't count on it and stays too; 7 and 8 may move.
+    assert {r.name: r.id for r in result.tables["genres"].collect()} == {"Genre 1": 1, "Genre 2": 2, "Genre 3": 3, "Genre 7": 8, "Genre 8": 9}
+    assert result.set_aside["genres"].count() == 2
+
+
+def test_long_chains_of_shifted_keys_end_with_the_old_ones(spark):
+    names = table(spark, "genres", [{"id": i, "name": f"Genre {i}"} for i in range(1, 15)])
+    db = {"genres": names, "tracks": table(spark, "tracks", [track(i, 2, genre=i) for i in range(1, 15)])}
+    result = changes.update_rows(db, "genres", F.lit(True), {"id": F.col("id") + 1}, now(), "quarantine")
+    assert sorted(r.id for r in result.tables["genres"].collect()) == list(range(1, 15))
+
+
+def test_a_taken_key_is_not_given_back_twice(spark):
+    names = table(spark, "genres", [{"id": i, "name": f"Genre {i}"} for i in (1, 2, 3)])
+    moved = F.when(F.col("id") == 1, 2).otherwise(3)
+    result = changes.update_rows({"genres": names}, "genres", F.col("id") < 3, {"id": moved}, now(), "quarantine")
+    assert sorted(r.id for r in result.tables["genres"].collect()) == [1, 2, 3]
+
+
+def test_explicit_ids_leave_the_counter_alone(spark):
+    db = {"genres": genres(spark), "id_counters": spark.createDataFrame([("genres", 2)], "table_name string, last_id bigint")}
+    batch = spark.createDataFrame([(999, "Jazz", 1), (None, "Folk", 2)], "id bigint, name string, seq bigint")
+    db |= changes.insert_rows(db, "genres", batch, now()).tables
+    assert {r.name: r.id for r in db["genres"].collect()} == {"Pop": 1, "Rock": 2, "Jazz": 999, "Folk": 3}
+    again = changes.insert_rows(db, "genres", batch.where("id is null").withColumn("name", F.lit("Soul")), now())
+    assert again.tables["genres"].where("name = 'Soul'").first().id == 4
+
+
+def test_required_text_may_not_be_empty(spark):
+    db = {"genres": genres(spark)}
+    batch = spark.createDataFrame([("", 1), ("Folk", 2), ("", 3)], "name string, seq bigint")
+    result = changes.insert_rows(db, "genres", batch, now(), mode="quarantine")
+    assert {r.name for r in result.tables["genres"].collect()} == {"Pop", "Rock", "Folk"}
+    assert {r.rule for r in result.violations.collect()} == {"not_null:name"}
+
+
+def test_a_delete_writes_only_the_dates_that_lose_plays(spark):
+    day = lambda d: dt.datetime(2024, 3, d, 12)
+    db = {"users": table(spark, "users", [user(1, 1), user(2, 2), user(3, 1)]), "tracks": table(spark, "tracks", [track(5, 2) | {"title": ""}]),
+          "play_events": table(spark, "play_events", [play(1, 1, 5, day(1)), play(2, 3, 5, day(2)), play(3, 1, 5, day(2)), play(4, 1, 5, None), play(5, 3, 5, day(4))])}
+    store = VersionedStore.fresh(spark, "dated-plays", {"play_events": cluster_plays})
+    first = store.publish(db)
+    current = {t: store.read(t) for t in db}
+    plan = changes.plan_cascade_delete(current, "users", current["users"].where("id = 3").select("id"), now())
+    second = jobs.publish_delete(store, plan)
+    before, after = (set(store.paths(v)["play_events"]) for v in (first, second))
+    assert len(before & after) == 2 and len(after - before) == 1
+    assert sorted(r.seq for r in store.read("play_events").collect()) == [1, 3, 4]
+    assert store.read("play_events", first).count() == 5 and store.read("play_events").columns == db["play_events"].columns
+    assert VersionedStore(spark, store.root).paths() == store.paths()
+    gone = changes.plan_cascade_delete({t: store.read(t) for t in db}, "users", current["users"].select("id"), now())
+    jobs.publish_delete(store, gone)
+    assert store.read("play_events").count() == 0
+
+
 def test_requests_may_span_all_years(spark):
     db = {"users": table(spark, "users", [user(1, 1)]), "roles": roles(spark), "tracks": table(spark, "tracks", [track(5, 2)]),
           "play_events": table(spark, "play_events", [play(1, 1, 5, dt.datetime(2024, 3, 1))])}
