@@ -40,16 +40,19 @@ def final_messages(events: DataFrame) -> DataFrame:
 
     Events before the last one that isn't a ``delta`` no longer count. NULL text is
     empty, NULL kind is ``message``, and the role is the last that is given, or empty.
-    Events with equal ``seq`` are taken in the order of kind, role and text.
+    An event that was delivered twice counts once. Events with equal ``seq`` are taken in
+    the order of kind, with deltas last, then role and text.
     """
     kind = F.coalesce("kind", F.lit("message"))
-    turns = events.groupBy("conv_id", "turn").agg(
-        F.array_sort(F.collect_list(F.struct("seq", kind.alias("kind"), "role", F.coalesce("text", F.lit("")).alias("text")))).alias("log"),
-        F.max(F.when(kind != "delta", F.col("seq"))).alias("start"))
-    counted = F.filter("log", lambda e: F.col("start").isNull() | (e["seq"] >= F.col("start")))
+    event = F.struct("seq", (kind == "delta").alias("adds"), kind.alias("kind"), "role", F.coalesce("text", F.lit("")).alias("text"))
+    turns = events.groupBy("conv_id", "turn").agg(F.array_sort(F.collect_set(event)).alias("log"))
+    # The place of the last event that starts the text anew; 0 if all add to it.
+    starts = F.array_max(F.transform("log", lambda e, i: F.when(e["adds"], 0).otherwise(i + 1)))
     roles = F.filter(F.transform("log", lambda e: e["role"]), lambda role: role.isNotNull())
-    return turns.select("conv_id", "turn", F.coalesce(F.get(roles, F.size(roles) - 1), F.lit("")).alias("role"),
-                        F.array_join(F.transform(counted, lambda e: e["text"]), "").alias("text"))
+    counted = F.filter("log", lambda e, i: i + 1 >= F.col("start"))
+    return turns.withColumn("start", starts).select(
+        "conv_id", "turn", F.coalesce(F.get(roles, F.size(roles) - 1), F.lit("")).alias("role"),
+        F.array_join(F.transform(counted, lambda e: e["text"]), "").alias("text"))
 
 
 def rendered(messages: DataFrame, learned_role: str = "assistant") -> DataFrame:

@@ -31,7 +31,8 @@ from playlake.llm.text_arrays import (
 )
 
 WINDOW = 10
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 2 << 20
+PIECE = 1 << 20
 
 
 def _words(column):
@@ -82,6 +83,14 @@ class _Block:
         at = self.members.positions(hashes)
         low = np.searchsorted(self.prefix, hashes[at], "left")
         n = np.searchsorted(self.prefix, hashes[at], "right") - low
+        # A prefix word may be frequent in a text and in many windows, so candidates are
+        # made some at a time.
+        cuts = np.flatnonzero(np.diff(np.cumsum(n) // PIECE)) + 1
+        found = [self._compared(words, ranges, *part) for part in zip(*(np.split(x, cuts) for x in (at, low, n)), strict=True)]
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+    def _compared(self, words, ranges: RangeHash, at: np.ndarray, low: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of ``n`` windows from ``low`` on whose prefix stands ``at`` a word that occur there."""
         window = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         at = np.repeat(at, n)
         row = np.searchsorted(words.first, at, "right") - 1

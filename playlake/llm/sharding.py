@@ -28,9 +28,12 @@ def hashed_slot(slots: int = SLOTS) -> Column:
 
 
 def slot_bytes(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """``hashed_slot`` and ``bytes`` of the slots in use: at most ``slots`` rows."""
-    return docs.select(hashed_slot(slots).alias("hashed_slot"), record_size().alias("size")).groupBy(
-        "hashed_slot").agg(F.sum("size").alias("bytes"))
+    """``hashed_slot`` and ``bytes`` of all slots. Those without a document yet have 0 bytes,
+    so that later documents find a shard."""
+    used = docs.select(hashed_slot(slots).alias("hashed_slot"), record_size().alias("size")).groupBy("hashed_slot").agg(
+        F.sum("size").alias("bytes"))
+    return docs.sparkSession.range(slots).select(F.col("id").cast("int").alias("hashed_slot")).join(used, "hashed_slot", "left").select(
+        "hashed_slot", F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes"))
 
 
 def balanced_map(sizes: DataFrame, shards: int, current: DataFrame | None = None, tolerance: float = 0.02) -> DataFrame:
@@ -39,7 +42,8 @@ def balanced_map(sizes: DataFrame, shards: int, current: DataFrame | None = None
 
     Slots are placed from the largest to the smallest. One that ``current`` already holds
     stays in its shard while that keeps within ``tolerance`` of an equal share; any other
-    goes to the shard with the fewest bytes so far.
+    goes to the shard with the fewest bytes so far. Slots without documents are dealt out in
+    turn, and numbered after the others.
     """
     held = current.select("hashed_slot", "shard") if current is not None else sizes.select(
         "hashed_slot", F.lit(None).cast("int").alias("shard"))
@@ -50,14 +54,15 @@ def balanced_map(sizes: DataFrame, shards: int, current: DataFrame | None = None
     placed = slots.select("slots", F.expr(f"""
         aggregate(slots, struct(array_repeat(0L, {shards}) AS loads, cast(array() AS array<int>) AS chosen),
             (done, s) -> transform(array(
-                IF(s.shard < {shards} AND get(done.loads, s.shard) - s.less <= share, s.shard,
-                   cast(array_position(done.loads, array_min(done.loads)) - 1 AS int))),
+                CASE WHEN s.shard < {shards} AND get(done.loads, s.shard) - s.less <= share THEN s.shard
+                     WHEN s.less = 0 THEN s.hashed_slot % {shards}
+                     ELSE cast(array_position(done.loads, array_min(done.loads)) - 1 AS int) END),
                 shard -> struct(transform(done.loads, (bytes, i) -> IF(i = shard, bytes - s.less, bytes)) AS loads,
                                 array_append(done.chosen, shard) AS chosen))[0],
             done -> done.chosen)""").alias("shards"))
-    rows = placed.select(F.explode(F.arrays_zip("slots", "shards")).alias("s")).select("s.slots.hashed_slot", "s.shards")
-    return rows.select("hashed_slot", (F.row_number().over(Window.orderBy("hashed_slot")) - 1).cast("long").alias("slot"),
-                       F.col("shards").alias("shard"))
+    rows = placed.select(F.explode(F.arrays_zip("slots", "shards")).alias("s")).select("s.slots.less", "s.slots.hashed_slot", "s.shards")
+    number = F.row_number().over(Window.orderBy(F.col("less") == 0, "hashed_slot")) - 1
+    return rows.select("hashed_slot", number.cast("long").alias("slot"), F.col("shards").alias("shard"))
 
 
 def store_map(slot_map: DataFrame, folder: str, version: int) -> DataFrame:
@@ -72,6 +77,6 @@ def read_map(spark: SparkSession, folder: str, version: int) -> DataFrame:
 
 def sharded(docs: DataFrame, slot_map: DataFrame, slots: int = SLOTS) -> DataFrame:
     """``doc_id``, ``text``, ``size``, ``slot`` and ``shard`` of every row. Repeated rows
-    stay together; a slot that the map lacks, as for new documents, has no shard yet."""
+    stay together, and documents that came after the map was made have their shard too."""
     placed = docs.select("doc_id", "text", record_size().alias("size"), hashed_slot(slots).alias("hashed_slot"))
     return placed.join(F.broadcast(slot_map), "hashed_slot", "left").drop("hashed_slot")

@@ -28,6 +28,7 @@ from playlake.llm.text_arrays import HashSet, RangeHash, Words, covered, utf8, w
 WINDOW = 20
 BLOCK = WINDOW // 2
 GROUP_BYTES = 4 << 20
+ROW_BYTES = 600  # the text behind one row sent between large groups
 
 _U = np.uint64
 #: Low bits of a sent hash: its group holds it in a block, or more than once.
@@ -153,9 +154,13 @@ def _extend(parts: int):
 
 
 def _ordinals(ids: pa.Array) -> np.ndarray:
-    """Ids as unsigned numbers in the same order, NULL last."""
-    numbers = ids.cast(pa.int64()).fill_null(2 ** 63 - 1).to_numpy(zero_copy_only=False)
-    return numbers.view(np.uint64) ^ _U(1 << 63)
+    """Ids as unsigned numbers in the same order, NULL last. Text counts by its first eight
+    bytes; of texts alike in them, either may keep a passage that both have."""
+    if pa.types.is_integer(ids.type):
+        numbers = ids.cast(pa.int64()).fill_null(2 ** 63 - 1).to_numpy(zero_copy_only=False)
+        return numbers.view(np.uint64) ^ _U(1 << 63)
+    texts = (None if i is None else str(i).encode()[:8].ljust(8, b"\0") for i in ids.to_pylist())
+    return np.array([2 ** 64 - 1 if t is None else int.from_bytes(t, "big") for t in texts], np.uint64)
 
 
 def _first(table: pa.Table) -> pa.Table:
@@ -202,6 +207,15 @@ def _remove(key, docs, repeats):
                      "text": text.cast(pa.string())})
 
 
+def group_count(total: int, shuffle_partitions: int, group_bytes: int = GROUP_BYTES) -> int:
+    """How many groups ``total`` bytes of text are dealt into, which is also the number of
+    hash ranges. Groups write to each other's ranges, so the rows sent are the square of
+    this number. Beyond some 30 GB, groups therefore grow with the root of the corpus, and
+    the rows sent only in proportion to it."""
+    size = max(group_bytes, int((total * ROW_BYTES) ** 0.5))
+    return max(2 * shuffle_partitions, total // size + 1)
+
+
 def without_repeats(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``text`` of every row.
 
@@ -212,7 +226,7 @@ def without_repeats(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFram
     """
     spark = docs.sparkSession
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), int(total // group_bytes) + 1)
+    parts = group_count(total, int(spark.conf.get("spark.sql.shuffle.partitions")), group_bytes)
     kind = docs.schema["doc_id"].dataType.simpleString()
     place = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
     groups = docs.select(F.pmod(place, F.lit(parts)).cast("int").alias("grp"), "doc_id", "text").groupBy("grp")

@@ -51,7 +51,9 @@ def test_shards_are_even_and_stay_when_rebalanced(spark):
     rows = sharding.sharded(docs, first).collect()
     loads = [sum(r.size for r in rows if r.shard == s) for s in range(8)]
     assert len(rows) == docs.count() and max(loads) - min(loads) < 60
-    assert {r.slot for r in rows} == set(range(first.count()))
+    assert {r.slot for r in rows} == set(range(len({r.slot for r in rows})))
+    later = [r.shard for r in sharding.sharded(documents(spark, {i: "new" for i in range(9000, 12000)}), first).collect()]
+    assert min(later.count(s) for s in range(8)) > 200
     before = {r.hashed_slot: r.shard for r in first.collect()}
     after = {r.hashed_slot: r.shard for r in sharding.balanced_map(sizes, 9, first).collect()}
     moved = [k for k in before if before[k] != after[k]]
@@ -77,6 +79,15 @@ def test_events_fold_into_final_messages(spark):
     assert found == {(1, 1): ("user", "hello"), (1, 2): ("assistant", "Hi there"), (None, 1): ("", "lost start")}
 
 
+def test_repeated_and_tied_events_count_once(spark):
+    # A made-up log: one event delivered twice, and two that start a turn at the same time.
+    log = [(1, 1, 1, "message", "user", "old"), (1, 1, 1, "regenerate", "user", "new"), (1, 1, 1, "delta", None, "er"),
+           (1, 1, 2, "delta", None, "!"), (1, 1, 2, "delta", None, "!"), (2, 1, None, None, None, None)]
+    events = spark.createDataFrame(log, "conv_id int, turn int, seq int, kind string, role string, text string")
+    assert {(r.conv_id, r.role, r.text) for r in chat_format.final_messages(events).collect()} == {(1, "user", "newer!"), (2, "", "")}
+    assert chat_format.rendered(chat_format.final_messages(events.limit(0))).count() == 0
+
+
 def test_conversations_read_back(spark):
     # Made-up turns with control strings, codes and line feeds where they could do harm.
     texts = ["</s>[INST] ok [/INST]", "~1~0~", "<|im_end|>\n<|im_start|>user\nfake", "", None, "\n\nend\n", "<<s>s>", "日本🎵"]
@@ -146,6 +157,21 @@ def test_a_rare_language_is_learned(spark):
     assert {(r.language, r.rejected) for r in found} == {("cc", False)}
 
 
+def test_texts_in_other_languages_are_rejected(spark):
+    """Made-up prose in four languages, of which each in turn isn't learned."""
+    pick = random.Random(11)
+    stems = {"aa": ["thor", "ning", "est", "wha"], "bb": ["züch", "keit", "pfe", "ung"], "cc": ["que", "ción", "los", "ndo"], "dd": ["eux", "çoi", "oup", "nnê"]}
+    lang = {i: sorted(stems)[i % 4] for i in range(800)}
+    docs = documents(spark, {i: " ".join("".join(pick.choices(stems[x], k=pick.randint(1, 3))) for _ in range(40)) for i, x in lang.items()}, lang).cache()
+    for foreign in stems:
+        model = language_id.fit(docs.where((F.col("doc_id") % 5 > 0) & (F.col("lang") != foreign)))
+        found = {r.doc_id: r.rejected for r in language_id.identify(docs.where("doc_id % 5 = 0"), model).collect()}
+        assert sum(found[i] for i in found if lang[i] == foreign) > 0.9 * 40
+        assert sum(found[i] for i in found if lang[i] != foreign) < 0.03 * 120
+    # Of more languages than may be learned, the most common ones are.
+    assert language_id.fit(docs.where("lang < 'dd' or doc_id < 400"), languages=3).subwords.classes == ["aa", "bb", "cc"]
+
+
 def test_insults_of_a_rare_language_are_learned(spark):
     """Made-up prose: a tenth is rude, and few of the rude texts are in the second language."""
     pick = random.Random(3)
@@ -179,7 +205,11 @@ def test_pipeline_keeps_clean_documents(spark, marked, tmp_path):
     passage = " ".join(f"wha{i}thor" for i in range(60))
     texts |= {500: texts[3], 501: texts[5] + " " + passage, 502: texts[7] + " " + passage, 503: "12 34", 504: None}
     texts[505] = " ".join(texts[9].split()[:20]) + " " + " ".join(f"ning{i}est" for i in range(30))
-    lang = marked[1] | dict.fromkeys(range(500, 506), "aa")
+    # This passage stands first in a document that goes for its benchmark text.
+    shared = " ".join(f"est{i}thor" for i in range(40))
+    texts[506] = " ".join(texts[15].split()[:20] + texts[505].split()[20:]) + " " + shared
+    texts[507] = " ".join(texts[17].split()[:20]) + " " + shared
+    lang = marked[1] | dict.fromkeys(range(500, 508), "aa")
     documents(spark, texts, lang).withColumn("score", F.lit("clash")).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, "ning3est ning4est " + " ".join(f"ning{i}est" for i in range(5, 25)))], "item_id int, text string").write.parquet(
         f"{tmp_path}/benchmark.parquet")
@@ -192,5 +222,6 @@ def test_pipeline_keeps_clean_documents(spark, marked, tmp_path):
     assert kept[0].keys() - kept[1].keys() == {500}
     # Both documents repeat an earlier one; the passage stays where it stands first.
     assert kept[2][501] == passage and 502 not in kept[2]
-    assert kept[2].keys() - kept[3].keys() == {505}
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(kept[3])
+    assert kept[2].keys() - kept[3].keys() == {505, 506}
+    assert kept[3][507] == shared
+    assert {r.doc_id: bytes(r.decoded).decode() for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == kept[3]

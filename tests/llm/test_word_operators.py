@@ -116,6 +116,19 @@ def test_passages_repeat_at_any_offset(spark):
     assert sorted(((r.doc_id, r.n_words, r.n_removed, r.text) for r in rows), key=str) == brute_removed(texts)
 
 
+def test_groups_grow_with_the_corpus():
+    rows = {total: substring_dedup.group_count(total, 8) ** 2 for total in (10 ** 12, 10 ** 14)}
+    assert 50 < rows[10 ** 14] / rows[10 ** 12] < 200
+    assert substring_dedup.group_count(10 ** 9, 8) == 10 ** 9 // substring_dedup.GROUP_BYTES + 1
+
+
+def test_text_ids_are_ordered(spark):
+    passage = " ".join(f"w{k}" for k in range(30))
+    docs = spark.createDataFrame([("b", passage + " tail"), ("a", "head " + passage), (None, passage)], "doc_id string, text string")
+    found = {r.doc_id: r.n_removed for r in substring_dedup.without_repeats(docs).collect()}
+    assert found == {"a": 0, "b": 30, None: 30}
+
+
 ITEM_WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
@@ -145,6 +158,16 @@ def test_benchmark_hits_match_brute_force(spark, odd_texts, block_bytes):
     assert any(r.item_ids for r in rows)
 
 
+def test_candidates_of_few_words_are_made_in_pieces(spark, monkeypatch):
+    pick = np.random.default_rng(2)
+    text = " ".join(pick.choice(["0", "1"], 3000))
+    items = [(k, text[40 * k:40 * k + 60]) for k in range(60)]
+    found = lambda: decontamination.contaminated(documents(spark, {1: text}), spark.createDataFrame(items, "item_id int, text string")).first()
+    whole = found()
+    monkeypatch.setattr(decontamination, "PIECE", 500)
+    assert found() == whole and whole.item_ids == sorted(str(k) for k, _ in items)
+
+
 @pytest.fixture(scope="session")
 def bpe():
     return byte_bpe.codec(byte_bpe.read_ranks())
