@@ -25,29 +25,42 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return _kept(docs, found.where("not rejected"))
 
 
+def _leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The ids of documents that hold a passage of the benchmark. They are dropped late, so
+    the stages before don't let text stay in them alone."""
+    found = decontamination.contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.where("size(spans) > 0").select("doc_id").distinct()
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-equal ones."""
-    found = simhash.near_duplicates(docs)
-    return _kept(docs, found.where("doc_id = component_id")).dropDuplicates(["doc_id"])
+    """Keep one document of each group of near-equal ones: that with the smallest id, or the
+    smallest among those without a passage of the benchmark if there are any."""
+    leaked = _leaked(spark, docs, folder).withColumn("leaked", F.lit(True))
+    best = F.min(F.struct(F.coalesce("leaked", F.lit(False)), "doc_id"))["doc_id"]
+    found = simhash.near_duplicates(docs).join(leaked, "doc_id", "left").groupBy("component_id").agg(best.alias("doc_id"))
+    return _kept(docs, found).dropDuplicates(["doc_id"])
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that stand earlier in the corpus, and drop documents left empty."""
-    found = substring_dedup.without_repeats(docs).where("n_removed < n_words").select(
+    """Cut passages that stand earlier in the corpus, and drop documents left empty.
+    Documents with a passage of the benchmark neither lose text nor take any from others."""
+    leaked = cut_lineage(_leaked(spark, docs, folder), "leaked-documents")
+    found = substring_dedup.without_repeats(docs.join(leaked, "doc_id", "left_anti")).where("n_removed < n_words").select(
         "doc_id", F.col("text").alias("_kept_text")).dropDuplicates(["doc_id"])
     text = {"text": F.col("_kept_text"), "n_chars": F.length("_kept_text").cast("long")}
-    return docs.drop("text").join(found, "doc_id").select([text[c].alias(c) if c in text else F.col(c) for c in docs.columns])
+    cut = docs.drop("text").join(found, "doc_id").select([text[c].alias(c) if c in text else F.col(c) for c in docs.columns])
+    return cut.unionByName(docs.join(leaked, "doc_id", "left_semi").select(docs.columns))
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = decontamination.contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return _kept(docs, found.where("size(spans) = 0"))
+    return docs.join(_leaked(spark, docs, folder), "doc_id", "left_anti").select(docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents as packed token ids."""
-    return byte_bpe.encode(docs, byte_bpe.read_ranks())
+    """The documents as packed token ids, and the text that these decode to."""
+    ranks = byte_bpe.read_ranks()
+    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
 
 
 STAGES = [
