@@ -43,6 +43,16 @@ def conversation_paths(turns: DataFrame, conversations: DataFrame | None = None)
     return paths.select("conv_id", F.transform("entries", lambda e: F.struct(e["digest"].alias("turn"), e["words"].alias("words"))).alias("path"))
 
 
+def _tails(ended: DataFrame) -> DataFrame:
+    """The ``path`` of each end that no other one shares from some depth on, and that depth
+    as ``top``. Only depths of 8, 16, 32 and so on are looked at."""
+    depths = F.filter(F.array(*[F.lit(1 << k) for k in range(3, 31)]), lambda d: d <= F.size("path"))
+    passed = ended.select("path", F.explode(depths).alias("top"))
+    alone = passed.groupBy("top", _node(F.slice("path", 1, F.col("top"))).alias("node")).agg(
+        F.count("*").alias("n"), F.min("path").alias("path")).where("n = 1")
+    return alone.groupBy("path").agg(F.min("top").alias("top"))
+
+
 def prefix_trie(paths: DataFrame) -> DataFrame:
     """One row for every node over ``conversation_paths``, the root without turns included:
 
@@ -53,30 +63,45 @@ def prefix_trie(paths: DataFrame) -> DataFrame:
     - ``saved_tokens``: words that need not be read again if every node of the subtree is
       read once for all its conversations
 
-    Without conversations there are no nodes.
+    The deep part of a conversation that no other one shares has no branches. It is taken
+    off at once, so one very long conversation doesn't make for very many rounds. Without
+    conversations there are no nodes.
     """
-    spark = paths.sparkSession
-    ended = cut_lineage(paths.groupBy("path").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")).select(
-        F.size("path").alias("depth"), "path", "conv_id", "n_convs",
-        *[F.lit(0).cast("long").alias(c) for c in ("n_children", "n_leaves", "saved_tokens")]), "ended-conversations")
-    deepest = ended.agg(F.max("depth")).first()[0]
-    folder = fresh_folder(spark, "trie")
-    rising = ended.drop("depth").limit(0)
+    spark, folder = paths.sparkSession, fresh_folder(paths.sparkSession, "trie")
+    ended = cut_lineage(paths.groupBy("path").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")), "ended-conversations")
+    told = ended.join(_tails(ended), "path", "left").withColumn("depth", F.size("path")).withColumn("top", F.coalesce("top", "depth"))
+    told = cut_lineage(told, "conversation-tails")
+    words_below = lambda depth: (F.col("n_convs") - 1) * F.aggregate(
+        F.slice("path", depth + 1, F.col("depth")), F.lit(0).cast("long"), lambda total, turn: total + turn["words"])
+    one = F.lit(1).cast("long")
+    below = F.when(F.col("top") < F.col("depth"), one).otherwise(0)
+    starts = told.select(F.col("top").alias("depth"), F.slice("path", 1, F.col("top")).alias("path"), "conv_id", "n_convs",
+                         below.alias("n_children"), below.alias("n_leaves"), words_below(F.col("top")).alias("saved_tokens"))
+    starts = cut_lineage(starts, "trie-starts")
+
+    deepest = starts.agg(F.max("depth")).first()[0]
+    rising = starts.drop("depth").limit(0)
     for depth in range(-1 if deepest is None else deepest, -1, -1):
-        here = ended.where(F.col("depth") == depth).drop("depth").unionByName(rising)
+        here = starts.where(F.col("depth") == depth).drop("depth").unionByName(rising)
         nodes = here.groupBy("path").agg(F.min("conv_id").alias("conv_id"), *[
             F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves", "saved_tokens")])
         words = F.coalesce(F.get("path", F.lit(depth - 1))["words"], F.lit(0)) if depth else F.lit(0)
-        nodes.withColumns({"n_leaves": F.greatest("n_leaves", F.lit(1)),
+        nodes.withColumns({"n_leaves": F.greatest("n_leaves", one),
                            "saved_tokens": F.col("saved_tokens") + (F.col("n_convs") - 1) * words}).write.parquet(f"{folder}/depth={depth}")
         level = spark.read.schema(nodes.schema).parquet(f"{folder}/depth={depth}")
-        rising = level.withColumns({"path": F.slice("path", 1, max(depth - 1, 0)), "n_children": F.lit(1).cast("long")})
+        rising = level.withColumns({"path": F.slice("path", 1, max(depth - 1, 0)), "n_children": one})
     if deepest is None:
         rising.withColumn("depth", F.lit(0)).write.partitionBy("depth").parquet(folder)
-    schema = rising.schema.add("depth", IntegerType())
+
+    sums = ["conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
     parent = F.when(F.col("depth") > 0, _node(F.slice("path", 1, F.greatest(F.col("depth") - 1, F.lit(0)))))
-    return spark.read.schema(schema).parquet(folder).select(
-        _node(F.col("path")).alias("node"), parent.alias("parent"), "depth", "conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens")
+    shared = spark.read.schema(rising.schema.add("depth", IntegerType())).parquet(folder).select(
+        _node(F.col("path")).alias("node"), parent.alias("parent"), "depth", *sums)
+    tails = told.where("top < depth").withColumn("at", F.explode(F.sequence(F.col("top") + 1, "depth"))).select(
+        _node(F.slice("path", 1, F.col("at"))).alias("node"), _node(F.slice("path", 1, F.col("at") - 1)).alias("parent"),
+        F.col("at").alias("depth"), "conv_id", "n_convs", F.when(F.col("at") < F.col("depth"), one).otherwise(0).alias("n_children"),
+        one.alias("n_leaves"), words_below(F.col("at") - 1).alias("saved_tokens"))
+    return shared.unionByName(tails)
 
 
 def _digests(batches):

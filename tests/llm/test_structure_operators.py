@@ -96,6 +96,9 @@ def test_trie_matches_brute_force(spark):
     pick = random.Random(8)
     choices = [("user", "hi there"), ("user", ""), ("assistant", "hi there"), ("", "one two  three"), ("u", "ser")]
     turns = {c: pick.choices(choices, k=pick.randint(0, 5)) for c in range(90)} | {200 + c: [choices[0]] * 9 for c in range(30)}
+    # Long ones: alone from some depth on, equal to the end, and parting late.
+    turns |= {300: pick.choices(choices, k=40), 301: pick.choices(choices, k=17), 302: pick.choices(choices, k=8)}
+    turns |= {303: turns[300], 304: turns[301] + [choices[1]], 305: turns[301][:16] + [choices[3]] * 3, 306: turns[300][:8]}
     rows = [(c, k if k else None, role or None, text or None, "x") for c, path in turns.items() for k, (role, text) in enumerate(path)]
     table = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string, path string").repartition(3)
     ids = spark.createDataFrame([(c,) for c in turns], "conv_id bigint")
