@@ -162,7 +162,8 @@ def _candidate_groups(sets: DataFrame) -> DataFrame:
     least one, so a key in very many sets gives no more rows than they have."""
     keys = sets.select(F.explode("keys").alias("key"), "set_id")
     shared = keys.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a < b").select("key", "a")
-    ties = keys.join(cut_lineage(shared, "shared-keys"), "key").where("a < set_id").select("a", F.col("set_id").alias("b"))
+    # Shared keys and candidates grow with the corpus, so their joins never count on a broadcast.
+    ties = keys.join(cut_lineage(shared, "shared-keys").hint("merge"), "key").where("a < set_id").select("a", F.col("set_id").alias("b"))
     return connected_components(ties)
 
 
@@ -191,7 +192,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
     own = F.pmod("set_id", "blocks")
     tiles = placed.join(loads, ["root", "band"]).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     tiles = tiles.select("root", "band", F.least(own, "other").alias("i"), F.greatest(own, "other").alias("j"), "set_id", "row")
-    texts = keyed.select("row", "text").join(placed.select("row").distinct(), "row", "left_semi").dropDuplicates(["row"])
+    texts = keyed.select("row", "text").join(placed.select("row").distinct().hint("merge"), "row", "left_semi").dropDuplicates(["row"])
     links = tiles.join(texts, "row").groupBy("root", "band", "i", "j").applyInArrow(_linked(shingle_words, percent), "a bigint, b bigint")
 
     similar = connected_components(links)
