@@ -9,7 +9,7 @@ it does not secure the files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.model import ADMIN_ROLE
@@ -124,6 +124,35 @@ def authorize_changes(changes: DataFrame, users: DataFrame, fallback_role: int |
     return out.select("change_id", "table_name", "op", "role_id", "role_defaulted", "allowed", "error_code")
 
 
+def resolve_roles_at(changes: DataFrame, history: DataFrame, fallback_role: int | None = ADMIN) -> DataFrame:
+    """As ``resolve_roles``, by the role that the actor held at ``requested_at``.
+
+    ``history`` has ``user_id``, ``role_id`` and ``since``, the time from which the user held
+    the role, NULL for the first one. Each role ends where the next begins, so a request
+    meets exactly one of its actor's roles, and the join needs only the actor as its key. Of
+    roles with the same beginning the greatest counts; a request without a time is judged by
+    the last role."""
+    later = Window.partitionBy("actor_id").orderBy(F.asc_nulls_first("_since"), "_role")
+    spans = history.select(F.col("user_id").alias("actor_id"), F.col("role_id").alias("_role"), F.col("since").alias("_since")).distinct()
+    spans = spans.withColumns({"_until": F.lead("_since").over(later), "_last": F.lead(F.lit(1)).over(later).isNull()})
+    c, s = changes.alias("c"), spans.alias("s")
+    begun = F.col("s._since").isNull() | (F.col("c.requested_at") >= F.col("s._since"))
+    held = F.when(F.col("c.requested_at").isNull(), F.col("s._last")).otherwise(
+        begun & (F.col("s._last") | (F.col("c.requested_at") < F.col("s._until"))))
+    joined = c.join(s, (F.col("c.actor_id") == F.col("s.actor_id")) & held, "left")
+    found = F.col("s.actor_id").isNotNull()
+    role = F.when(found, F.col("s._role")).otherwise(F.lit(fallback_role)).cast("bigint")
+    return joined.select("c.*", role.alias("role_id"), (~found).alias("role_defaulted"))
+
+
+def audit_changes(changes: DataFrame, history: DataFrame, users: DataFrame) -> DataFrame:
+    """Every change judged by the role its actor held when asking, and beside it
+    ``current_allowed``, the verdict by the role stored now."""
+    now = _verdict(resolve_roles(changes, users), error_code()).withColumnRenamed("allowed", "current_allowed")
+    then = _verdict(resolve_roles_at(now.drop("role_id", "role_defaulted", "error_code"), history), error_code())
+    return then.select("change_id", "role_id", "role_defaulted", "allowed", "error_code", "current_allowed")
+
+
 def change_verdict_summary(verdicts: DataFrame) -> DataFrame:
     """Counts of changes per table, operation, role and verdict (NULLs group together)."""
     return verdicts.groupBy("table_name", "op", "role_id", "allowed", "error_code").agg(

@@ -17,8 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playlake.session import cut_lineage
 from playlake.sources.layout import PLAYS_WITH_DATE, cluster_plays
 
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the folder of NULL dates
+
 _VERSION_SCHEMA = T.StructType([
     T.StructField("as_of", T.TimestampNTZType(), True),
     T.StructField("folders", T.ArrayType(T.StringType(), False), False),
@@ -95,6 +98,38 @@ class PlayHistory:
         """Publish the newest version with more plays; returns the new version's number."""
         return self._publish([*self.folders(), *self._write(plays)], as_of)
 
+    def merge(self, plays: DataFrame, as_of: dt.datetime | None = None) -> int:
+        """Publish the newest version with some plays added or edited: each replaces the
+        stored rows of the same ``seq``. Only the folders of dates that hold those are written
+        anew. Returns the new version's number."""
+        folders = self.folders()
+        plays = cut_lineage(plays, "merged-plays")
+        seqs = plays.select("seq").distinct()
+        day = F.coalesce(F.col("play_date").cast("string"), F.lit(_NO_DATE))
+        held = self._read_folders(folders).join(seqs, "seq", "left_semi").select(day.alias("day")).distinct()
+        days = {r["day"] for r in held.collect()}
+        touched = [f for f in folders if f.rpartition("play_date=")[2] in days]
+        rest = self._read_folders(touched).join(seqs, "seq", "left_anti").drop("play_date")
+        return self._publish([*(set(folders) - set(touched)), *self._write(rest.unionByName(plays))], as_of)
+
+    def changes(self, old: int, new: int) -> DataFrame:
+        """What turns one version into another: the plays added (``insert``), removed
+        (``delete``) and edited, before (``update_before``) and after (``update_after``).
+
+        A play is known by its ``seq``, and each copy is a row of its own. Folders that both
+        versions share can't differ and are not read."""
+        before, after = set(self.folders(old)), set(self.folders(new))
+        sides = [self._read_folders(sorted(folders)).drop("play_date").withColumn("_n", F.lit(n))
+                 for folders, n in ((before - after, -1), (after - before, 1))]
+        columns = sides[0].drop("_n").columns
+        differing = cut_lineage(sides[0].union(sides[1]).groupBy(*columns).agg(F.sum("_n").alias("_n")).where("_n <> 0"), "changed-plays")
+        edited = differing.groupBy("seq").agg(((F.min("_n") < 0) & (F.max("_n") > 0)).alias("_edited"))
+        added = F.col("_n") > 0
+        change = F.when(F.col("_edited"), F.when(added, "update_after").otherwise("update_before")).otherwise(
+            F.when(added, "insert").otherwise("delete"))
+        copies = F.explode(F.sequence(F.lit(1).cast("bigint"), F.abs("_n")))
+        return differing.join(edited, "seq").select(change.alias("change"), *columns, copies.alias("_copy")).drop("_copy")
+
     def erase(self, ranges: DataFrame) -> DataFrame:
         """Remove every play that a range ``(user_id, start_at, end_at)`` covers, ends
         included, and publish the rest as one new version. A range with a NULL, or with

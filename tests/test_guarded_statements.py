@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from playlake.functions.time import as_timestamp
-from playlake.operators import changes, stats
+from playlake.model import CHANGES_SCHEMA
+from playlake.operators import changes, policy, stats
 from playlake.plans import jobs
 from playlake.sources.layout import cluster_plays
 from playlake.sources.store import VersionedStore
@@ -131,3 +132,16 @@ def test_empty_text_is_kept_and_empty_tables_are_reported(spark, tmp_path):
     assert jobs.cluster_tracks_job(spark, str(tmp_path)).first().title == ""
     report = {r.table_name: r.removed for r in jobs.cascade_delete_users_job(spark, str(tmp_path)).collect()}
     assert report == dict.fromkeys(jobs.CASCADE_TABLES, 0)
+
+
+def test_a_promotion_changes_no_earlier_verdict(spark):
+    day = lambda d: dt.datetime(2024, 5, d)
+    users = table(spark, "users", [user(1, 3), user(2, 1)])
+    history = spark.createDataFrame([(1, 1, None), (1, 2, day(5)), (1, 3, day(9)), (2, 1, None)], "user_id bigint, role_id bigint, since timestamp_ntz")
+    asked = [(1, 1, day(4)), (2, 1, day(5)), (3, 1, day(8)), (4, 1, day(9)), (5, 2, day(9)), (6, None, day(1)), (7, 77, day(1)), (8, 1, None)]
+    changes_log = spark.createDataFrame([(c, a, "albums", "insert", None, 1, at) for c, a, at in asked], CHANGES_SCHEMA)
+    found = {r.change_id: (r.role_id, r.role_defaulted, r.allowed, r.error_code, r.current_allowed)
+             for r in policy.audit_changes(changes_log, history, users).collect()}
+    assert found == {1: (1, False, False, -20020, True), 2: (2, False, True, None, True), 3: (2, False, True, None, True),
+                     4: (3, False, True, None, True), 5: (1, False, False, -20020, False), 6: (3, True, True, None, True),
+                     7: (3, True, True, None, True), 8: (3, False, True, None, True)}

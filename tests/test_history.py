@@ -80,3 +80,29 @@ def test_expiry_frees_only_what_no_version_needs(spark, history):
     files = _files(history)
     other.expire(keep=1)
     assert _files(history) == files
+
+
+def test_changes_between_versions_rebuild_the_newer_one(spark, history):
+    edited, new = play(3, 1, 7, DAY), play(9, 2, 8, NEXT)
+    dated = play(4, 1, 7, NEXT)
+    assert history.merge(table(spark, "play_events", [edited, edited, new, dated])) == 2
+    before = _files(history)
+    history.erase(spark.createDataFrame([(2, NEXT, NEXT)], RANGES))
+    history.erase(spark.createDataFrame([(2, DAY, DAY)], RANGES))
+    assert before.items() <= _files(history).items()
+    newest = max(history.versions())
+    rows = [(r.change, r.seq, r.played_at) for r in history.changes(1, newest).collect()]
+    assert sorted(rows, key=str) == sorted([
+        ("delete", 2, DAY), ("update_before", 3, NEXT), ("update_before", 3, NEXT), ("update_after", 3, DAY), ("update_after", 3, DAY),
+        ("update_before", 4, None), ("update_after", 4, NEXT)], key=str)
+    assert [(r.change, r.seq) for r in history.changes(2, newest).collect() if r.seq == 9] == [("delete", 9)]
+    assert history.changes(newest, newest).isEmpty()
+    shared = set(history.folders(1)) & set(history.folders(2))
+    assert not shared or all("play_date" in f for f in shared)
+
+
+def test_merging_leaves_other_dates_alone(spark, history):
+    folders = set(history.folders())
+    history.merge(table(spark, "play_events", [play(1, 5, 5, DAY)]))
+    assert {f.rpartition("=")[2] for f in folders - set(history.folders())} == {"2024-03-01"}
+    assert _seqs(history) == [1, 2, 3, 3, 4]
