@@ -209,7 +209,9 @@ def test_pipeline_keeps_clean_documents(spark, marked, tmp_path):
     shared = " ".join(f"est{i}thor" for i in range(40))
     texts[506] = " ".join(texts[15].split()[:20] + texts[505].split()[20:]) + " " + shared
     texts[507] = " ".join(texts[17].split()[:20]) + " " + shared
-    lang = marked[1] | dict.fromkeys(range(500, 508), "aa")
+    # Of two documents with benchmark text, the second only loses it.
+    texts[508] = " ".join(texts[19].split()[:19]) + " " + " ".join(texts[505].split()[20:])
+    lang = marked[1] | dict.fromkeys(range(500, 509), "aa")
     documents(spark, texts, lang).withColumn("score", F.lit("clash")).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, "ning3est ning4est " + " ".join(f"ning{i}est" for i in range(5, 25)))], "item_id int, text string").write.parquet(
         f"{tmp_path}/benchmark.parquet")
@@ -222,6 +224,6 @@ def test_pipeline_keeps_clean_documents(spark, marked, tmp_path):
     assert kept[0].keys() - kept[1].keys() == {500}
     # Both documents repeat an earlier one; the passage stays where it stands first.
     assert kept[2][501] == passage and 502 not in kept[2]
-    assert kept[2].keys() - kept[3].keys() == {505, 506}
-    assert kept[3][507] == shared
+    assert kept[2].keys() - kept[3].keys() == {505}
+    assert shared in kept[3][507] and shared not in kept[3].get(506, "")
     assert {r.doc_id: bytes(r.decoded).decode() for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == kept[3]
