@@ -43,13 +43,18 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that stand earlier in the corpus, and drop documents left empty.
-    Documents with a passage of the benchmark neither lose text nor take any from others."""
-    leaked = cut_lineage(_leaked(spark, docs, folder), "leaked-documents")
-    found = substring_dedup.without_repeats(docs.join(leaked, "doc_id", "left_anti")).where("n_removed < n_words").select(
-        "doc_id", F.col("text").alias("_kept_text")).dropDuplicates(["doc_id"])
+    Documents with a passage of the benchmark count as the last ones, so that what they
+    share with others stays in the others."""
+    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
+    last, span = F.lit(high), F.lit(None if high is None else high - low + 1)
+    leaked = cut_lineage(_leaked(spark, docs, folder), "leaked-documents").withColumn("leaked", F.lit(True))
+    place = F.when(F.col("leaked"), F.col("doc_id") + span).otherwise(F.col("doc_id"))
+    placed = docs.select("doc_id", "text").join(leaked, "doc_id", "left").select(place.alias("doc_id"), "text")
+    found = substring_dedup.without_repeats(placed).where("n_removed < n_words").select(
+        F.when(F.col("doc_id") > last, F.col("doc_id") - span).otherwise(F.col("doc_id")).alias("doc_id"),
+        F.col("text").alias("_kept_text")).dropDuplicates(["doc_id"])
     text = {"text": F.col("_kept_text"), "n_chars": F.length("_kept_text").cast("long")}
-    cut = docs.drop("text").join(found, "doc_id").select([text[c].alias(c) if c in text else F.col(c) for c in docs.columns])
-    return cut.unionByName(docs.join(leaked, "doc_id", "left_semi").select(docs.columns))
+    return docs.drop("text").join(found, "doc_id").select([text[c].alias(c) if c in text else F.col(c) for c in docs.columns])
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
