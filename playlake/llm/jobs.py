@@ -105,8 +105,9 @@ def document_languages_job(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:
     """What the quality rules count in each document, and whether it stays. Texts under
     20 words or with over 30% of their words in repeated windows fail at once."""
-    found = quality_rules.judged(table(spark, folder, "documents"))
+    counts = quality_rules.measured(table(spark, folder, "documents"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    found = quality_rules.judged(counts, settled=failed)
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         failed.alias("base_failed"), (~failed & F.col("broken_rule").isNull()).alias("kept"))
 

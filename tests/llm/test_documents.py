@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,14 +35,34 @@ def test_rule_counts_match_brute_force(spark, odd_texts):
     assert sorted(found, key=str) == sorted(((i, *counts(t)) for i, t in texts), key=str)
 
 
-def test_rule_order_changes_no_verdict(spark, odd_texts):
-    docs = documents(spark, odd_texts + [(80, "STOP! " * 9), (81, "$$$ ### " * 30)])
-    measured = quality_rules.measured(docs)
+def broken(text):
+    """The names of all rules that a text breaks, counted plainly."""
+    n_words, chars, symbols, repeated, _ = counts(text)
+    text = text or ""
+    lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+    capitals = sum(unicodedata.category(c) == "Lu" for c in text)
+    tests = {"symbols": 5 * symbols > chars, "repeated_lines": 2 * repeated > len(lines), "word_length": chars > 40 * n_words,
+             "shouting": 2 * capitals > chars, "exclamations": 4 * text.count("!") > chars}
+    return {name for name, failed in tests.items() if failed}
+
+
+def test_first_broken_rule_matches_brute_force_in_any_order(spark, odd_texts):
+    texts = [(i, t) for i, t in odd_texts if len(t or "") < LONGEST] + [
+        (80, "STOP! " * 9), (81, "$$$ ### " * 30), (82, "x\nx\nx\ny"), (83, "ÄÖÜ é"), (84, "no!! way!!")]
+    docs = documents(spark, texts)
     names = list(quality_rules.RULES)
-    verdicts = [sorted(measured.select("doc_id", quality_rules.cascade(quality_rules.RULES, order).isNull()).collect(), key=str)
-                for order in (names, names[::-1], quality_rules.rule_order(docs, quality_rules.RULES))]
-    assert verdicts[0] == verdicts[1] == verdicts[2]
-    assert not dict(verdicts[0])[80] and not dict(verdicts[0])[81] and dict(verdicts[0])[11]
+    for order in (names, names[::-1], quality_rules.rule_order(docs, quality_rules.RULES)):
+        rows = docs.select("doc_id", quality_rules.cascade(F.col("text"), quality_rules.RULES, order)).collect()
+        expected = [(i, next((name for name in order if name in broken(t)), None)) for i, t in texts]
+        assert sorted(map(tuple, rows), key=str) == sorted(expected, key=str)
+
+
+def test_judging_keeps_rows_and_columns_and_skips_settled_ones(spark):
+    docs = documents(spark, {1: "$$$ ###", 2: "$$$ ###", 3: None}).withColumn("broken_rule", F.lit(7))
+    found = quality_rules.judged(docs, settled=F.col("doc_id") == 2)
+    assert found.columns == docs.columns
+    assert {r.doc_id: r.broken_rule for r in found.collect()} == {1: "symbols", 2: None, 3: None}
+    assert quality_rules.judged(docs.limit(0)).collect() == []
 
 
 def test_shards_are_even_and_stay_when_rebalanced(spark):
