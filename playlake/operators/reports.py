@@ -65,7 +65,7 @@ def _plays_per_user_track(db: dict[str, DataFrame]) -> DataFrame:
     return db["play_events"].groupBy("user_id", "track_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _listening_by_name(db: dict[str, DataFrame]) -> DataFrame:
+def _listening_by_name(db: dict[str, DataFrame], listens: DataFrame | None = None) -> DataFrame:
     """One linear pipeline over a single scan of the history: per (player, artist id)
     plays and seconds, then per (player, artist known, artist name) the plays, the
     seconds and the number of distinct artist ids. Both the listener summary and the
@@ -79,7 +79,7 @@ def _listening_by_name(db: dict[str, DataFrame]) -> DataFrame:
         F.lit(True).alias("artist_known"),
     )
     per_artist = (
-        _plays_per_user_track(db)
+        (_plays_per_user_track(db) if listens is None else listens)
         .join(tracks, "track_id")
         .groupBy("user_id", "artist_id")
         .agg(
@@ -119,10 +119,11 @@ def favourite_artist(db: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def listener_summary(db: dict[str, DataFrame]) -> DataFrame:
+def listener_summary(db: dict[str, DataFrame], listens: DataFrame | None = None) -> DataFrame:
     """Per listener: distinct artists played, total seconds (NULL when nothing is
-    summed) and favourite artist. Listeners with no play get 0, NULL, NULL."""
-    players = _per_player(_listening_by_name(db))
+    summed) and favourite artist. Listeners with no play get 0, NULL, NULL. Plays
+    counted already per user and track (``n``) may be given instead of the history."""
+    players = _per_player(_listening_by_name(db, listens))
     listeners = users_with_role(db, LISTENER_ROLE_NAME).select(
         F.col("id").alias("user_id"), F.col("display_name").alias("listener_name")
     )
@@ -138,18 +139,9 @@ def listener_summary(db: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def artist_performance(db: dict[str, DataFrame]) -> DataFrame:
-    """Per artist: tracks, albums, distinct play ids, distinct listeners and the last
-    play time. Tracks, albums and plays are separate aggregates joined on the artist
-    id, which avoids the album x play fan-out; the two distinct counts over plays
-    share one scan of the history."""
+def _plays_per_artist(db: dict[str, DataFrame]) -> DataFrame:
+    """Distinct play ids, distinct listeners and last play time of every artist with a play."""
     tracks = db["tracks"].select(F.col("id").alias("track_id"), F.col("user_id").alias("artist_id"))
-
-    n_tracks = tracks.groupBy("artist_id").agg(F.count_distinct("track_id").alias("total_tracks"))
-    n_albums = (
-        db["albums"].groupBy(F.col("user_id").alias("artist_id"))
-        .agg(F.count_distinct("id").alias("total_albums"))
-    )
     # One scan of the history feeds both distinct counts: every play yields a
     # (track, "id", play id) and a (track, "user", player) key. Keys are deduplicated
     # per track before the catalogue join, then per artist, so repeated rows and
@@ -166,7 +158,7 @@ def artist_performance(db: dict[str, DataFrame]) -> DataFrame:
         keyed.where((F.col("kind") == 1) | F.col("value").isNotNull())
         .groupBy("track_id", "kind", "value").agg(F.max("played_at").alias("last"))
     )
-    plays = (
+    return (
         per_track.join(tracks, "track_id")
         .groupBy("artist_id", "kind", "value").agg(F.max("last").alias("last"))
         .groupBy("artist_id")
@@ -176,6 +168,22 @@ def artist_performance(db: dict[str, DataFrame]) -> DataFrame:
             F.max("last").alias("last_played_at"),
         )
     )
+
+
+def artist_performance(db: dict[str, DataFrame], plays: DataFrame | None = None) -> DataFrame:
+    """Per artist: tracks, albums, distinct play ids, distinct listeners and the last
+    play time. Tracks, albums and plays are separate aggregates joined on the artist
+    id, which avoids the album x play fan-out; the two distinct counts over plays
+    share one scan of the history. Plays aggregated already per artist may be given
+    instead of the history."""
+    tracks = db["tracks"].select(F.col("id").alias("track_id"), F.col("user_id").alias("artist_id"))
+
+    n_tracks = tracks.groupBy("artist_id").agg(F.count_distinct("track_id").alias("total_tracks"))
+    n_albums = (
+        db["albums"].groupBy(F.col("user_id").alias("artist_id"))
+        .agg(F.count_distinct("id").alias("total_albums"))
+    )
+    plays = _plays_per_artist(db) if plays is None else plays
     artists = users_with_role(db, ARTIST_ROLE_NAME).select(
         F.col("id").alias("artist_id"), F.col("display_name").alias("artist_name")
     )

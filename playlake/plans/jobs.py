@@ -578,6 +578,22 @@ def refresh_report_snapshots_job(spark: SparkSession, folder: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def refresh_reports_incrementally_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The artist report after the history was added in the batches in which it arrived,
+    each refresh reading only its own plays."""
+    from playlake.operators.running_reports import RunningReports
+    from playlake.sources.store import VersionedStore
+
+    db = _db(spark, folder, "users", "roles", "tracks", "albums", "play_events")
+    running = RunningReports(VersionedStore.fresh(spark, "running-reports"))
+    arrival = F.col("created_at")
+    for start, end in zip([None, *VERSION_TIMES], [*VERSION_TIMES, None]):
+        after = F.lit(True) if start is None else arrival >= as_timestamp(start)
+        before = F.lit(True) if end is None else arrival < as_timestamp(end)
+        running.refresh(f"until {end}", db["play_events"].where(after & before), db)
+    return running.read("artist_performance")
+
+
 def register_report_views_job(spark: SparkSession, folder: str) -> DataFrame:
     from playlake.plans.sql import register_views, view_row_counts
 
