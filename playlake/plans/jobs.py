@@ -39,6 +39,8 @@ VERSION_TIMES = [dt.datetime(2024, 4, 1), dt.datetime(2024, 7, 1), dt.datetime(2
 VERSIONS_KEPT = 2
 FILES_PER_BATCH = 1000
 RELATED_ARTISTS = 10
+SESSION_GAP = dt.timedelta(minutes=30)
+ROYALTY_POOL = 100_000_000
 
 
 def _db(spark: SparkSession, folder: str, *names: str, keep_empty: bool = False) -> dict[str, DataFrame]:
@@ -84,6 +86,20 @@ def related_artists_job(spark: SparkSession, folder: str) -> DataFrame:
     return related_artists(_db(spark, folder, "play_events", "tracks", "users", "roles"), RELATED_ARTISTS)
 
 
+def listening_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """When, and for how long, users listen in one go."""
+    from playlake.operators.sessions import listening_sessions
+
+    return listening_sessions(_db(spark, folder, "play_events", "tracks"), as_timestamp(NOW), SESSION_GAP)
+
+
+def royalty_statements_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What every artist is paid for each month, in cents."""
+    from playlake.operators.royalties import royalty_statements
+
+    return royalty_statements(_db(spark, folder, "play_events", "tracks"), as_timestamp(NOW), ROYALTY_POOL)
+
+
 def listener_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     from playlake.sources.store import SnapshotStore
 
