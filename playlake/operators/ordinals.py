@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlake.session import cut_lineage
+
 DEFAULT_BUCKET_WIDTH = 1 << 20
 DEFAULT_CHUNK = 1 << 16
 
@@ -71,3 +73,17 @@ def ordinal_within(df: DataFrame, order_col: str, group_cols: Sequence[str] = ()
         name, F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_m") - 1))
     )
     return expanded.select(*cols, F.col(name).cast("bigint").alias(name))
+
+
+def ordinal_by(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str], name: str = "ordinal") -> DataFrame:
+    """Adds ``name``: 1, 2, ... per group in ascending order of several columns, which may be
+    NULL (first) and should tell the rows of a group apart. Rows are sorted into ranges of about
+    equal size, so a large group is numbered by many tasks. The range of each row is stored,
+    since a plan run again might draw other borders."""
+    ranged = cut_lineage(df.repartitionByRange(*group_cols, *order_cols).withColumn("_range", F.spark_partition_id()), "ranges")
+    before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(*group_cols, "_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        *group_cols, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy(*group_cols, "_range").orderBy(*order_cols))
+    return ranged.withColumn("_place", place).join(offsets, [*group_cols, "_range"]).select(
+        *df.columns, (F.col("_offset") + F.col("_place")).alias(name))

@@ -41,6 +41,7 @@ FILES_PER_BATCH = 1000
 RELATED_ARTISTS = 10
 SESSION_GAP = dt.timedelta(minutes=30)
 ROYALTY_POOL = 100_000_000
+RECOMMENDED_TRACKS = 10
 
 
 def _db(spark: SparkSession, folder: str, *names: str, keep_empty: bool = False) -> dict[str, DataFrame]:
@@ -100,6 +101,20 @@ def royalty_statements_job(spark: SparkSession, folder: str) -> DataFrame:
     return royalty_statements(_db(spark, folder, "play_events", "tracks"), as_timestamp(NOW), ROYALTY_POOL)
 
 
+def recommend_tracks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """For every listener, new tracks that are close to one they have played."""
+    from playlake.operators.recommendations import recommend_tracks
+
+    return recommend_tracks(_db(spark, folder, "play_events", "tracks", "users", "roles"), RECOMMENDED_TRACKS)
+
+
+def account_influence_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every account counts in the follower network."""
+    from playlake.operators.influence import account_influence
+
+    return account_influence(_db(spark, folder, "users", "follows"))
+
+
 def listener_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     from playlake.sources.store import SnapshotStore
 
@@ -419,6 +434,27 @@ def append_playlist_entries_quarantine_job(spark: SparkSession, folder: str) ->
     return append_playlist_entries_job(spark, folder, mode="quarantine")
 
 
+def repair_playlists_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all playlists with every track once, numbered without gaps, and their counters."""
+    from playlake.operators.playlists import repair_playlists
+    from playlake.sources.store import VersionedStore
+
+    store = VersionedStore.fresh(spark, "repaired-playlists")
+    store.publish(repair_playlists(_db(spark, folder, "playlist_tracks", "playlists", "tracks", keep_empty=True), _now()))
+    return store.read("playlist_tracks")
+
+
+def merge_duplicate_accounts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the tables with one account for each role and email; report what was moved."""
+    from playlake.operators.accounts import merge_duplicate_accounts
+    from playlake.sources.store import VersionedStore
+
+    db = _db(spark, folder, "users", "albums", "tracks", "playlists", "play_events", "likes", "follows", keep_empty=True)
+    merged = merge_duplicate_accounts(db, _now())
+    VersionedStore.fresh(spark, "merged-accounts").publish(merged.tables)
+    return merged.report
+
+
 def update_track_genre_job(spark: SparkSession, folder: str) -> DataFrame:
     from playlake.operators import changes
 

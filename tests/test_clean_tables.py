@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playlake.functions.time import as_timestamp
 from playlake.model import TABLES
 from playlake.operators import quality
-from playlake.operators.audience import artist_pairs
+from playlake.operators.audience import pairs_by_audience
 from playlake.operators.cleaning import split_tables
 from playlake.plans import jobs
 from playlake.session import cut_lineage
@@ -77,4 +77,4 @@ def test_artist_pairs_of_busy_listeners_are_cut_into_pieces(spark):
             expected[a, b] = expected.get((a, b), 0) + 1
     rows = spark.createDataFrame(sorted(audience), "user_id bigint, artist_id bigint")
     for piece in (7, 500):
-        assert {(r.a, r.b): r.shared_listeners for r in artist_pairs(rows, piece).collect()} == expected
+        assert {(r.a, r.b): r.shared_listeners for r in pairs_by_audience(rows, "artist_id", piece).collect()} == expected
