@@ -6,6 +6,11 @@ before it. Its outputs go to folders keyed by the batch id, and the id counter
 written last is the batch's commit mark: a replayed batch whose mark exists is
 skipped, and one that failed half-way is rewritten in full. Restarting the query
 from its checkpoint therefore neither loses nor repeats rows.
+
+What earlier batches have seen is kept beside the output, as an index of ``seq`` and id.
+Every ``FAN`` batches their parts are merged into one, every ``FAN`` of those into a larger
+one, and so on. The batch id alone tells which parts hold everything before it. A micro-batch
+therefore opens few folders and lists no output, however long the stream has run.
 """
 
 from __future__ import annotations
@@ -21,9 +26,21 @@ from pyspark.sql import functions as F
 from playlake.operators.ordinals import ordinal_within
 from playlake.operators.quality import ERR_FUTURE_PLAY
 
+FAN = 16
 PLAY_COLUMNS = ["id", "user_id", "track_id", "played_at", "created_at", "updated_at", "seq"]
 
 
+def seen_parts(batches: int, fan: int = FAN) -> list[tuple[int, int]]:
+    """``(level, number)`` of the index parts that hold the first ``batches`` batches. A part
+    of level n covers ``fan ** n`` of them."""
+    parts, level, start = [], 0, batches
+    while start:
+        start, single = divmod(start, fan)
+        parts += [(level, start * fan + i) for i in range(single)]
+        level += 1
+    return parts
+
+
 @dataclass
 class PlayIngest:
     """``parents`` reads the users and the tracks. It is called for every micro-batch, so
@@ -34,6 +51,7 @@ class PlayIngest:
     parents: Callable[[], tuple[DataFrame, DataFrame]]
     now: Column
     last_id: int
+    fan: int = FAN
     _held: list = field(default_factory=list, repr=False)
 
     @property
@@ -65,19 +83,42 @@ class PlayIngest:
             return {}
         return {int(r["batch"]): int(r["value"]) for r in counters.select("batch", "value").collect()}
 
-    def _committed_rows(self, path: str, before: int | None = None) -> DataFrame | None:
-        """Stored rows of committed batches, optionally only those before a batch.
-        A semi-join on the commit marks, rather than a list of batch ids, keeps
-        output of an unfinished batch out however many batches the stream has run."""
+    def _counter(self, batch_id: int) -> int | None:
+        """The id counter after one batch, or None if the batch isn't committed."""
+        try:
+            mark = self.spark.read.schema("value bigint").parquet(f"{self.counters_path}/batch={batch_id}").first()
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        return None if mark is None else int(mark["value"])
+
+    def _seen_path(self, level: int, number: int) -> str:
+        return f"{self.root}/seen/level={level}/part={number}"
+
+    def _seen(self, parts: list[tuple[int, int]]) -> DataFrame:
+        """``seq`` of all plays in some parts of the index, with the id of the accepted ones."""
+        return self.spark.read.schema("seq bigint, id bigint").parquet(*[self._seen_path(*part) for part in parts])
+
+    def _remember(self, batch_id: int) -> None:
+        """Add a written batch to the index, and merge the parts that it completes."""
+        stored = lambda path: self.spark.read.schema("seq bigint, id bigint").parquet(f"{path}/batch={batch_id}")
+        seen = stored(self.accepted_path).unionByName(stored(self.rejected_path).withColumn("id", F.lit(None).cast("bigint")))
+        seen.sortWithinPartitions("seq").write.mode("overwrite").parquet(self._seen_path(0, batch_id))
+        level, number = 0, batch_id
+        while (number + 1) % self.fan == 0:
+            parts = [(level, i) for i in range(number + 1 - self.fan, number + 1)]
+            level, number = level + 1, number // self.fan
+            # Files of narrow ranges let the bounds of a later batch skip most of them.
+            self._seen(parts).repartitionByRange("seq").sortWithinPartitions("seq").write.mode("overwrite").parquet(
+                self._seen_path(level, number))
+
+    def _committed_rows(self, path: str) -> DataFrame | None:
+        """Stored rows of committed batches. A semi-join on the commit marks, rather than a
+        list of batch ids, keeps output of an unfinished batch out."""
         df = self._read(path)
         marks = self._read(self.counters_path)
-        if df is None or marks is None:
-            return None
-        done = marks.select("batch")
-        if before is not None:
-            df = df.where(F.col("batch") < F.lit(before))
-            done = done.where(F.col("batch") < F.lit(before))
-        return df.join(done, "batch", "left_semi").drop("batch")
+        return None if df is None or marks is None else df.join(marks.select("batch"), "batch", "left_semi").drop("batch")
 
     def accepted(self) -> DataFrame:
         rows = self._committed_rows(self.accepted_path)
@@ -93,18 +134,13 @@ class PlayIngest:
             return self.spark.createDataFrame([], "seq bigint, id bigint, rule string, error_code int")
         return rows.select("seq", "id", "rule", "error_code")
 
-    def judge(self, batch: DataFrame, last_id: int, prior_accepted: DataFrame | None,
-              prior_rejected: DataFrame | None) -> tuple[DataFrame, DataFrame, Column]:
+    def judge(self, batch: DataFrame, last_id: int, seen: DataFrame | None) -> tuple[DataFrame, DataFrame, Column]:
         """Split one micro-batch into accepted and rejected rows; returns them and
-        the counter after the batch."""
+        the counter after the batch. ``seen`` has the ``seq`` of earlier plays, and the
+        ``id`` of those accepted."""
         fresh = batch.dropDuplicates(["seq"])
-        seen = None
-        for prior in (prior_accepted, prior_rejected):
-            if prior is not None:
-                s = prior.select("seq")
-                seen = s if seen is None else seen.unionByName(s)
         if seen is not None:
-            fresh = fresh.join(seen.distinct(), "seq", "left_anti")
+            fresh = fresh.join(seen.select("seq"), "seq", "left_anti")
 
         users, tracks = self.parents()
         users = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_user_ok")).distinct()
@@ -132,8 +168,8 @@ class PlayIngest:
         claims = explicit.select("id", "seq").unionByName(assigned.select("id", "seq"))
         first = claims.groupBy("id").agg(F.min("seq").alias("_first"))
         taken = explicit.join(first, "id").withColumn("_dup", F.col("seq") != F.col("_first"))
-        if prior_accepted is not None:
-            stored = prior_accepted.select("id").where(F.col("id").isNotNull()).distinct().withColumn("_stored", F.lit(True))
+        if seen is not None:
+            stored = seen.select("id").where(F.col("id").isNotNull()).distinct().withColumn("_stored", F.lit(True))
             taken = taken.join(stored, "id", "left").withColumn(
                 "_dup", F.col("_dup") | F.coalesce(F.col("_stored"), F.lit(False))
             ).drop("_stored")
@@ -162,37 +198,29 @@ class PlayIngest:
         return accepted, rejected, counter
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """foreachBatch body: judge, write both outputs, then commit the counter.
+        """foreachBatch body: judge, write both outputs and their index, then commit the counter.
 
-        Earlier batches are read only within this batch's seq and id bounds. The
-        outputs are written sorted by seq, so those filters skip whole files and row
-        groups by their Parquet statistics instead of scanning the whole history."""
-        marks = self._read(self.counters_path)
-        if marks is not None and not marks.where(F.col("batch") == F.lit(batch_id)).isEmpty():
+        Earlier batches are looked up only within this batch's seq and id bounds. The index
+        is sorted by seq, so those filters skip whole files and row groups by their Parquet
+        statistics instead of scanning all of it."""
+        if self._counter(batch_id) is not None:
             return  # replay of a committed micro-batch: it adds nothing
-        previous = None if marks is None else (
-            marks.where(F.col("batch") < F.lit(batch_id)).orderBy(F.col("batch").desc()).select("value").first()
-        )
-        last_id = int(previous["value"]) if previous is not None else self.last_id
+        last_id = self._counter(batch_id - 1) if batch_id else self.last_id
+        if last_id is None:
+            raise RuntimeError(f"batch {batch_id - 1} isn't stored under {self.root}: the checkpoint belongs to another folder")
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             bounds = batch.agg(F.min("seq"), F.max("seq"), F.min("id"), F.max("id")).first()
-            if bounds is None or bounds[0] is None:
-                prior_acc = prior_rej = None
-            else:
-                in_seqs = F.col("seq").between(bounds[0], bounds[1])
+            seen = None
+            if batch_id and bounds[0] is not None:
                 in_ids = F.col("id").between(bounds[2], bounds[3]) if bounds[2] is not None else F.lit(False)
-                prior_acc = self._committed_rows(self.accepted_path, batch_id) if previous is not None else None
-                prior_rej = self._committed_rows(self.rejected_path, batch_id) if previous is not None else None
-                if prior_acc is not None:
-                    prior_acc = prior_acc.where(in_seqs | in_ids)
-                if prior_rej is not None:
-                    prior_rej = prior_rej.where(in_seqs)
-            accepted, rejected, counter = self.judge(batch, last_id, prior_acc, prior_rej)
+                seen = self._seen(seen_parts(batch_id, self.fan)).where(F.col("seq").between(bounds[0], bounds[1]) | in_ids)
+            accepted, rejected, counter = self.judge(batch, last_id, seen)
             accepted.sortWithinPartitions("seq").write.mode("overwrite").parquet(
                 f"{self.accepted_path}/batch={batch_id}")
             rejected.sortWithinPartitions("seq").write.mode("overwrite").parquet(
                 f"{self.rejected_path}/batch={batch_id}")
+            self._remember(batch_id)
             mark = self.spark.range(1).select(counter.alias("value"))
             mark.write.mode("overwrite").parquet(f"{self.counters_path}/batch={batch_id}")
         finally:

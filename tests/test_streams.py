@@ -17,7 +17,7 @@ from playlake.operators import reports
 from playlake.operators.sql import reference_sql
 from playlake.plans import jobs
 from playlake.sources.tables import load_db
-from playlake.streaming.ingest import PlayIngest, run_play_ingest
+from playlake.streaming.ingest import PlayIngest, run_play_ingest, seen_parts
 from playlake.streaming.sources import play_stream
 from playlake.streaming.track_stats import compact_track_play_stats, read_track_play_stats, run_track_play_stats
 
@@ -178,3 +178,27 @@ def test_unreadable_commit_marks_stop_a_batch(spark):
     with pytest.raises(Exception):
         ingest.process(table(spark, "play_events", [play(1, 1, 1, T0)]), 1)
     assert not os.path.exists(ingest.accepted_path)
+
+
+def test_parts_of_the_index_cover_every_earlier_batch_once():
+    for batches in (0, 1, 2, 3, 8, 9, 26, 27, 100, 728):
+        covered = [b for level, part in seen_parts(batches, 3) for b in range(part * 3**level, (part + 1) * 3**level)]
+        assert sorted(covered) == list(range(batches))
+        assert len(seen_parts(batches, 3)) <= 12
+
+
+def test_a_long_stream_knows_old_plays_without_reading_earlier_output(spark, monkeypatch):
+    parents = lambda: (table(spark, "users", [user(1, 1)]), table(spark, "tracks", [track(1, 1)]))
+    ingest = PlayIngest(spark, tempfile.mkdtemp(prefix="ingest-long-"), parents, as_timestamp(jobs.NOW), 100, fan=2)
+    monkeypatch.setattr(PlayIngest, "_read", lambda self, path: pytest.fail(f"listed {path}"))
+    for i in range(5):
+        # A new play, one without an id, one that was refused before, and the last batch's again.
+        rows = [play(10 * i, 1, 1, T0), play(10 * i + 1, 1, 1, T0, None), play(5, 1, 9, T0, 900), play(10 * i - 10, 1, 1, T0)]
+        ingest.process(table(spark, "play_events", rows[:3 if i == 0 else 4]), i)
+    ingest.process(table(spark, "play_events", [play(77, 1, 1, T0, 10), play(78, 1, 1, T0, 101), play(79, 1, 1, T0, 900)]), 5)
+    monkeypatch.undo()
+    assert sorted((r.seq, r.id) for r in ingest.accepted().collect()) == sorted(
+        [(10 * i, 10 * i) for i in range(5)] + [(10 * i + 1, 101 + i) for i in range(5)] + [(79, 900)])
+    assert sorted((r.seq, r.rule) for r in ingest.rejected().collect()) == [(5, "fk:track_id"), (77, "primary_key"), (78, "primary_key")]
+    with pytest.raises(RuntimeError, match="batch 8"):
+        ingest.process(table(spark, "play_events", []), 9)
