@@ -12,14 +12,16 @@ from playlake.llm.text_arrays import slices
 
 GRAM_BYTES = (4, 5, 6, 7)
 PER_CLASS = 2000
+LONGEST = 1 << 16
 
 
 def fit(docs: DataFrame, labelled: DataFrame, per_class: int = PER_CLASS) -> SubwordModel:
-    """Train on at most ``per_class`` documents of each label. ``labelled`` has ``doc_id``
-    and ``label``, 1 for toxic; rows with a NULL in either are left out. If one of the
-    labels is missing, every text gets about the same score."""
+    """Train on at most ``per_class`` documents of each label, without those over ``LONGEST``
+    bytes, so the sample is bounded in memory too. ``labelled`` has ``doc_id`` and ``label``,
+    1 for toxic; rows with a NULL in either are left out. If one of the labels is missing,
+    every text gets about the same score."""
     labelled = labelled.select("doc_id", F.col("label").cast("int").alias("label"))
-    bags, counts, labels = bags_of(docs, labelled_sample(labelled, [0, 1], per_class), GRAM_BYTES)
+    bags, counts, labels = bags_of(docs.where(F.octet_length("text") <= LONGEST), labelled_sample(labelled, [0, 1], per_class), GRAM_BYTES)
     return train(bags, counts, np.array(labels, int), [0, 1], GRAM_BYTES)
 
 

@@ -248,3 +248,13 @@ def test_pipeline_keeps_clean_documents(spark, marked, tmp_path):
     assert kept[2].keys() - kept[3].keys() == {505}
     assert shared in kept[3][507] and shared not in kept[3].get(506, "")
     assert {r.doc_id: bytes(r.decoded).decode() for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == kept[3]
+
+
+def test_very_long_texts_are_scored_but_not_learned_from(spark):
+    texts = {i: "calm words here" if i % 2 else "made up grumblish insult" for i in range(40)}
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(41)], "doc_id bigint, label int")
+    long_text = "grumblish " * (toxicity.LONGEST // 10 + 1)
+    with_long = toxicity.fit(documents(spark, texts | {40: long_text}), labels)
+    assert (with_long.table == toxicity.fit(documents(spark, texts), labels).table).all()
+    scores = {r.doc_id: r.score for r in toxicity.score(documents(spark, {1: texts[1], 40: long_text}), with_long).collect()}
+    assert scores[40] > 0.5 > scores[1]
