@@ -75,6 +75,12 @@ def test_close_pairs_lists_each_pair_once(spark):
     assert len(pairs) == len(set(pairs)) and set(pairs) == expected
 
 
+def test_close_pairs_are_not_broadcast(spark, capsys):
+    simhash.close_pairs(spark.createDataFrame([(1,), (3,)], "fingerprint bigint")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_stars_and_nothing(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 30)] + [(3, 900), (900, 3), (5, 5)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
