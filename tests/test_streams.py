@@ -118,6 +118,17 @@ def test_streamed_track_report_equals_the_batch_report(spark, folder, staged):
     assert rows_of(read_track_play_stats(spark, root, db)) == rows_of(reports.track_play_stats(db))
 
 
+def test_plays_stored_as_a_folder_of_files_are_streamed(spark, folder, staged):
+    source = tempfile.mkdtemp(prefix="plays-folder-")
+    os.makedirs(f"{source}/play_events.parquet")
+    for path in staged[1]:
+        os.link(path, f"{source}/play_events.parquet/{os.path.basename(path)}")
+    for name in ("tracks", "users", "genres"):
+        os.symlink(os.path.join(folder, f"{name}.parquet"), f"{source}/{name}.parquet")
+    db = load_db(spark, folder, ["tracks", "users", "genres", "play_events"])
+    assert rows_of(jobs.stream_track_play_stats_job(spark, source)) == rows_of(reports.track_play_stats(db))
+
+
 def test_a_batch_that_failed_before_its_commit_mark_is_rewritten(spark, folder):
     root = tempfile.mkdtemp(prefix="ingest-partial-")
     ingest = _ingest(spark, folder, root)
