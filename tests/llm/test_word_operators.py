@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from playlake.llm import byte_bpe, decontamination, simhash, substring_dedup
 from playlake.llm.components import connected_components
-from playlake.llm.text_arrays import utf8, words_of
+from playlake.llm.text_arrays import RangeHash, utf8, words_of
 from tests.llm.conftest import documents
 
 
@@ -81,6 +82,17 @@ def test_close_pairs_are_not_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_range_hashes_need_little_more_memory_than_they_keep():
+    text = np.frombuffer(b"some words " * 100_000, np.uint8)
+    tracemalloc.start()
+    hashes = RangeHash(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 28 * len(text)
+    starts = np.arange(0, len(text), 11 * 997)
+    assert len(np.unique(hashes.of(starts, starts + 10))) == 1
+
+
 def test_components_of_chains_stars_and_nothing(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 30)] + [(3, 900), (900, 3), (5, 5)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
