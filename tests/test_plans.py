@@ -266,3 +266,16 @@ def test_references_need_their_parent_tables(spark):
     db = _plays_of_a_lost_track(spark)
     with pytest.raises(ValueError, match="play_events.track_id"):
         quality.check_foreign_keys({k: db[k] for k in ("users", "play_events")}, ["play_events"])
+
+
+def test_influence_sends_no_table_through_the_driver(spark, monkeypatch):
+    from playlake.operators import influence
+
+    from .helpers import table, user
+
+    plans, store = [], influence.cut_lineage
+    monkeypatch.setattr(influence, "cut_lineage", lambda df, label: (plans.append(plan_text(df)), store(df, label))[1])
+    follows = [{"follower_id": a, "followed_id": b} for a, b in ((1, 2), (2, 3), (3, 1), (4, 1))]
+    influence.account_influence({"users": table(spark, "users", [user(i, 1) for i in range(1, 6)]),
+                                 "follows": table(spark, "follows", follows)}, damping=0.1)
+    assert len(plans) > 4 and not any("Broadcast" in plan for plan in plans)
