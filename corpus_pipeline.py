@@ -64,8 +64,7 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents as packed token ids, and the text that these decode to."""
-    ranks = byte_bpe.read_ranks()
-    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    return byte_bpe.encode_and_decode(docs, byte_bpe.read_ranks())
 
 
 STAGES = [

@@ -17,6 +17,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from playlake.llm import byte_bpe, decontamination, simhash, substring_dedup
 from playlake.llm.components import connected_components
 from playlake.llm.text_arrays import RangeHash, utf8, words_of
@@ -219,3 +220,12 @@ def test_empty_tables(spark):
     one = documents(spark, {1: "some words"}).withColumn("part", F.lit(1)).withColumn("grp", F.lit(2))
     assert decontamination.contaminated(one, items).first().item_ids == []
     assert substring_dedup.without_repeats(one).first().text == "some words"
+
+
+def test_texts_are_encoded_and_decoded_by_one_worker(spark, odd_texts, capsys):
+    ranks, docs = byte_bpe.read_ranks(), documents(spark, odd_texts)
+    both = corpus_pipeline.tokens(spark, docs, "")
+    both.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    apart = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    assert both.schema == apart.schema and both.exceptAll(apart).count() == apart.exceptAll(both).count() == 0
