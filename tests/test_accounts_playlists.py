@@ -13,7 +13,7 @@ from playlake.operators.accounts import merge_duplicate_accounts
 from playlake.operators.influence import account_influence
 from playlake.operators.ordinals import ordinal_by
 from playlake.operators.playlists import repair_playlists
-from playlake.operators.recommendations import recommend_tracks
+from playlake.operators.recommendations import recommend_tracks, similar_tracks
 
 from .helpers import T0, play, roles, table, track, user
 
@@ -123,3 +123,14 @@ def test_influence_without_follows_or_accounts(spark):
     none = table(spark, "follows", [])
     assert [r.influence for r in account_influence({"users": table(spark, "users", [user(1, 1), user(2, 1)]), "follows": none}).collect()] == [0.5, 0.5]
     assert account_influence({"users": table(spark, "users", []), "follows": none}).isEmpty()
+
+
+def test_pairs_of_tracks_are_not_shuffled_to_look_up_their_audiences(spark, capsys):
+    played = [(u, t) for u in range(9) for t in range(100, 112) if (u + t) % 4]
+    fans = {t: {u for u, x in played if x == t} for t in range(100, 112)}
+    pairs = similar_tracks(spark.createDataFrame(played, "user_id bigint, track_id bigint"))
+    found = {(r.a, r.b): r.similarity for r in pairs.collect()}
+    assert found == {(a, b): len(fans[a] & fans[b]) / len(fans[a] | fans[b]) for a in fans for b in fans if a < b and fans[a] & fans[b]}
+    pairs.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert "user_id" in joins[0]  # the last join is the one that makes the pairs
