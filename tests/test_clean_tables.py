@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playlake.functions.time import as_timestamp
 from playlake.model import TABLES
 from playlake.operators import quality
-from playlake.operators.audience import pairs_by_audience
+from playlake.operators.audience import closest_by_audience, listener_lists, pairs_by_audience
 from playlake.operators.cleaning import split_tables
 from playlake.plans import jobs
 from playlake.session import cut_lineage
@@ -78,3 +78,21 @@ def test_artist_pairs_of_busy_listeners_are_cut_into_pieces(spark):
     rows = spark.createDataFrame(sorted(audience), "user_id bigint, artist_id bigint")
     for piece in (7, 500):
         assert {(r.a, r.b): r.shared_listeners for r in pairs_by_audience(rows, "artist_id", piece).collect()} == expected
+
+
+def test_only_pairs_that_may_be_closest_leave_the_count(spark):
+    pick = random.Random(4)
+    audience = {(u, a) for u in range(60) for a in pick.sample(range(40), 4)} | {(99, a) for a in range(40)} | {(u, 39) for u in range(60)}
+    listeners = {a: sum(b == a for _, b in audience) for a in range(40)}
+    number = {a: i for i, a in enumerate(sorted(listeners, key=lambda a: (listeners[a], a)), 1)}
+    played = {number[a]: {u for u, b in audience if b == a} for a in listeners}
+    shared = {(a, b): len(played[a] & played[b]) for a, b in itertools.permutations(played, 2) if played[a] & played[b]}
+    rows = spark.createDataFrame([(u, number[a], listeners[a]) for u, a in sorted(audience)], "user_id bigint, number int, listeners bigint")
+    for piece, share in ((7, 20), (500, 100_000)):
+        found = {(r.a, r.b): r.shared_listeners for r in closest_by_audience(listener_lists(rows, piece, share), 2).collect()}
+        # Audiences of more than one share are counted in parts, so all their pairs are needed.
+        whole = {a for a in played if len(played[a]) <= share}
+        firsts = {(a, b) for a, b in shared if a not in whole or
+                  sum(shared.get((a, c)) == shared[a, b] for c in range(1, b)) < 2}
+        assert found == {pair: shared[pair] for pair in firsts}
+        assert len(found) < len(shared) / 2
