@@ -16,7 +16,7 @@ fails leaves both as they were. Erased or edited plays need a new store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.operators import reports
@@ -41,18 +41,19 @@ def _merged_own_ids(own_ids: DataFrame) -> DataFrame:
 MERGED = {"listens": _merged_listens, "own_ids": _merged_own_ids}
 
 
-def _added_ids(ids: DataFrame, stored: DataFrame | None) -> dict[str, DataFrame]:
-    """What distinct new pairs of id and track add to the three tables of ids."""
-    known = ids.limit(0)
+def _added_ids(plays: DataFrame, stored: DataFrame | None) -> dict[str, DataFrame]:
+    """What new plays add to the three tables of ids."""
+    ids = plays.where("id IS NOT NULL AND track_id IS NOT NULL").select("id", "track_id", F.lit(0).alias("old"))
     if stored is not None:
         first, last = ids.agg(F.min("id"), F.max("id")).first()
-        known = stored.where(F.col("id").between(F.lit(first), F.lit(last))).join(ids.select("id").distinct(), "id", "left_semi")
-    new = ids.join(known, ["id", "track_id"], "left_anti")
-    pairs = known.withColumn("old", F.lit(1)).unionByName(new.withColumn("old", F.lit(0)))
-    tracks = pairs.groupBy("id").agg(F.sum("old").alias("before"), F.count(F.lit(1)).alias("now"))
-    placed = cut_lineage(pairs.join(tracks, "id"), "placed-play-ids")
+        known = stored.where(F.col("id").between(F.lit(first), F.lit(last)))
+        ids = ids.unionByName(known.select("id", "track_id", F.lit(1).alias("old")))
+    same_id = Window.partitionBy("id")
+    tracks = ids.groupBy("id", "track_id").agg(F.max("old").alias("old")).select(
+        "*", F.sum("old").over(same_id).alias("before"), F.count(F.lit(1)).over(same_id).alias("now"))
+    placed = cut_lineage(tracks.where("now > before"), "placed-play-ids")
     is_new = F.col("old") == 0
-    gained, lost = is_new & (F.col("now") == 1), ~is_new & (F.col("before") == 1) & (F.col("now") > 1)
+    gained, lost = is_new & (F.col("now") == 1), ~is_new & (F.col("before") == 1)
     own = placed.select("track_id", F.when(gained, 1).when(lost, -1).cast("bigint").alias("n")).where("n IS NOT NULL")
     return {
         "play_ids": placed.where(is_new).select("id", "track_id"),
@@ -98,8 +99,7 @@ class RunningReports:
         if "batches" in stored and self.store.read("batches").where(F.col("batch") == batch).head(1):
             return False
         spark = self.store.spark
-        ids = cut_lineage(plays.where("id IS NOT NULL AND track_id IS NOT NULL").select("id", "track_id").distinct(), "new-play-ids")
-        added = _added_ids(ids, self.store.read("play_ids") if "play_ids" in stored else None)
+        added = _added_ids(plays, self.store.read("play_ids") if "play_ids" in stored else None)
         added |= {"listens": _added_listens(plays), "batches": spark.range(1).select(F.lit(batch).alias("batch"))}
         written = {table: self._with(table, rows) for table, rows in added.items()}
         state = {table: spark.read.parquet(*folders) for table, folders in written.items()}

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from playlake.operators import reports
-from playlake.operators.running_reports import RunningReports
+from playlake.operators.running_reports import RunningReports, _added_ids
 from playlake.sources.store import VersionedStore
 from playlake.sources.tables import load_db
 
@@ -51,3 +51,16 @@ def test_later_batches_follow_the_catalogue(spark):
     moved = db | {"tracks": db["tracks"].selectExpr("* EXCEPT (user_id)", "IF(id % 5 = 0, 7, user_id) AS user_id")}
     running.refresh("odd", plays.where("seq % 2 = 1"), moved)
     assert same_as_full(running, moved)
+
+
+def test_new_ids_are_told_from_stored_ones_in_one_step(spark):
+    """Plays come as delivered: with copies, without an id, and with ids that are stored already."""
+    stored = spark.createDataFrame([(1, 10), (2, 10), (3, 10), (3, 20)], "id bigint, track_id bigint")
+    pairs = [(None, 10), (1, 10), (2, 20), (3, 30), (4, 30), (4, 30), (5, 40), (5, 50)]
+    plays = table(spark, "play_events", [play(seq, 3, track_id, AT, play_id) for seq, (play_id, track_id) in enumerate(pairs)])
+    added = {name: sorted(tuple(r) for r in rows.collect()) for name, rows in _added_ids(plays, stored).items()}
+    assert added == {
+        "play_ids": [(2, 20), (3, 30), (4, 30), (5, 40), (5, 50)],
+        "own_ids": [(10, -1), (30, 1)],
+        "shared_ids": [(2, 10), (2, 20), (3, 30), (5, 40), (5, 50)],
+    }
