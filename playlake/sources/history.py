@@ -2,15 +2,20 @@
 
 A version is a list of date folders, published by one small manifest. Adding or
 erasing plays writes new folders for the dates concerned and carries all others over,
-so versions share files and a small change never copies the whole history. One writer
-per store is assumed.
+so versions share files and a small change never copies the whole history. Dates with
+very few of the plays written share the folder of their year: the number of folders
+follows the dates in regular use, not every wrong date ever sent. One writer per store is
+assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import posixpath
+import re
 import uuid
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playlake.session import cut_lineage
-from playlake.sources.layout import PLAYS_WITH_DATE, cluster_plays
+from playlake.sources.layout import PLAYS_WITH_DATE, cluster_plays, with_play_date
 
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the folder of NULL dates
 
@@ -28,6 +33,16 @@ _VERSION_SCHEMA = T.StructType([
 ])
 
 
+def _is_year(folder: str) -> bool:
+    return re.fullmatch(r"[+-]?\d+", folder.rpartition("play_date=")[2]) is not None
+
+
+def _holding(folders: list[str], days: Iterable[str]) -> list[str]:
+    """The folders that can hold plays of some dates: their own and those of their years."""
+    names = {name for day in days for name in (day, day[:-6])}
+    return [f for f in folders if f.rpartition("play_date=")[2] in names]
+
+
 class PlayHistory:
     """The history stored under ``root``. Expiry deletes only folders that this object
     has written; those of earlier runs become unreadable but stay on disk."""
@@ -70,8 +85,13 @@ class PlayHistory:
         if not folders:
             return self.spark.createDataFrame([], PLAYS_WITH_DATE)
         data = f"{self.root}/data"
-        plays = self.spark.read.schema(PLAYS_WITH_DATE).option("basePath", data).parquet(*[f"{data}/{f}" for f in folders])
-        return plays.select(*PLAYS_WITH_DATE.names)
+        parts = []
+        for years in (False, True):
+            paths = [f"{data}/{f}" for f in folders if _is_year(f) == years]
+            if paths:
+                plays = self.spark.read.schema(PLAYS_WITH_DATE).option("basePath", data).parquet(*paths)
+                parts.append((with_play_date(plays) if years else plays).select(*PLAYS_WITH_DATE.names))
+        return reduce(DataFrame.union, parts)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The plays of a version with their ``play_date``."""
@@ -79,9 +99,9 @@ class PlayHistory:
 
     # -- writing
     def _write(self, plays: DataFrame) -> list[str]:
-        """Store plays by date; returns their new folders."""
+        """Store plays by date, rare dates by year; returns their new folders."""
         part = f"part=p{uuid.uuid4().hex}"
-        stored = cluster_plays(plays, f"{self.root}/data/{part}")
+        stored = cluster_plays(plays, f"{self.root}/data/{part}", rare_dates_by_year=True)
         dates = {posixpath.basename(posixpath.dirname(file)) for file in stored.inputFiles()}
         folders = [f"{part}/{date}" for date in sorted(dates)]
         self._written.update(folders)
@@ -108,7 +128,7 @@ class PlayHistory:
         day = F.coalesce(F.col("play_date").cast("string"), F.lit(_NO_DATE))
         held = self._read_folders(folders).join(seqs, "seq", "left_semi").select(day.alias("day")).distinct()
         days = {r["day"] for r in held.collect()}
-        touched = [f for f in folders if f.rpartition("play_date=")[2] in days]
+        touched = _holding(folders, days)
         rest = self._read_folders(touched).join(seqs, "seq", "left_anti").drop("play_date")
         return self._publish([*(set(folders) - set(touched)), *self._write(rest.unionByName(plays))], as_of)
 
@@ -146,7 +166,7 @@ class PlayHistory:
         # One row for each date: as text, since Python's dates end with the year 9999.
         lost = {r["day"]: r["removed"] for r in within.join(asked, covered, "left_semi").groupBy(
             F.col("play_date").cast("string").alias("day")).agg(F.count(F.lit(1)).alias("removed")).collect()}
-        touched = [f for f in folders if f.rpartition("play_date=")[2] in lost]
+        touched = _holding(folders, lost)
         kept = []
         if lost:
             rest = self._read_folders(touched).join(asked, covered, "left_anti").drop("play_date")

@@ -9,7 +9,7 @@ genre and explicit flag, so a genre lookup reads only its folder.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,10 @@ PLAYS_WITH_DATE = T.StructType(
 )
 
 
+# A date with less than this part of the plays of one write counts as rare.
+RARE_DATE = 1 / 5000
+
+
 def with_play_date(plays: DataFrame) -> DataFrame:
     return plays.withColumn("play_date", F.to_date(F.col("played_at")))
 
@@ -44,16 +48,29 @@ def _with_file_position(plays: DataFrame) -> DataFrame:
         return positioned(cut_lineage(plays, "plays-input"))
 
 
+def _date_or_year(plays: DataFrame) -> Column:
+    """The date of a play as text, or only its year if the date is rare among the plays."""
+    day = F.to_date("played_at").cast("string")
+    days = plays.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    common = days.where(F.col("n") >= days.agg(F.sum("n") * RARE_DATE).scalar()).where("day IS NOT NULL")
+    return F.when(day.isin([r["day"] for r in common.select("day").collect()]), day).otherwise(F.left(day, F.length(day) - 6))
+
+
 def cluster_plays(plays: DataFrame, path: str, partitions: int | None = None,
-                  max_records_per_file: int = 5_000_000) -> DataFrame:
+                  max_records_per_file: int = 5_000_000, rare_dates_by_year: bool = False) -> DataFrame:
     """Write the history by play_date, sorted by (user_id, played_at) in each file,
     and return the copy read back. Range partitioning on the full sort key spreads
     a busy day, or a busy user, over several tasks instead of one; the row's file
     position as the last range key also splits a heavy group of identical rows,
-    and is the same when a lost task is recomputed."""
+    and is the same when a lost task is recomputed.
+
+    With ``rare_dates_by_year`` the rare dates of a year share one folder, named by the
+    year, so a few plays with wrong dates do not make a folder each. Their ``play_date``
+    must then be taken from ``played_at``, not from the folder."""
     spark = plays.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = with_play_date(_with_file_position(plays))
+    positioned = _with_file_position(plays)
+    keyed = positioned.withColumn("play_date", _date_or_year(positioned)) if rare_dates_by_year else with_play_date(positioned)
     (
         keyed.repartitionByRange(n, "play_date", "user_id", "played_at", "_file", "_row")
         .sortWithinPartitions("play_date", "user_id", "played_at")

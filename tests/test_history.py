@@ -106,3 +106,22 @@ def test_merging_leaves_other_dates_alone(spark, history):
     history.merge(table(spark, "play_events", [play(1, 5, 5, DAY)]))
     assert {f.rpartition("=")[2] for f in folders - set(history.folders())} == {"2024-03-01"}
     assert _seqs(history) == [1, 2, 3, 3, 4]
+
+
+def test_rare_dates_share_the_folder_of_their_year(spark):
+    # Made up: nearly all plays on one day, and one play on each of 60 wrong dates in two years.
+    days = [DAY] * 20_000 + [dt.datetime(1970 + i % 2, 1 + i // 20, 1 + i % 20, 5) for i in range(60)] + [None]
+    stored = PlayHistory(spark, tempfile.mkdtemp(prefix="history-"))
+    stored.append(table(spark, "play_events", [play(i, 1, 7, day) for i, day in enumerate(days)]))
+    names = {f.rpartition("=")[2] for f in stored.folders()}
+    assert names == {"2024-03-01", "1970", "1971", "__HIVE_DEFAULT_PARTITION__"}
+    assert sorted((r.seq, r.play_date) for r in stored.read().collect()) == [
+        (i, day and day.date()) for i, day in enumerate(days)]
+    wrong = days[20_003]
+    before = set(stored.folders())
+    assert rows_of(stored.erase(spark.createDataFrame([(1, wrong, wrong)], RANGES))) == [(wrong.date(), 1, 0)]
+    assert {f.rpartition("=")[2] for f in before - set(stored.folders())} == {"1971"}
+    assert stored.merge(table(spark, "play_events", [play(20_004, 1, 7, DAY)])) == 3
+    assert _seqs(stored) == [i for i in range(len(days)) if i != 20_003]
+    stored.expire(keep=1)
+    assert stored.read().where("play_date = DATE '2024-03-01'").count() == 20_001
