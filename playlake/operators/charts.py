@@ -7,6 +7,8 @@ ranking windows keep only the first rows of each group before they shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,14 +51,20 @@ def year_in_review(db: dict[str, DataFrame], year: int, n: int = 5) -> DataFrame
     first, after = (F.lit(f"{y:04d}-01-01 00:00:00").cast("timestamp_ntz") for y in (year, year + 1))
     plays = db["play_events"].where((F.col("played_at") >= first) & (F.col("played_at") < after))
     tracks = db["tracks"].select(F.col("id").alias("track_id"), F.col("user_id").alias("artist_id"), "genre_id")
-    items = F.create_map(F.lit("track"), F.col("track_id"), F.lit("artist"), F.col("artist_id"),
-                         F.lit("genre"), F.col("genre_id"))
-    played = _counted(plays, "user_id", "track_id").join(subjects, "user_id", "left_semi").join(tracks, "track_id")
-    totals = played.select("user_id", "plays", F.explode(items).alias("kind", "item_id")).groupBy(
-        "user_id", "kind", "item_id").agg(F.sum("plays").alias("plays"))
-    top = _first(totals, ["user_id", "kind"], [F.desc("plays"), F.asc("item_id")], n)
-    names = None
-    for kind, table, column in (("track", "tracks", "title"), ("artist", "users", "display_name"), ("genre", "genres", "name")):
-        part = db[table].select(F.lit(kind).alias("kind"), F.col("id").alias("item_id"), blank_to_null(F.col(column)).alias("item_name"))
-        names = part if names is None else names.unionByName(part)
-    return top.join(names, ["kind", "item_id"], "left").select("user_id", "kind", "rank", "item_id", "item_name", "plays")
+    counted = _counted(plays, "user_id", "track_id").join(subjects, "user_id", "left_semi")
+    # Each kind is counted and named by itself: a task holds one row for a user's item, not
+    # one for each kind, and the few genres that everybody plays don't gather in a few tasks.
+    known = tracks.groupBy("track_id").agg(F.count(F.lit(1)).alias("rows"))
+    by_track = counted.join(known, "track_id").select(
+        "user_id", F.col("track_id").alias("item_id"), (F.col("plays") * F.col("rows")).alias("plays"))
+    played = counted.join(tracks, "track_id")
+    by_artist, by_genre = (played.groupBy("user_id", F.col(item).alias("item_id")).agg(F.sum("plays").alias("plays"))
+                           for item in ("artist_id", "genre_id"))
+    parts = []
+    for kind, totals, table, name in (("track", by_track, "tracks", "title"), ("artist", by_artist, "users", "display_name"),
+                                      ("genre", by_genre, "genres", "name")):
+        top = _first(totals, ["user_id"], [F.desc("plays"), F.asc("item_id")], n)
+        names = db[table].select(F.col("id").alias("item_id"), blank_to_null(F.col(name)).alias("item_name"))
+        parts.append(top.join(names, "item_id", "left").select(
+            "user_id", F.lit(kind).alias("kind"), "rank", "item_id", "item_name", "plays"))
+    return reduce(DataFrame.unionByName, parts)

@@ -53,6 +53,10 @@ def test_artist_report_has_no_expand(spark, folder):
     assert "Expand" not in plan_text(reports.artist_performance(db))
 
 
+def test_yearly_summary_does_not_triple_its_rows(spark, folder):
+    assert "Generate" not in plan_text(jobs.year_in_review_job(spark, folder))
+
+
 def test_report_scans_read_only_needed_columns(spark, folder):
     db = load_db(spark, folder, ["tracks", "users", "genres", "play_events"])
     text = plan_text(reports.track_play_stats(db))
